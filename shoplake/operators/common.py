@@ -85,3 +85,33 @@ def prefix_counts(df: DataFrame, value: str, weight: str | None = None, descendi
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_pid")
                  .select(value, "cnt", "wsum", (F.col("_local") + F.col("_offset")).alias("before")))
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                partitions: int | None = None, suffix: str = "_before") -> DataFrame:
+    """Per ``keys``, the sum of each of ``values`` over strictly earlier rows by ``order``.
+
+    A skew-proof segmented prefix sum. Rows are range-partitioned on
+    ``keys + order`` (a hot key spreads over several partitions), every
+    partition takes running sums per key locally, and the carry of a key
+    into a partition is the sum of its totals in earlier partitions: a
+    small table with one row per (partition, key) present there. Adds
+    ``<value><suffix>`` columns and keeps all input columns.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    local_w = (Window.partitionBy("_pid", *keys).orderBy(*order)
+                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged
+    for v in values:
+        local = local.withColumn(f"_l_{v}", F.sum(v).over(local_w) - F.col(v))
+    totals = ranged.groupBy("_pid", *keys).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    carry_w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select("_pid", *keys, *[F.coalesce(F.sum(f"_t_{v}").over(carry_w), F.lit(0)).alias(f"_c_{v}")
+                                          for v in values])
+    joined = local.join(carry, ["_pid", *keys])
+    out = joined
+    for v in values:
+        out = out.withColumn(f"{v}{suffix}", F.col(f"_l_{v}") + F.col(f"_c_{v}"))
+    return out.drop("_pid", *[f"_l_{v}" for v in values], *[f"_c_{v}" for v in values])

@@ -230,3 +230,47 @@ def run_products_vs_inventory(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_ltv_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measures.ltv_histogram(run_customer_metrics(spark, tables_dir), 100.0)
+
+
+def compact(bronze: DataFrame, as_of: dt.datetime, keep_days: int, path: str) -> str:
+    """Write bronze rows within retention to ``path``, range-clustered by type and time.
+
+    Range partitioning without a fixed count lets adaptive execution size
+    the output partitions (and so the files) to its advisory size, which
+    turns many small input files into a few large sorted ones.
+    """
+    cutoff = as_of - dt.timedelta(days=keep_days)
+    kept = bronze.where(F.col("Timestamp") >= F.lit(cutoff))
+    clustered = kept.repartitionByRange("EventType", "Timestamp").sortWithinPartitions("EventType", "Timestamp")
+    clustered.write.mode("overwrite").parquet(path)
+    return path
+
+
+def run_compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = compact(_bronze(spark, tables_dir), AS_OF, 90, run_folder(spark, "bronze_compacted"))
+    return read_layer(spark, path)
+
+
+FIRST_RUN_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def refresh_silver_orders(spark: SparkSession, bronze: DataFrame, path: str, first_run: bool) -> None:
+    """One incremental run: process bronze rows newer than the table's high-water mark and append.
+
+    The first run (empty table) takes every row. The strict ``>`` means rows
+    at or before the mark that land later are not picked up.
+    """
+    rows = bronze
+    if not first_run:
+        mark = read_layer(spark, path).agg(F.max("EventTimestamp")).first()[0]
+        if mark is not None:
+            rows = rows.where(F.col("Timestamp") > F.lit(mark))
+    silver.silver_orders(rows).write.mode("append").parquet(path)
+
+
+def run_incremental_silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bronze = _bronze(spark, tables_dir)
+    path = run_folder(spark, "silver_orders_incremental")
+    refresh_silver_orders(spark, bronze.where(F.col("EventEnqueuedUtcTime") < F.lit(FIRST_RUN_CUTOFF)), path, True)
+    refresh_silver_orders(spark, bronze, path, False)
+    return read_layer(spark, path)
