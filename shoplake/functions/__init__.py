@@ -4,6 +4,7 @@ from shoplake.functions.columns import (
     avg_exact,
     div0,
     is_blank,
+    mean_half_up,
     money,
     not_blank,
     round_half_up,
@@ -15,6 +16,7 @@ __all__ = [
     "avg_exact",
     "div0",
     "is_blank",
+    "mean_half_up",
     "money",
     "not_blank",
     "round_half_up",

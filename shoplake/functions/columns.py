@@ -47,7 +47,19 @@ def div0(a: Column | str, b: Column | str) -> Column:
 
 def avg_exact(c: Column | str, scale: int) -> Column:
     """Mean of an integer column computed in decimals, rounded half-up."""
-    return F.round(F.avg(_col(c).cast("decimal(20,0)")), scale)
+    col = _col(c)
+    return F.round(F.try_divide(F.sum(col).cast("decimal(20,0)"), F.count(col)), scale)
+
+
+def mean_half_up(c: Column | str, scale: int) -> Column:
+    """Mean of a decimal column (sum over count, in decimals) rounded half-up.
+
+    Spark's ``avg`` on decimals rounds to the input scale + 4 first; dividing
+    the exact sum keeps 12 decimals, so the final rounding is exact in
+    practice.
+    """
+    col = _col(c)
+    return F.round(F.try_divide(F.sum(col), F.count(col)), scale)
 
 
 def utc_day(c: Column | str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions import utc_day
+from shoplake.functions import mean_half_up, utc_day
 from shoplake.sources import envelopes as env_mod
 
 GENERATED_SESSION_PREFIX = "generated-session-"
@@ -62,7 +62,7 @@ def sales_per_minute(env: DataFrame) -> DataFrame:
     return (sales.groupBy(F.window("EventTime", "1 minute").start.alias("BinStart"))
                  .agg(F.coalesce(F.sum("TotalAmount"), F.lit(None)).cast("decimal(28,2)").alias("Revenue"),
                       F.count(F.lit(1)).alias("OrderCount"),
-                      F.round(F.avg("TotalAmount"), 2).cast("decimal(18,2)").alias("AvgOrderValue")))
+                      mean_half_up("TotalAmount", 2).cast("decimal(18,2)").alias("AvgOrderValue")))
 
 
 def abandoned_carts(adds: DataFrame, orders: DataFrame, as_of, within_minutes: int = 30) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions import avg_exact, round_half_up, utc_day_start
+from shoplake.functions import mean_half_up, avg_exact, round_half_up, utc_day_start
 
 
 def _avg_money(c: str) -> F.Column:
-    return round_half_up(F.avg(c), 2).cast("decimal(18,2)")
+    return mean_half_up(c, 2).cast("decimal(18,2)")
 
 
 def daily_orders(orders: DataFrame) -> DataFrame:

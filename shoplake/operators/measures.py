@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions import div0, round_half_up, utc_day
+from shoplake.functions import mean_half_up, div0, round_half_up, utc_day
 from shoplake.operators.common import prefix_counts, top_rows, top_with_ties
 
 DASHBOARD_SUCCESS = "Completed"
@@ -22,7 +22,7 @@ def revenue_kpis(daily: DataFrame) -> DataFrame:
     """Total revenue, total orders and the mean of the daily average order values."""
     return daily.agg(F.sum("total_revenue").cast("decimal(28,2)").alias("TotalRevenue"),
                      F.sum("total_orders").cast("bigint").alias("TotalOrders"),
-                     round_half_up(F.avg("avg_order_value"), 2).cast("decimal(18,2)").alias("AvgOrderValue"))
+                     mean_half_up("avg_order_value", 2).cast("decimal(18,2)").alias("AvgOrderValue"))
 
 
 def revenue_growth(daily: DataFrame, grain: str = "day") -> DataFrame:
@@ -68,7 +68,7 @@ def payment_kpis(payment_metrics: DataFrame, success: str = DASHBOARD_SUCCESS) -
 def customer_kpis(customer_metrics: DataFrame) -> DataFrame:
     return customer_metrics.agg(
         F.count(F.lit(1)).alias("CustomerCount"),
-        round_half_up(F.avg("lifetime_value"), 2).cast("decimal(28,2)").alias("AvgLifetimeValue"))
+        mean_half_up("lifetime_value", 2).cast("decimal(28,2)").alias("AvgLifetimeValue"))
 
 
 def top_share_value(customer_metrics: DataFrame, share: float = 0.1) -> DataFrame:

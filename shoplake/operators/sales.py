@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions import utc_day
+from shoplake.functions import mean_half_up, utc_day
 from shoplake.operators.common import keep_first, prefix_counts
 from shoplake.sources import envelopes as env_mod
 
@@ -36,7 +36,7 @@ def daily_sales_summary(sales: DataFrame) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("OrderCount"),
                       F.sum("TotalAmount").cast("decimal(28,2)").alias("TotalRevenue"),
                       F.sum("TaxAmount").cast("decimal(28,2)").alias("TotalTax"),
-                      F.round(F.avg("TotalAmount"), 6).cast("decimal(22,6)").alias("AverageOrderValue"),
+                      mean_half_up("TotalAmount", 6).cast("decimal(22,6)").alias("AverageOrderValue"),
                       F.sum("ItemCount").cast("bigint").alias("TotalItemsSold")))
 
 
@@ -51,7 +51,7 @@ def customer_segments(sales: DataFrame, as_of: dt.date) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("TotalOrders"),
                    F.sum("TotalAmount").cast("decimal(28,2)").alias("LifetimeValue"),
                    F.min("Timestamp").alias("FirstOrderDate"), F.max("Timestamp").alias("LastOrderDate"),
-                   F.round(F.avg("TotalAmount"), 6).cast("decimal(22,6)").alias("AverageOrderValue")))
+                   mean_half_up("TotalAmount", 6).cast("decimal(22,6)").alias("AverageOrderValue")))
     ref = F.lit(as_of)
     return g.select("CustomerId", "TotalOrders", "LifetimeValue", "FirstOrderDate", "LastOrderDate",
                     "AverageOrderValue",
