@@ -398,3 +398,214 @@ def all_sql() -> dict[str, str]:
     """Every statement, keyed by the job it restates."""
     return {name[:-4].lower(): sql for name, sql in globals().items()
             if name.endswith("_SQL") and isinstance(sql, str)}
+
+# The analytics stream: unwrap the bus wrapper, parse the envelope.
+MESSAGES_CTE = """
+msg AS (
+  SELECT PartitionId, SequenceNumber, "Offset", EnqueuedTime, b,
+         CASE WHEN b IS NOT NULL AND json_valid(b) AND json_type(b) = 'OBJECT' THEN b END AS obj
+  FROM (SELECT *, try(decode(Body)) AS b FROM hub_messages)),
+unwrapped AS (
+  SELECT PartitionId, SequenceNumber, "Offset", EnqueuedTime, obj,
+         coalesce(obj IS NOT NULL AND json_type(json_extract(obj, '$.message')) = 'OBJECT', false) AS wrapped,
+         CASE WHEN obj IS NOT NULL AND json_type(json_extract(obj, '$.message')) = 'OBJECT'
+              THEN json_extract(obj, '$.message')::VARCHAR ELSE obj END AS payload
+  FROM msg),
+messages AS (
+  SELECT PartitionId, SequenceNumber, "Offset", EnqueuedTime,
+         CASE WHEN obj IS NOT NULL THEN wrapped END AS Wrapped,
+         json_extract_string(payload, '$.EventType') AS EventType,
+         TRY_CAST(json_extract_string(payload, '$.EventTime') AS TIMESTAMPTZ) AS EventTime,
+         json_extract_string(payload, '$.Data') AS Data,
+         json_extract_string(payload, '$.PartitionKey') AS PartitionKey,
+         CASE WHEN obj IS NULL THEN 'unparsable' END AS RejectReason
+  FROM unwrapped),
+env AS (SELECT * FROM messages WHERE RejectReason IS NULL)
+"""
+
+
+def _j(field: str, cast: str | None = None) -> str:
+    expr = f"CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.{field}') END"
+    return f"TRY_CAST({expr} AS {cast})" if cast else expr
+
+
+SALES_CTE = f"""
+raw_sales AS (
+  SELECT {_j('Id')} AS Id, {_j('Timestamp', 'TIMESTAMPTZ')} AS "Timestamp", {_j('OrderId')} AS OrderId,
+         {_j('CustomerId')} AS CustomerId,
+         CASE WHEN json_valid(Data) THEN TRY_CAST(json_extract(Data, '$.TotalAmount') AS DECIMAL(18,2)) END
+           AS TotalAmount,
+         CASE WHEN json_valid(Data) THEN TRY_CAST(json_extract(Data, '$.TaxAmount') AS DECIMAL(18,2)) END
+           AS TaxAmount,
+         CASE WHEN json_valid(Data) THEN TRY_CAST(json_extract(Data, '$.ItemCount') AS INTEGER) END AS ItemCount,
+         {_j('PaymentMethod')} AS PaymentMethod, {_j('Region')} AS Region, EventTime
+  FROM env WHERE EventType = 'OrderCreated'),
+sales AS (
+  SELECT Id, "Timestamp", OrderId, CustomerId, TotalAmount, TaxAmount, ItemCount, PaymentMethod, Region, EventTime
+  FROM (SELECT *, row_number() OVER (PARTITION BY OrderId ORDER BY "Timestamp", Id, EventTime) AS rn
+        FROM raw_sales WHERE TotalAmount > 0 AND CustomerId IS NOT NULL) WHERE rn = 1)
+"""
+
+
+def _hub(body: str, *extra: str) -> str:
+    return "WITH " + ",".join([MESSAGES_CTE, SALES_CTE, *extra]) + "\n" + body
+
+
+UNWRAP_BUS_MESSAGES_SQL = _hub("""
+SELECT PartitionId, SequenceNumber, Wrapped, EventType, EventTime, Data, PartitionKey, RejectReason FROM messages
+""")
+
+STREAM_TO_BRONZE_SQL = _hub("""
+SELECT EventType, EventTime, Data, PartitionKey, EnqueuedTime, "Offset", SequenceNumber, PartitionId,
+       year(EventTime)::INTEGER AS "year", month(EventTime)::INTEGER AS "month", day(EventTime)::INTEGER AS "day"
+FROM env WHERE EventType IS NOT NULL AND EventTime IS NOT NULL
+""")
+
+ROUTE_TYPED_STREAMS_SQL = _hub("""
+SELECT 'sales' AS table_name, count(*) FILTER (WHERE EventType = 'OrderCreated') AS row_count FROM env
+UNION ALL SELECT 'product_views', count(*) FILTER (WHERE EventType = 'ProductView') FROM env
+UNION ALL SELECT 'cart_events', count(*) FILTER (WHERE EventType IN ('AddToCart', 'RemoveFromCart')) FROM env
+""")
+
+DAILY_SALES_SUMMARY_BODY = f"""
+SELECT "Timestamp"::DATE AS "Date", Region, PaymentMethod, count(*) AS OrderCount,
+       sum(TotalAmount)::DECIMAL(28,2) AS TotalRevenue, sum(TaxAmount)::DECIMAL(28,2) AS TotalTax,
+       {_mean('TotalAmount', 6, 100, 'DECIMAL(22,6)')} AS AverageOrderValue,
+       sum(ItemCount)::BIGINT AS TotalItemsSold
+FROM sales GROUP BY 1, 2, 3
+"""
+DAILY_SALES_SUMMARY_SQL = _hub(DAILY_SALES_SUMMARY_BODY)
+
+CUSTOMER_SEGMENTS_BODY = f"""
+SELECT CustomerId, count(*) AS TotalOrders, sum(TotalAmount)::DECIMAL(28,2) AS LifetimeValue,
+       min("Timestamp") AS FirstOrderDate, max("Timestamp") AS LastOrderDate,
+       {_mean('TotalAmount', 6, 100, 'DECIMAL(22,6)')} AS AverageOrderValue,
+       (DATE '2026-07-01' - min("Timestamp")::DATE)::INTEGER AS DaysSinceFirstOrder,
+       (DATE '2026-07-01' - max("Timestamp")::DATE)::INTEGER AS DaysSinceLastOrder,
+       CASE WHEN count(*) >= 10 THEN 'VIP' WHEN count(*) >= 5 THEN 'Loyal' WHEN count(*) >= 2 THEN 'Repeat'
+            ELSE 'New' END AS CustomerSegment
+FROM sales GROUP BY CustomerId
+"""
+CUSTOMER_SEGMENTS_SQL = _hub(CUSTOMER_SEGMENTS_BODY)
+
+SALES_KPIS_SQL = _hub("""
+SELECT Dimension, "Value", Revenue, Orders,
+       CASE WHEN Orders = 0 THEN NULL
+            WHEN Revenue >= 0 THEN ((2 * (Revenue * 100)::HUGEINT + Orders) // (2 * Orders))::DECIMAL(38,0) / 100
+            ELSE -((-2 * (Revenue * 100)::HUGEINT + Orders) // (2 * Orders))::DECIMAL(38,0) / 100
+       END::DECIMAL(28,2) AS RevenuePerOrder
+FROM (
+  SELECT 'Date' AS Dimension, strftime("Date", '%Y-%m-%d') AS "Value", sum(TotalRevenue)::DECIMAL(28,2) AS Revenue,
+         sum(OrderCount)::BIGINT AS Orders FROM dss GROUP BY 2
+  UNION ALL SELECT 'Region', Region, sum(TotalRevenue)::DECIMAL(28,2), sum(OrderCount)::BIGINT FROM dss GROUP BY 2
+  UNION ALL SELECT 'PaymentMethod', PaymentMethod, sum(TotalRevenue)::DECIMAL(28,2), sum(OrderCount)::BIGINT
+  FROM dss GROUP BY 2)
+""", f"dss AS ({DAILY_SALES_SUMMARY_BODY})")
+
+SALES_BY_PERIOD_SQL = _hub("""
+SELECT 'day' AS Grain, "Timestamp"::DATE AS PeriodStart, count(*) AS Orders, sum(TotalAmount)::DECIMAL(28,2) AS Revenue
+FROM sales GROUP BY 2
+UNION ALL SELECT 'week', date_trunc('week', "Timestamp")::DATE, count(*), sum(TotalAmount)::DECIMAL(28,2)
+FROM sales GROUP BY 2
+UNION ALL SELECT 'month', date_trunc('month', "Timestamp")::DATE, count(*), sum(TotalAmount)::DECIMAL(28,2)
+FROM sales GROUP BY 2
+""")
+
+CUSTOMER_MONTHS_CTE = """
+cm AS (
+  SELECT DISTINCT CustomerId, date_trunc('month', "Timestamp")::DATE AS m FROM sales),
+firsts AS (SELECT CustomerId, min(m) AS fm FROM cm GROUP BY CustomerId)
+"""
+
+COHORT_RETENTION_SQL = _hub("""
+SELECT a.fm AS CohortMonth, a.k AS MonthOffset, a.n AS Customers, s.n AS CohortSize,
+       (a.n / s.n)::DOUBLE AS Retention
+FROM (SELECT f.fm, (datediff('month', f.fm, c.m))::INTEGER AS k, count(*) AS n
+      FROM cm c JOIN firsts f USING (CustomerId) GROUP BY 1, 2) a
+JOIN (SELECT fm, count(*) AS n FROM firsts GROUP BY fm) s ON s.fm = a.fm
+""", CUSTOMER_MONTHS_CTE)
+
+NEW_VS_RETURNING_SQL = _hub("""
+SELECT c.m AS "Month", count(*) FILTER (WHERE c.m = f.fm) AS NewCustomers,
+       count(*) FILTER (WHERE c.m > f.fm) AS ReturningCustomers,
+       (SELECT count(*) FROM sales s WHERE date_trunc('month', s."Timestamp")::DATE = c.m) AS Orders
+FROM cm c JOIN firsts f USING (CustomerId) GROUP BY c.m
+""", CUSTOMER_MONTHS_CTE)
+
+RFM_SCORES_SQL = _hub("""
+SELECT CustomerId, r::INTEGER AS R, f::INTEGER AS F, m::INTEGER AS M,
+       r::INTEGER::VARCHAR || f::INTEGER::VARCHAR || m::INTEGER::VARCHAR AS RFM
+FROM (SELECT CustomerId,
+             1 + floor(5 * (rank() OVER (ORDER BY -DaysSinceLastOrder) - 1) / count(*) OVER ()) AS r,
+             1 + floor(5 * (rank() OVER (ORDER BY TotalOrders) - 1) / count(*) OVER ()) AS f,
+             1 + floor(5 * (rank() OVER (ORDER BY LifetimeValue) - 1) / count(*) OVER ()) AS m
+      FROM seg)
+""", f"seg AS ({CUSTOMER_SEGMENTS_BODY})")
+
+ACTIVE_CUSTOMERS_SQL = _hub("""
+SELECT EventTime::DATE AS "Day", count(DISTINCT c) AS ActiveCustomers
+FROM (SELECT EventTime, CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.CustomerId') END AS c FROM env)
+WHERE c IS NOT NULL AND EventTime IS NOT NULL GROUP BY 1
+""")
+
+CONVERSION_RATE_SQL = _hub("""
+SELECT ProductId, count(*) FILTER (WHERE k = 1) AS Views, count(*) FILTER (WHERE k = 2) AS Adds,
+       count(*) FILTER (WHERE k = 3) AS Purchases,
+       CASE WHEN count(*) FILTER (WHERE k = 1) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE k = 3) / count(*) FILTER (WHERE k = 1) * 100 END::DOUBLE AS ConversionRate
+FROM (
+  SELECT CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.ProductId') END AS ProductId,
+         CASE EventType WHEN 'ProductView' THEN 1 ELSE 2 END AS k
+  FROM env WHERE EventType IN ('ProductView', 'AddToCart')
+  UNION ALL
+  SELECT ProductId, 3 FROM (SELECT DISTINCT Id, unnest(Items).ProductId AS ProductId FROM order_docs)
+  WHERE ProductId IS NOT NULL)
+WHERE ProductId IS NOT NULL GROUP BY ProductId
+""")
+
+CONVERSION_FUNNEL_SQL = _hub("""
+SELECT date_trunc('hour', EventTime) AS WindowStart,
+       CASE EventType WHEN 'ProductView' THEN 'View' WHEN 'AddToCart' THEN 'AddToCart' ELSE 'Purchase' END AS Stage,
+       CASE EventType WHEN 'ProductView' THEN 1 WHEN 'AddToCart' THEN 2 ELSE 3 END AS StageOrder,
+       count(*) AS EventCount
+FROM env WHERE EventType IN ('ProductView', 'AddToCart', 'OrderCreated') AND EventTime IS NOT NULL
+GROUP BY 1, 2, 3
+""")
+
+SALES_PER_MINUTE_SQL = _hub(f"""
+SELECT date_trunc('minute', EventTime) AS BinStart, sum(TotalAmount)::DECIMAL(28,2) AS Revenue,
+       count(*) AS OrderCount, {_mean('TotalAmount', 2)} AS AvgOrderValue
+FROM raw_sales WHERE EventTime IS NOT NULL GROUP BY 1
+""")
+
+TOP_VIEWED_SQL = _hub("""
+SELECT WindowStart, "Rank", ProductId, ProductName, ViewCount FROM (
+  SELECT *, row_number() OVER (PARTITION BY WindowStart ORDER BY ViewCount DESC, ProductId NULLS FIRST,
+                               ProductName NULLS FIRST)::INTEGER AS "Rank"
+  FROM (SELECT date_trunc('hour', EventTime) AS WindowStart,
+               CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.ProductId') END AS ProductId,
+               CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.ProductName') END AS ProductName,
+               count(*) AS ViewCount
+        FROM env WHERE EventType = 'ProductView' AND EventTime IS NOT NULL GROUP BY 1, 2, 3))
+WHERE "Rank" <= 10
+""")
+
+ABANDONED_CARTS_SQL = _hub("""
+SELECT a.CustomerId, a.ProductId, a.EventTime,
+       ((epoch(date_trunc('minute', TIMESTAMPTZ '2026-07-01 00:00:00+00'))
+         - epoch(date_trunc('minute', a.EventTime))) / 60)::BIGINT AS MinutesSinceAbandonment
+FROM (SELECT DISTINCT CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.CustomerId') END AS CustomerId,
+             CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.ProductId') END AS ProductId, EventTime
+      FROM env WHERE EventType = 'AddToCart') a
+WHERE a.CustomerId IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM env o
+  WHERE o.EventType = 'OrderCreated'
+    AND (CASE WHEN json_valid(o.Data) THEN json_extract_string(o.Data, '$.CustomerId') END) = a.CustomerId
+    AND o.EventTime >= a.EventTime AND o.EventTime <= a.EventTime + INTERVAL 30 MINUTE)
+""")
+
+RUNNING_METRICS_SQL = """
+SELECT CreatedAt::DATE AS "Date", count(*) AS Orders, sum(TotalAmount)::DECIMAL(28,2) AS Revenue,
+       sum(coalesce((SELECT sum(coalesce(u.Quantity, 0)) FROM unnest(Items) AS t(u)), 0))::BIGINT AS Units
+FROM order_docs WHERE Status = 'Delivered' GROUP BY 1
+"""
