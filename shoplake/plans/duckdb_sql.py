@@ -609,3 +609,248 @@ SELECT CreatedAt::DATE AS "Date", count(*) AS Orders, sum(TotalAmount)::DECIMAL(
        sum(coalesce((SELECT sum(coalesce(u.Quantity, 0)) FROM unnest(Items) AS t(u)), 0))::BIGINT AS Units
 FROM order_docs WHERE Status = 'Delivered' GROUP BY 1
 """
+
+# Operational tables.
+ORDER_LINES_CTE = """
+order_lines AS (
+  SELECT Id, CustomerId, CreatedAt, l.ProductId AS ProductId, l.Quantity AS Quantity, l.TotalPrice AS TotalPrice
+  FROM (SELECT Id, CustomerId, CreatedAt, unnest(Items) AS l FROM order_docs)
+  WHERE l.ProductId IS NOT NULL)
+"""
+
+PAYMENT_REQUESTS_SQL = """
+SELECT Id AS OrderId, CustomerId AS UserId, TotalAmount AS Amount, 'USD' AS Currency,
+       CASE WHEN reason IS NULL THEN 'Pending' ELSE 'Rejected' END AS Status, reason AS Reason
+FROM (SELECT *, CASE WHEN Id IS NULL OR regexp_matches(Id, '^\\s*$') THEN 'blank_order_id'
+                     WHEN CustomerId IS NULL OR regexp_matches(CustomerId, '^\\s*$') THEN 'blank_user_id'
+                     WHEN TotalAmount < 0 THEN 'negative_amount' END AS reason
+      FROM order_docs)
+"""
+
+NOTIFICATION_OUTBOX_SQL = """
+SELECT 'ORDER_CONFIRMATION' AS "Type", Id AS OrderId, CustomerId AS Recipient,
+       'Order Confirmation - Order #' || Id AS Subject, 'PENDING' AS Status, CreatedAt
+FROM order_docs
+UNION ALL
+SELECT 'PAYMENT_SUCCESS', OrderId, UserId, 'Payment Successful - Order #' || OrderId, 'PENDING', "At"
+FROM payment_log WHERE Action = 'Complete'
+UNION ALL
+SELECT 'PAYMENT_FAILED', OrderId, UserId, 'Payment Failed - Order #' || OrderId, 'PENDING', "At"
+FROM payment_log WHERE Action = 'Fail'
+"""
+
+ORPHAN_ORDERS_SQL = """
+SELECT o.Id, o.CustomerId, o.CreatedAt FROM order_docs o
+WHERE NOT EXISTS (SELECT 1 FROM customer_docs c WHERE c.Id = o.CustomerId)
+"""
+
+ERASE_CUSTOMERS_SQL = """
+SELECT o.Id, o.CustomerId,
+       CASE WHEN e.Id IS NULL THEN o.CustomerEmail END AS CustomerEmail,
+       CASE WHEN e.Id IS NULL THEN o.CustomerName END AS CustomerName,
+       CASE WHEN e.Id IS NULL THEN o.Notes END AS Notes, o.TotalAmount, o.Status, o.CreatedAt
+FROM order_docs o LEFT JOIN (SELECT DISTINCT Id FROM customer_docs WHERE NOT IsActive) e ON e.Id = o.CustomerId
+"""
+
+DAILY_ORDER_OUTCOMES_SQL = """
+SELECT CreatedAt::DATE AS "Date", count(*) AS TotalOrders,
+       count(*) FILTER (WHERE Status = 'Delivered') AS CompletedOrders,
+       count(*) FILTER (WHERE Status = 'Cancelled') AS CancelledOrders,
+       count(*) FILTER (WHERE Status = 'Failed') AS FailedOrders,
+       coalesce(sum(TotalAmount) FILTER (WHERE Status = 'Delivered'), 0)::DECIMAL(28,2) AS TotalRevenue,
+       CASE WHEN count(*) FILTER (WHERE Status = 'Delivered') = 0 THEN 0
+            ELSE ((2 * (sum(TotalAmount) FILTER (WHERE Status = 'Delivered') * 100)::HUGEINT
+                   + count(*) FILTER (WHERE Status = 'Delivered'))
+                  // (2 * count(*) FILTER (WHERE Status = 'Delivered')))::DECIMAL(38,0) / 100
+       END::DECIMAL(28,2) AS AverageOrderValue
+FROM order_docs GROUP BY 1
+"""
+
+PRODUCT_SALES_SQL = "WITH " + ORDER_LINES_CTE + """
+SELECT ProductId, date_trunc('month', CreatedAt)::DATE AS PeriodStart, count(DISTINCT Id) AS TotalOrders,
+       sum(Quantity)::BIGINT AS TotalQuantitySold, sum(TotalPrice)::DECIMAL(28,2) AS TotalRevenue,
+       count(DISTINCT CustomerId) AS UniqueCustomers
+FROM order_lines GROUP BY 1, 2
+"""
+
+BEST_SELLERS_SQL = "WITH " + ORDER_LINES_CTE + """
+SELECT row_number() OVER (ORDER BY UnitsSold DESC, Revenue DESC, ProductId)::INTEGER AS "Rank", ProductId,
+       UnitsSold, Orders, Revenue
+FROM (SELECT ProductId, sum(Quantity)::BIGINT AS UnitsSold, count(DISTINCT Id) AS Orders,
+             sum(TotalPrice)::DECIMAL(28,2) AS Revenue
+      FROM order_lines
+      WHERE CreatedAt >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND CreatedAt < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+      GROUP BY ProductId)
+ORDER BY UnitsSold DESC, Revenue DESC, ProductId LIMIT 10
+"""
+
+LISTING_FILTER = """
+FROM order_docs WHERE Status = 'Shipped' AND CreatedAt::DATE BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'
+"""
+
+LIST_ORDERS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY CreatedAt DESC, Id)::INTEGER AS Position, Id, CustomerId, Status, TotalAmount,
+         CreatedAt
+  {LISTING_FILTER})
+WHERE Position BETWEEN 26 AND 50
+"""
+
+PAGE_INFO_SQL = f"""
+SELECT count(*) AS TotalCount, ceil(count(*) / 25)::BIGINT AS TotalPages, true AS HasPrevious,
+       2 < ceil(count(*) / 25) AS HasNext
+{LISTING_FILTER}
+"""
+
+ORDER_COMPLETION_RATE_SQL = """
+SELECT count(*) FILTER (WHERE Status = 'Completed') AS CompletedOrders, count(*) AS AllOrders,
+       CASE WHEN count(*) = 0 THEN 0 ELSE count(*) FILTER (WHERE Status = 'Completed') / count(*) END::DOUBLE
+         AS CompletionRate
+FROM order_docs
+"""
+
+INVENTORY_STATUS_SQL = """
+SELECT ProductId, ProductName, QuantityOnHand, QuantityReserved, QuantityOnHand - QuantityReserved AS AvailableQuantity,
+       QuantityOnHand - QuantityReserved <= ReorderLevel AS IsLowStock
+FROM inventory_items
+"""
+
+FILTER_STOCK_SQL = """
+SELECT ProductId, ProductName, QuantityOnHand, QuantityOnHand - QuantityReserved AS AvailableQuantity
+FROM inventory_items
+WHERE contains(lower(ProductName), 'lamp') AND QuantityOnHand <> 0
+  AND QuantityOnHand - QuantityReserved > 0 AND QuantityOnHand - QuantityReserved <= 10
+"""
+
+OVERDUE_RESERVATIONS_SQL = """
+SELECT r.MovementId, r.OrderId, r.ProductId, r.Quantity, r.At + INTERVAL 30 MINUTE AS ExpiresAt
+FROM stock_movements r
+WHERE r.Kind = 'Reserve' AND r.At + INTERVAL 30 MINUTE < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+  AND NOT EXISTS (SELECT 1 FROM stock_movements c
+                  WHERE c.Kind IN ('Fulfil', 'Release') AND c.OrderId = r.OrderId AND c.ProductId = r.ProductId
+                    AND c.At >= r.At)
+"""
+
+FULFIL_RESERVATIONS_SQL = """
+SELECT r.MovementId, r.OrderId, r.ProductId, r.Quantity,
+       CASE WHEN p.At IS NULL THEN 'Reserved' ELSE 'Fulfilled' END AS Status, p.At AS FulfilledAt,
+       p.At IS NOT NULL AND NOT EXISTS (SELECT 1 FROM inventory_items i WHERE i.ProductId = r.ProductId) AS Skipped
+FROM stock_movements r
+LEFT JOIN (SELECT OrderId, "At" FROM (SELECT OrderId, "At", row_number() OVER (PARTITION BY OrderId ORDER BY "At", Seq) AS rn
+                                    FROM payment_log WHERE Action = 'Complete') WHERE rn = 1) p
+  ON p.OrderId = r.OrderId
+WHERE r.Kind = 'Reserve'
+"""
+
+VALIDATE_PRODUCTS_SQL = """
+SELECT Seq, ProductId, len(errs) = 0 AS Valid, errs AS Errors, coalesce(Description, '') AS Description,
+       coalesce(Category, '') AS Category, coalesce(ImageUrl, '') AS ImageUrl
+FROM (SELECT *, list_filter([
+        CASE WHEN Action = 'Updated' AND (ProductId IS NULL OR regexp_matches(ProductId, '^\\s*$')) THEN 'blank_id' END,
+        CASE WHEN Name IS NULL OR regexp_matches(Name, '^\\s*$') THEN 'blank_name' END,
+        CASE WHEN Price IS NULL OR Price <= 0 THEN 'non_positive_price' END,
+        CASE WHEN StockQuantity < 0 THEN 'negative_stock' END], lambda x: x IS NOT NULL) AS errs
+      FROM product_log WHERE Action IN ('Created', 'Updated'))
+"""
+
+INIT_INVENTORY_SQL = """
+SELECT ProductId, Name AS ProductName, StockQuantity AS QuantityOnHand, 0 AS QuantityReserved, 10 AS ReorderLevel,
+       50 AS ReorderQuantity, "At" AS CreatedAt
+FROM (SELECT *, row_number() OVER (PARTITION BY ProductId ORDER BY "At", Seq) AS rn
+      FROM product_log WHERE Action = 'Created') c
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM inventory_items i WHERE i.ProductId = c.ProductId)
+"""
+
+ONBOARD_CUSTOMERS_SQL = """
+WITH s AS (
+  SELECT Id, CreatedAt, lower(trim(Email)) AS NormalizedEmail,
+         CASE WHEN NOT coalesce(regexp_matches(lower(trim(Email)), '^[^@\\s]+@[^@\\s]+\\.[^@\\s]+$'), false)
+                THEN 'invalid_email'
+              WHEN FirstName IS NULL OR regexp_matches(FirstName, '^\\s*$') THEN 'blank_first_name'
+              WHEN LastName IS NULL OR regexp_matches(LastName, '^\\s*$') THEN 'blank_last_name'
+              WHEN length(FirstName) > 100 OR length(LastName) > 100 THEN 'name_too_long'
+              WHEN length(PhoneNumber) > 20 THEN 'phone_too_long' END AS static
+  FROM customer_docs)
+SELECT Id, NormalizedEmail, reason IS NULL AS Accepted, reason AS Reason
+FROM (SELECT *, coalesce(static, CASE WHEN EXISTS (
+        SELECT 1 FROM s e WHERE e.static IS NULL AND e.NormalizedEmail = s.NormalizedEmail
+          AND (e.CreatedAt < s.CreatedAt OR (e.CreatedAt = s.CreatedAt AND e.Id < s.Id))) THEN 'duplicate_email' END)
+        AS reason FROM s)
+"""
+
+DEFAULT_ADDRESSES_SQL = """
+WITH a AS (
+  SELECT Id AS CustomerId, u.a AS addr, u.i AS i
+  FROM (SELECT Id, unnest(list_transform(Addresses, lambda x, i: {'a': x, 'i': i})) AS u FROM customer_docs)),
+v AS (
+  SELECT * FROM a
+  WHERE NOT (addr.Street IS NULL OR regexp_matches(addr.Street, '^\\s*$')
+          OR addr.City IS NULL OR regexp_matches(addr.City, '^\\s*$')
+          OR addr.PostalCode IS NULL OR regexp_matches(addr.PostalCode, '^\\s*$')
+          OR addr.Country IS NULL OR regexp_matches(addr.Country, '^\\s*$')))
+SELECT CustomerId, chosen.Id AS AddressId, chosen.City AS City, chosen.Country AS Country,
+       n::INTEGER AS ValidAddresses
+FROM (SELECT CustomerId, count(*) AS n,
+             coalesce(arg_max(addr, i) FILTER (WHERE coalesce(addr.IsDefault, false)), arg_min(addr, i)) AS chosen
+      FROM v GROUP BY CustomerId)
+"""
+
+RESOLVE_USERS_SQL = """
+WITH k AS (SELECT DISTINCT CustomerEmail AS LoginKey FROM checkout_requests WHERE CustomerEmail IS NOT NULL),
+e AS (SELECT k.LoginKey, arg_min(u.Id, (u.CreatedAt, u.Id)) AS uid FROM k JOIN user_accounts u
+      ON lower(u.Email) = lower(k.LoginKey) GROUP BY k.LoginKey),
+n AS (SELECT k.LoginKey, arg_min(u.Id, (u.CreatedAt, u.Id)) AS uid FROM k JOIN user_accounts u
+      ON lower(u.Username) = lower(k.LoginKey) GROUP BY k.LoginKey)
+SELECT k.LoginKey, coalesce(e.uid, n.uid) AS UserId,
+       CASE WHEN e.uid IS NOT NULL THEN 'email' WHEN n.uid IS NOT NULL THEN 'username' END AS MatchedBy
+FROM k LEFT JOIN e USING (LoginKey) LEFT JOIN n USING (LoginKey)
+"""
+
+USER_CONFLICTS_SQL = """
+SELECT Id, CASE WHEN by_email IS NOT NULL THEN 'email' ELSE 'username' END AS Reason,
+       coalesce(by_email, by_name) AS ConflictWith
+FROM (
+  SELECT u.Id,
+         (SELECT arg_min(p.Id, (p.CreatedAt, p.Id)) FROM user_accounts p
+          WHERE lower(p.Email) = lower(u.Email) AND (p.CreatedAt < u.CreatedAt OR (p.CreatedAt = u.CreatedAt AND p.Id < u.Id)))
+           AS by_email,
+         (SELECT arg_min(p.Id, (p.CreatedAt, p.Id)) FROM user_accounts p
+          WHERE lower(p.Username) = lower(u.Username)
+            AND (p.CreatedAt < u.CreatedAt OR (p.CreatedAt = u.CreatedAt AND p.Id < u.Id))) AS by_name
+  FROM user_accounts u)
+WHERE by_email IS NOT NULL OR by_name IS NOT NULL
+"""
+
+ORDER_TOTALS_SQL = """
+SELECT o.Id AS OrderId, coalesce(m.n, 0)::INTEGER AS LineCount, coalesce(m.units, 0)::BIGINT AS Units,
+       coalesce(m.total, 0)::DECIMAL(28,2) AS TotalAmount, coalesce(m.total, 0) = o.TotalAmount AS Matches
+FROM order_docs o LEFT JOIN (
+  SELECT Id, count(*) AS n, sum(q) AS units, sum(price * q) AS total
+  FROM (SELECT Id, ProductId, arg_min(UnitPrice, i) AS price, sum(Quantity) AS q
+        FROM (SELECT Id, u.l.ProductId AS ProductId, u.l.UnitPrice AS UnitPrice, u.l.Quantity AS Quantity, u.i AS i
+              FROM (SELECT Id, unnest(list_transform(Items, lambda x, i: {'l': x, 'i': i})) AS u FROM order_docs))
+        WHERE Quantity > 0 GROUP BY Id, ProductId)
+  GROUP BY Id) m ON m.Id = o.Id
+"""
+
+ANALYTICS_CAPTURE_SQL = """
+SELECT 'OrderEvent' AS FactType, sha256('OrderEvent:' || Id) AS Id, CreatedAt AS EventTimestamp, Id AS OrderId,
+       CustomerId, TotalAmount, 'Created' AS Status, coalesce(len(Items), 0)::INTEGER AS ItemCount,
+       NULL::VARCHAR AS PaymentId, NULL::DECIMAL(18,2) AS Amount, NULL::VARCHAR AS PaymentMethod,
+       NULL::VARCHAR AS ProductId, NULL::VARCHAR AS ProductName, NULL::VARCHAR AS Category,
+       NULL::DECIMAL(18,2) AS Price, NULL::INTEGER AS QuantityChange, NULL::INTEGER AS QuantityAfter,
+       NULL::VARCHAR AS EventType
+FROM order_docs
+UNION ALL
+SELECT 'PaymentEvent', sha256('PaymentEvent:' || Seq::VARCHAR), "At", OrderId, NULL, NULL, 'Completed', NULL,
+       PaymentId, Amount, Currency, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM payment_log WHERE Action = 'Complete'
+UNION ALL
+SELECT 'ProductEvent', sha256('ProductEvent:' || Seq::VARCHAR), "At", NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       ProductId, Name, 'Uncategorized', Price, NULL, NULL, 'Created'
+FROM product_log WHERE Action = 'Created'
+UNION ALL
+SELECT 'InventoryEvent', sha256('InventoryEvent:' || MovementId::VARCHAR), "At", OrderId, NULL, NULL, NULL, NULL, NULL,
+       NULL, NULL, ProductId, NULL, NULL, NULL, -Quantity, 0, 'Reserved'
+FROM stock_movements WHERE Kind = 'Reserve'
+"""
