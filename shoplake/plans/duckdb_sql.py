@@ -367,7 +367,7 @@ JOIN (
 
 SILVER_TO_GOLD_SQL = _with(f"""
 SELECT 'daily_orders' AS table_name, count(*) AS row_count FROM ({DAILY_ORDERS_BODY})
-UNION ALL SELECT 'order_status_summary', count(DISTINCT coalesce(Status, '<null>')) + 0 FROM silver_orders
+UNION ALL SELECT 'order_status_summary', count(*) FROM (SELECT Status FROM silver_orders GROUP BY Status)
 UNION ALL SELECT 'product_performance', count(*) FROM ({PRODUCT_PERFORMANCE_BODY})
 UNION ALL SELECT 'category_performance', count(*) FROM (SELECT Category FROM silver_products GROUP BY Category)
 UNION ALL SELECT 'payment_metrics', count(*) FROM ({PAYMENT_METRICS_BODY})
@@ -854,3 +854,325 @@ SELECT 'InventoryEvent', sha256('InventoryEvent:' || MovementId::VARCHAR), "At",
        NULL, NULL, ProductId, NULL, NULL, NULL, -Quantity, 0, 'Reserved'
 FROM stock_movements WHERE Kind = 'Reserve'
 """
+
+# The catalog snapshot, replayed event by event with a recursive CTE.
+SNAPSHOT_CTE = """
+pev AS (
+  SELECT *, row_number() OVER (PARTITION BY ProductId ORDER BY "At", Seq)::INTEGER AS i FROM product_log),
+pst AS (
+  SELECT DISTINCT ProductId, 0 AS i, false AS present, NULL::VARCHAR AS Name, NULL::VARCHAR AS Description,
+         NULL::DECIMAL(18,2) AS Price, NULL::INTEGER AS StockQuantity, NULL::VARCHAR AS Category,
+         NULL::VARCHAR AS ImageUrl, NULL::BOOLEAN AS IsActive, NULL::TIMESTAMPTZ AS CreatedAt,
+         NULL::TIMESTAMPTZ AS UpdatedAt
+  FROM product_log
+  UNION ALL
+  SELECT s.ProductId, e.i,
+         CASE WHEN e.Action IN ('Created', 'Updated') THEN true WHEN e.Action = 'Deleted' THEN false
+              ELSE s.present END,
+         CASE WHEN e.Action IN ('Created', 'Updated') THEN e.Name ELSE s.Name END,
+         CASE WHEN e.Action IN ('Created', 'Updated') THEN e.Description ELSE s.Description END,
+         CASE WHEN e.Action IN ('Created', 'Updated') THEN e.Price ELSE s.Price END,
+         CASE WHEN e.Action IN ('Created', 'Updated') OR (e.Action = 'StockUpdated' AND s.present)
+              THEN e.StockQuantity ELSE s.StockQuantity END,
+         CASE WHEN e.Action IN ('Created', 'Updated') THEN e.Category ELSE s.Category END,
+         CASE WHEN e.Action IN ('Created', 'Updated') THEN e.ImageUrl ELSE s.ImageUrl END,
+         CASE WHEN e.Action = 'Created' THEN coalesce(e.IsActive, true)
+              WHEN e.Action = 'Updated' AND NOT s.present THEN true
+              WHEN e.Action = 'Activated' AND s.present THEN true
+              WHEN e.Action = 'Deactivated' AND s.present THEN false
+              ELSE s.IsActive END,
+         CASE WHEN e.Action = 'Created' OR (e.Action = 'Updated' AND NOT s.present) THEN e."At"
+              ELSE s.CreatedAt END,
+         CASE WHEN e.Action IN ('Created', 'Updated') THEN e."At"
+              WHEN e.Action IN ('StockUpdated', 'Activated', 'Deactivated') AND s.present THEN e."At"
+              ELSE s.UpdatedAt END
+  FROM pst s JOIN pev e ON e.ProductId = s.ProductId AND e.i = s.i + 1),
+catalog AS (
+  SELECT s.ProductId, Name, Description, Price, StockQuantity, Category, ImageUrl, IsActive, CreatedAt, UpdatedAt
+  FROM pst s JOIN (SELECT ProductId, max(i) AS last FROM pev GROUP BY ProductId) m
+    ON m.ProductId = s.ProductId AND s.i = m.last
+  WHERE s.present)
+"""
+
+
+def _cat(body: str, *extra: str) -> str:
+    return "WITH RECURSIVE " + ",".join([SNAPSHOT_CTE, *extra]) + "\n" + body
+
+
+PRODUCT_SNAPSHOT_SQL = _cat("SELECT * FROM catalog")
+
+SEARCH_PRODUCTS_SQL = _cat("""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY Name, ProductId)::INTEGER AS Position, ProductId, Name, Category, Price
+  FROM catalog
+  WHERE IsActive AND (coalesce(regexp_matches(Name, 'lamp|kettle', 'i'), false)
+                      OR coalesce(regexp_matches(Description, 'lamp|kettle', 'i'), false))
+    AND Price >= 20.00 AND Price <= 200.00)
+WHERE Position BETWEEN 1 AND 10
+""")
+
+BULK_LOOKUP_SQL = _cat("""
+SELECT k.ProductId, c.ProductId IS NOT NULL AS "Exists", c.IsActive AS Active
+FROM (SELECT DISTINCT unnest(Items).ProductId AS ProductId FROM checkout_requests) k
+LEFT JOIN catalog c ON c.ProductId = k.ProductId
+WHERE k.ProductId IS NOT NULL
+""")
+
+RESYNC_CATALOG_SQL = "WITH RECURSIVE " + ",".join([SNAPSHOT_CTE, SILVER_PRODUCTS_CTE]) + """
+SELECT c.ProductId, c.Name, c.Price, c.StockQuantity,
+       CASE WHEN cp.ProductId IS NULL THEN 'missing' ELSE 'stale' END AS Reason
+FROM catalog c
+LEFT JOIN (SELECT ProductId, ProductName, Price FROM (
+             SELECT *, row_number() OVER (PARTITION BY ProductId ORDER BY EventTimestamp DESC, EventEnqueuedUtcTime)
+               AS rn FROM silver_products) WHERE rn = 1) cp ON cp.ProductId = c.ProductId
+WHERE c.IsActive AND (cp.ProductId IS NULL OR cp.ProductName IS DISTINCT FROM c.Name
+                      OR cp.Price IS DISTINCT FROM c.Price)
+"""
+
+RESTORE_STOCK_SQL = _cat("""
+SELECT r.ProductId, r.units AS RestoredUnits, c.ProductId IS NOT NULL AS Known,
+       c.StockQuantity AS StockBefore, (c.StockQuantity + r.units)::BIGINT AS StockAfter
+FROM (SELECT l.ProductId AS ProductId, sum(l.Quantity)::BIGINT AS units
+      FROM (SELECT unnest(Items) AS l FROM order_docs WHERE Status = 'Cancelled')
+      WHERE l.ProductId IS NOT NULL GROUP BY 1) r
+LEFT JOIN catalog c ON c.ProductId = r.ProductId
+""")
+
+PRICE_ORDERS_SQL = _cat("""
+SELECT q.RequestId, err IS NULL AS Accepted, err AS Error, errline::INTEGER AS ErrorLine,
+       coalesce(len(q.Items), 0)::INTEGER AS LineCount,
+       CASE WHEN err IS NULL THEN t.total END::DECIMAL(28,2) AS TotalAmount
+FROM (
+  SELECT r.RequestId, r.Items,
+         coalesce(r.req_err, f.line_err) AS err, CASE WHEN r.req_err IS NULL THEN f.pos END AS errline
+  FROM (SELECT RequestId, Items,
+               CASE WHEN CustomerId IS NULL OR regexp_matches(CustomerId, '^\\s*$') THEN 'blank_customer_id'
+                    WHEN CustomerEmail IS NULL OR regexp_matches(CustomerEmail, '^\\s*$') THEN 'blank_email'
+                    WHEN CustomerName IS NULL OR regexp_matches(CustomerName, '^\\s*$') THEN 'blank_name'
+                    WHEN coalesce(len(Items), 0) = 0 THEN 'no_items' END AS req_err
+        FROM checkout_requests) r
+  LEFT JOIN (
+    SELECT RequestId, arg_min(e, pos) AS line_err, min(pos) AS pos FROM (
+      SELECT l.RequestId, l.pos,
+             CASE WHEN l.ProductId IS NULL OR regexp_matches(l.ProductId, '^\\s*$') THEN 'blank_product'
+                  WHEN l.Quantity IS NULL OR l.Quantity <= 0 THEN 'bad_quantity'
+                  WHEN c.ProductId IS NULL THEN 'unknown_product'
+                  WHEN NOT coalesce(c.IsActive, false) THEN 'inactive_product' END AS e
+      FROM (SELECT RequestId, u.l.ProductId AS ProductId, u.l.Quantity AS Quantity, u.i - 1 AS pos
+            FROM (SELECT RequestId, unnest(list_transform(Items, lambda x, i: {'l': x, 'i': i})) AS u
+                  FROM checkout_requests)) l
+      LEFT JOIN catalog c ON c.ProductId = l.ProductId)
+    WHERE e IS NOT NULL GROUP BY RequestId) f ON f.RequestId = r.RequestId) q
+LEFT JOIN (
+  SELECT RequestId, sum(c.Price * l.Quantity) AS total
+  FROM (SELECT RequestId, unnest(Items) AS l FROM checkout_requests) x
+  JOIN catalog c ON c.ProductId = x.l.ProductId GROUP BY RequestId) t ON t.RequestId = q.RequestId
+""")
+
+ORDER_LIFECYCLE_SQL = """
+WITH RECURSIVE u AS (
+  SELECT *, row_number() OVER (PARTITION BY OrderId ORDER BY "At", Seq)::INTEGER AS i FROM order_updates
+  WHERE OrderId IN (SELECT Id FROM order_docs)),
+st AS (
+  SELECT Id AS OrderId, 0 AS i, 'Pending' AS s, NULL::VARCHAR AS r, 0 AS n FROM order_docs
+  UNION ALL
+  SELECT st.OrderId, u.i, x.ns, x.nr, st.n + CASE WHEN x.ns IS DISTINCT FROM st.s THEN 1 ELSE 0 END
+  FROM st JOIN u ON u.OrderId = st.OrderId AND u.i = st.i + 1,
+  LATERAL (SELECT
+    CASE WHEN u.Kind = 'PaymentProcessed' AND st.s = 'Pending' THEN 'Confirmed'
+         WHEN u.Kind = 'ReservationFailed' AND st.s IN ('Pending', 'Confirmed') THEN 'Cancelled'
+         WHEN u.Kind = 'StatusUpdated' THEN u.Status ELSE st.s END AS ns,
+    CASE WHEN u.Kind = 'ReservationFailed' AND st.s IN ('Pending', 'Confirmed') THEN u.Reason ELSE st.r END AS nr) x)
+SELECT OrderId, s AS Status, r AS CancellationReason, n::INTEGER AS Changes
+FROM (SELECT *, row_number() OVER (PARTITION BY OrderId ORDER BY i DESC) AS rn FROM st) WHERE rn = 1
+"""
+
+PAYMENT_REPLAY_CTE = """
+pe AS (
+  SELECT *, row_number() OVER (PARTITION BY PaymentId ORDER BY "At", Seq)::INTEGER AS i FROM payment_log),
+ps AS (
+  SELECT DISTINCT PaymentId, 0 AS i, false AS ex, NULL::VARCHAR AS Status, NULL::VARCHAR AS OrderId,
+         NULL::VARCHAR AS UserId, NULL::DECIMAL(18,2) AS Amount, NULL::VARCHAR AS Currency,
+         NULL::TIMESTAMPTZ AS CompletedAt, NULL::VARCHAR AS FailureReason, NULL::TIMESTAMPTZ AS CreatedAt,
+         0::BIGINT AS Accepted, 0::BIGINT AS Rejected
+  FROM payment_log
+  UNION ALL
+  SELECT p.PaymentId, e.i, p.ex OR (x.ok AND e.Action = 'Create'),
+         CASE WHEN x.ok THEN CASE e.Action WHEN 'Create' THEN 'Pending' WHEN 'Process' THEN 'Processing'
+                                           WHEN 'Complete' THEN 'Completed' WHEN 'Fail' THEN 'Failed'
+                                           WHEN 'Cancel' THEN 'Cancelled' WHEN 'Refund' THEN 'Refunded' END
+              ELSE p.Status END,
+         CASE WHEN x.ok AND e.Action = 'Create' THEN e.OrderId ELSE p.OrderId END,
+         CASE WHEN x.ok AND e.Action = 'Create' THEN e.UserId ELSE p.UserId END,
+         CASE WHEN x.ok AND e.Action = 'Create' THEN e.Amount ELSE p.Amount END,
+         CASE WHEN x.ok AND e.Action = 'Create' THEN upper(e.Currency) ELSE p.Currency END,
+         CASE WHEN x.ok AND e.Action = 'Complete' THEN e."At" ELSE p.CompletedAt END,
+         CASE WHEN x.ok AND e.Action = 'Fail' THEN e.Reason ELSE p.FailureReason END,
+         CASE WHEN x.ok AND e.Action = 'Create' THEN e."At" ELSE p.CreatedAt END,
+         p.Accepted + CASE WHEN x.ok THEN 1 ELSE 0 END, p.Rejected + CASE WHEN x.ok THEN 0 ELSE 1 END
+  FROM ps p JOIN pe e ON e.PaymentId = p.PaymentId AND e.i = p.i + 1,
+  LATERAL (SELECT CASE
+      WHEN e.Action = 'Create' THEN NOT p.ex
+      WHEN NOT p.ex THEN false
+      WHEN e.Action = 'Process' THEN p.Status = 'Pending'
+                                     AND NOT (e.IntentId IS NULL OR regexp_matches(e.IntentId, '^\\s*$'))
+      WHEN e.Action = 'Complete' THEN p.Status = 'Processing'
+      WHEN e.Action = 'Fail' THEN p.Status NOT IN ('Completed', 'Refunded')
+                                  AND NOT (e.Reason IS NULL OR regexp_matches(e.Reason, '^\\s*$'))
+      WHEN e.Action = 'Cancel' THEN p.Status IN ('Pending', 'Processing')
+      WHEN e.Action = 'Refund' THEN p.Status = 'Completed'
+                                    AND NOT (e.Reason IS NULL OR regexp_matches(e.Reason, '^\\s*$'))
+      ELSE false END AS ok) x),
+payments AS (
+  SELECT p.* FROM ps p JOIN (SELECT PaymentId, max(i) AS last FROM pe GROUP BY 1) m
+    ON m.PaymentId = p.PaymentId AND p.i = m.last
+  WHERE p.ex)
+"""
+
+PAYMENT_LIFECYCLE_SQL = "WITH RECURSIVE " + PAYMENT_REPLAY_CTE + """
+SELECT PaymentId, OrderId, UserId, Amount, Currency, Status, CompletedAt, FailureReason, Accepted, Rejected
+FROM payments
+"""
+
+NET_PAYMENTS_SQL = "WITH RECURSIVE " + PAYMENT_REPLAY_CTE + """
+SELECT Currency, sum(Amount)::DECIMAL(28,2) AS Charged,
+       coalesce(sum(Amount) FILTER (WHERE Status = 'Refunded'), 0)::DECIMAL(28,2) AS Refunded,
+       (sum(Amount) - coalesce(sum(Amount) FILTER (WHERE Status = 'Refunded'), 0))::DECIMAL(28,2) AS Net,
+       trunc((sum(Amount) - coalesce(sum(Amount) FILTER (WHERE Status = 'Refunded'), 0)) * 100)::BIGINT AS NetMinor
+FROM payments WHERE Status IN ('Completed', 'Refunded') GROUP BY Currency
+"""
+
+PAYMENT_HISTORY_SQL = "WITH RECURSIVE " + PAYMENT_REPLAY_CTE + """
+SELECT f.UserId, row_number() OVER (PARTITION BY f.UserId ORDER BY p.CreatedAt DESC, p.PaymentId)::INTEGER AS Position,
+       p.PaymentId, p.CreatedAt, p.Status
+FROM payments p JOIN (SELECT PaymentId, UserId FROM pe WHERE i = 1) f ON f.PaymentId = p.PaymentId
+"""
+
+CART_REPLAY_CTE = """
+ce AS (
+  SELECT CustomerId, Action, ProductId, ProductName, Price, Quantity, "At", 0 AS o, Seq FROM cart_log
+  UNION ALL
+  SELECT CustomerId, 'Order', NULL, NULL, NULL, NULL, CreatedAt, 1, 0 FROM order_docs
+  WHERE CustomerId IN (SELECT CustomerId FROM cart_log)),
+cei AS (SELECT *, row_number() OVER (PARTITION BY CustomerId ORDER BY "At", o, Seq)::INTEGER AS i FROM ce),
+cs AS (
+  SELECT DISTINCT CustomerId, 0 AS i,
+         MAP {}::MAP(VARCHAR, STRUCT(ProductName VARCHAR, Price DECIMAL(18,2), Quantity INTEGER)) AS lines
+  FROM cart_log
+  UNION ALL
+  SELECT c.CustomerId, e.i,
+    CASE
+      WHEN e.Action IN ('Clear', 'Order') THEN MAP {}::MAP(VARCHAR, STRUCT(ProductName VARCHAR, Price DECIMAL(18,2), Quantity INTEGER))
+      WHEN e.ProductId IS NULL THEN c.lines
+      WHEN e.Action = 'Add' AND e.Price > 0 AND e.Quantity > 0 THEN
+        CASE WHEN c.lines[e.ProductId] IS NOT NULL
+             THEN map_concat(c.lines, MAP {e.ProductId: {'ProductName': c.lines[e.ProductId].ProductName,
+                                                     'Price': c.lines[e.ProductId].Price,
+                                                     'Quantity': c.lines[e.ProductId].Quantity + e.Quantity}})
+             ELSE map_concat(c.lines, MAP {e.ProductId: {'ProductName': e.ProductName, 'Price': e.Price,
+                                                     'Quantity': e.Quantity}}) END
+      WHEN e.Action = 'Update' AND e.Quantity > 0 AND c.lines[e.ProductId] IS NOT NULL THEN
+        map_concat(c.lines, MAP {e.ProductId: {'ProductName': c.lines[e.ProductId].ProductName,
+                                           'Price': c.lines[e.ProductId].Price, 'Quantity': e.Quantity}})
+      WHEN e.Action = 'Remove' AND c.lines[e.ProductId] IS NOT NULL THEN
+        map_from_entries(list_filter(map_entries(c.lines), lambda x: x.key <> e.ProductId))
+      ELSE c.lines END
+  FROM cs c JOIN cei e ON e.CustomerId = c.CustomerId AND e.i = c.i + 1),
+cart_lines AS (
+  SELECT c.CustomerId, u.key AS ProductId, u.value.ProductName AS ProductName, u.value.Price AS Price,
+         u.value.Quantity AS Quantity
+  FROM (SELECT c.* FROM cs c JOIN (SELECT CustomerId, max(i) AS last FROM cei GROUP BY 1) m
+          ON m.CustomerId = c.CustomerId AND c.i = m.last) c,
+       unnest(map_entries(c.lines)) AS t(u))
+"""
+
+REPLAY_CARTS_SQL = "WITH RECURSIVE " + CART_REPLAY_CTE + "SELECT * FROM cart_lines"
+
+CART_TOTALS_SQL = "WITH RECURSIVE " + CART_REPLAY_CTE + """
+SELECT CustomerId, sum(Price * Quantity)::DECIMAL(28,2) AS Subtotal, sum(Quantity)::BIGINT AS Units,
+       round(sum(Price * Quantity) * 0.08, 2)::DECIMAL(28,2) AS Tax, 0::DECIMAL(18,2) AS Shipping,
+       (sum(Price * Quantity) + round(sum(Price * Quantity) * 0.08, 2))::DECIMAL(28,2) AS Total
+FROM cart_lines GROUP BY CustomerId
+"""
+
+LEDGER_CTE = """
+mv AS (
+  SELECT m.*, row_number() OVER (PARTITION BY m.ProductId ORDER BY m."At", m.MovementId)::INTEGER AS i
+  FROM stock_movements m WHERE m.ProductId IN (SELECT ProductId FROM inventory_items)),
+lg AS (
+  SELECT ProductId, 0 AS i, QuantityOnHand::BIGINT AS oh, QuantityReserved::BIGINT AS rs, 0::BIGINT AS acc,
+         0::BIGINT AS rej, NULL::VARCHAR AS kind, NULL::INTEGER AS q, false AS ok
+  FROM inventory_items
+  UNION ALL
+  SELECT l.ProductId, m.i,
+         l.oh + CASE WHEN NOT x.ok THEN 0 WHEN m.Kind IN ('Restock', 'Adjust') THEN m.Quantity
+                     WHEN m.Kind = 'Fulfil' THEN -m.Quantity ELSE 0 END,
+         l.rs + CASE WHEN NOT x.ok THEN 0 WHEN m.Kind = 'Reserve' THEN m.Quantity
+                     WHEN m.Kind IN ('Release', 'Fulfil') THEN -m.Quantity ELSE 0 END,
+         l.acc + CASE WHEN x.ok THEN 1 ELSE 0 END, l.rej + CASE WHEN x.ok THEN 0 ELSE 1 END, m.Kind, m.Quantity, x.ok
+  FROM lg l JOIN mv m ON m.ProductId = l.ProductId AND m.i = l.i + 1,
+  LATERAL (SELECT coalesce(CASE
+      WHEN m.Kind = 'Reserve' THEN m.Quantity > 0 AND m.Quantity <= l.oh - l.rs
+      WHEN m.Kind IN ('Release', 'Fulfil') THEN m.Quantity > 0 AND m.Quantity <= l.rs
+      WHEN m.Kind = 'Restock' THEN m.Quantity > 0
+      WHEN m.Kind = 'Adjust' THEN m.Quantity <> 0 AND m.Reason IS NOT NULL
+                                  AND NOT regexp_matches(m.Reason, '^\\s*$') AND length(m.Reason) <= 500
+                                  AND (m.Quantity > 0 OR -m.Quantity <= l.oh - l.rs)
+      ELSE false END, false) AS ok) x),
+final_ledger AS (
+  SELECT l.ProductId, l.oh, l.rs, l.acc, l.rej FROM lg l
+  JOIN (SELECT ProductId, max(i) AS last FROM lg GROUP BY 1) m ON m.ProductId = l.ProductId AND m.last = l.i)
+"""
+
+INVENTORY_LEDGER_SQL = "WITH RECURSIVE " + LEDGER_CTE + """
+SELECT ProductId, oh::INTEGER AS QuantityOnHand, rs::INTEGER AS QuantityReserved, acc AS Accepted, rej AS Rejected
+FROM final_ledger
+"""
+
+INVENTORY_TURNOVER_SQL = "WITH RECURSIVE " + LEDGER_CTE + """
+SELECT i.ProductId, coalesce(u.units, 0)::BIGINT AS UnitsFulfilled, i.QuantityOnHand AS OpeningOnHand,
+       f.oh::INTEGER AS ClosingOnHand,
+       CASE WHEN (i.QuantityOnHand + f.oh) / 2 = 0 THEN NULL
+            ELSE coalesce(u.units, 0) / ((i.QuantityOnHand + f.oh) / 2) END::DOUBLE AS Turnover
+FROM inventory_items i JOIN final_ledger f ON f.ProductId = i.ProductId
+LEFT JOIN (SELECT ProductId, sum(q) AS units FROM lg WHERE ok AND kind = 'Fulfil' GROUP BY 1) u
+  ON u.ProductId = i.ProductId
+"""
+
+BEHAVIOUR_FACTS_SQL = "WITH " + MESSAGES_CTE + """
+SELECT ProductId, coalesce(ProductName, 'Unknown') AS ProductName, coalesce(Category, 'Uncategorized') AS Category,
+       CustomerId, ViewedAt,
+       coalesce(SessionId, 'generated-session-' || sha256(PartitionId::VARCHAR || ':' || SequenceNumber::VARCHAR))
+         AS SessionId,
+       coalesce(Source, 'Direct') AS Source
+FROM (SELECT PartitionId, SequenceNumber,
+             CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.ProductId') END AS ProductId,
+             CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.ProductName') END AS ProductName,
+             CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.Category') END AS Category,
+             CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.CustomerId') END AS CustomerId,
+             TRY_CAST(CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.ViewedAt') END AS TIMESTAMPTZ)
+               AS ViewedAt,
+             CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.SessionId') END AS SessionId,
+             CASE WHEN json_valid(Data) THEN json_extract_string(Data, '$.Source') END AS Source
+      FROM env WHERE EventType = 'ProductView')
+"""
+
+LAYER_HEALTH_SQL = _with(f"""
+SELECT 'silver' AS layer, 'orders' AS table_name, count(*) AS row_count, max(EventTimestamp) AS latest_event,
+       CASE WHEN count(*) = 0 THEN 'empty' END AS alert FROM silver_orders
+UNION ALL SELECT 'silver', 'payments', count(*), max(EventTimestamp), CASE WHEN count(*) = 0 THEN 'empty' END
+FROM silver_payments
+UNION ALL SELECT 'silver', 'products', count(*), max(EventTimestamp), CASE WHEN count(*) = 0 THEN 'empty' END
+FROM silver_products
+UNION ALL SELECT 'silver', 'inventory', count(*), max(EventTimestamp), CASE WHEN count(*) = 0 THEN 'empty' END
+FROM silver_inventory
+UNION ALL SELECT 'gold', table_name, row_count, NULL, NULL FROM (
+  SELECT 'daily_orders' AS table_name, count(*) AS row_count FROM ({DAILY_ORDERS_BODY})
+  UNION ALL SELECT 'order_status_summary', count(*) FROM (SELECT Status FROM silver_orders GROUP BY Status)
+  UNION ALL SELECT 'product_performance', count(*) FROM ({PRODUCT_PERFORMANCE_BODY})
+  UNION ALL SELECT 'category_performance', count(*) FROM (SELECT Category FROM silver_products GROUP BY Category)
+  UNION ALL SELECT 'payment_metrics', count(*) FROM ({PAYMENT_METRICS_BODY})
+  UNION ALL SELECT 'daily_payments', count(*) FROM ({DAILY_PAYMENTS_BODY})
+  UNION ALL SELECT 'inventory_summary', count(*) FROM ({INVENTORY_SUMMARY_BODY})
+  UNION ALL SELECT 'customer_metrics', count(*) FROM ({CUSTOMER_METRICS_BODY}))
+""")
