@@ -55,6 +55,20 @@ def one_row(df_scalars: dict[str, Column], spark) -> DataFrame:
     return spark.range(1).select(*[c.alias(n) for n, c in df_scalars.items()])
 
 
+def _pinned(ranged: DataFrame) -> DataFrame:
+    """Materialise a range-partitioned frame once (reliable checkpoint).
+
+    Range boundaries come from sampling the input. The local sums and the
+    per-partition totals read the frame twice; if each read re-sampled, a
+    row could get a different partition id in each, so the partition ids
+    are fixed by writing the frame to the shared checkpoint folder first.
+    """
+    from shoplake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(ranged.sparkSession)
+    return ranged.checkpoint(eager=True)
+
+
 def prefix_counts(df: DataFrame, value: str, weight: str | None = None, descending: bool = False,
                   partitions: int | None = None) -> DataFrame:
     """Distributed running total over a global order of ``value``.
@@ -76,7 +90,7 @@ def prefix_counts(df: DataFrame, value: str, weight: str | None = None, descendi
                                 F.sum(F.col(value) * w).alias("wsum")))
     order = F.col(value).desc() if descending else F.col(value).asc()
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = vc.repartitionByRange(n_parts, order).withColumn("_pid", F.spark_partition_id())
+    ranged = _pinned(vc.repartitionByRange(n_parts, order).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.sum("cnt").over(Window.partitionBy("_pid").orderBy(order)
                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("cnt"))
@@ -100,7 +114,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], values
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *keys, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = _pinned(df.repartitionByRange(n_parts, *keys, *order).withColumn("_pid", F.spark_partition_id()))
     local_w = (Window.partitionBy("_pid", *keys).orderBy(*order)
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged

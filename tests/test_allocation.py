@@ -53,7 +53,7 @@ def spark_result(spark, requests, items) -> dict:
     return {r.RequestId: (r.Accepted, r.Reason, r.FailedProductId) for r in result.collect()}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_matches_sequential_model_on_tables(spark, data_dir, folder):
     path = os.path.join(data_dir, folder)
     requests = spark.read.parquet(f"{path}/checkout_requests.parquet")
