@@ -38,16 +38,20 @@ def top_rows(df: DataFrame, n: int, order_by: Sequence[Column], rank_col: str =
 
 
 def top_with_ties(df: DataFrame, n: int, value: str, rank_col: str = "Rank") -> DataFrame:
-    """Rows whose ``value`` ranks within the top ``n`` (rank = 1 + #larger).
+    """Rows whose ``value`` ranks within the top ``n`` (rank = 1 + #larger), ties kept.
 
     The cut (the n-th largest value) is a scalar subquery over a distributed
-    top-k, and the rows at or above it are filtered in place, so no single
-    task sees more than the kept rows plus ``n``. Rank is numbered over the
-    kept rows only, which include every larger value.
+    top-k. At most ``n`` distinct values lie at or above it, so their ranks
+    come from a window over at most ``n`` rows, broadcast back to the kept
+    rows (a table of at most ``n`` rows, whatever the data size).
     """
     cut = df.where(F.col(value).isNotNull()).orderBy(F.desc(value)).limit(n).agg(F.min(value))
     kept = df.where(F.col(value) >= cut.scalar())
-    return kept.withColumn(rank_col, F.rank().over(Window.orderBy(F.desc(value))).cast("int"))
+    per_value = kept.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranks = per_value.select(value, (F.coalesce(F.sum("_n").over(
+        Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1)
+        .cast("int").alias(rank_col))
+    return kept.join(F.broadcast(ranks), value)
 
 
 def one_row(df_scalars: dict[str, Column], spark) -> DataFrame:
@@ -101,7 +105,7 @@ def prefix_counts(df: DataFrame, value: str, weight: str | None = None, descendi
                  .select(value, "cnt", "wsum", (F.col("_local") + F.col("_offset")).alias("before")))
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], values: Sequence[str],
                 partitions: int | None = None, suffix: str = "_before") -> DataFrame:
     """Per ``keys``, the sum of each of ``values`` over strictly earlier rows by ``order``.
 
@@ -110,9 +114,14 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], values
     partition takes running sums per key locally, and the carry of a key
     into a partition is the sum of its totals in earlier partitions: a
     small table with one row per (partition, key) present there. Adds
-    ``<value><suffix>`` columns and keeps all input columns.
+    ``<value><suffix>`` columns and keeps all input columns. ``order`` items
+    may be column names or expressions (for example a negated time for a
+    descending order).
     """
     spark = df.sparkSession
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    df = df.select("*", *[c.alias(f"_ord{i}") for i, c in enumerate(order_cols)])
+    order = [f"_ord{i}" for i in range(len(order_cols))]
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = _pinned(df.repartitionByRange(n_parts, *keys, *order).withColumn("_pid", F.spark_partition_id()))
     local_w = (Window.partitionBy("_pid", *keys).orderBy(*order)
@@ -128,4 +137,4 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], values
     out = joined
     for v in values:
         out = out.withColumn(f"{v}{suffix}", F.col(f"_l_{v}") + F.col(f"_c_{v}"))
-    return out.drop("_pid", *[f"_l_{v}" for v in values], *[f"_c_{v}" for v in values])
+    return out.drop("_pid", *order, *[f"_l_{v}" for v in values], *[f"_c_{v}" for v in values])

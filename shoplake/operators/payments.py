@@ -7,19 +7,16 @@ checked against the state left by the accepted commands before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import is_blank
+from shoplake.operators.common import running_sum
 
 STATE_FIELDS = ["exists", "Status", "OrderId", "UserId", "Amount", "Currency", "CompletedAt", "FailureReason",
                 "CreatedAt", "Accepted", "Rejected"]
 
 
-def _blank(c):
-    return c.isNull() | c.rlike(r"^\s*$")
-
-
 def payment_lifecycle(payment_log: DataFrame) -> DataFrame:
     """Final state of every payment with an accepted Create, plus accepted and rejected counts."""
     hist = (payment_log.groupBy("PaymentId")
@@ -38,11 +35,11 @@ def payment_lifecycle(payment_log: DataFrame) -> DataFrame:
         a, st = c["Action"], s["Status"]
         ok = (F.when(a == "Create", ~s["exists"])
                .when(~s["exists"], F.lit(False))
-               .when(a == "Process", (st == "Pending") & ~_blank(c["IntentId"]))
+               .when(a == "Process", (st == "Pending") & ~is_blank(c["IntentId"]))
                .when(a == "Complete", st == "Processing")
-               .when(a == "Fail", ~st.isin("Completed", "Refunded") & ~_blank(c["Reason"]))
+               .when(a == "Fail", ~st.isin("Completed", "Refunded") & ~is_blank(c["Reason"]))
                .when(a == "Cancel", st.isin("Pending", "Processing"))
-               .when(a == "Refund", (st == "Completed") & ~_blank(c["Reason"]))
+               .when(a == "Refund", (st == "Completed") & ~is_blank(c["Reason"]))
                .otherwise(F.lit(False)))
         create = ok & (a == "Create")
         target = (F.when(a == "Create", F.lit("Pending")).when(a == "Process", F.lit("Processing"))
@@ -89,10 +86,12 @@ def net_payments(lifecycle: DataFrame) -> DataFrame:
 def payment_history(lifecycle: DataFrame) -> DataFrame:
     """Each user's payments, newest first, numbered per user.
 
-    The numbering window is partitioned by user; a very active user's
-    payments are numbered by one task, which sorts with spill to disk.
+    The position is 1 + the number of the user's payments that sort before
+    it, from the skew-proof running sum: a very active user's payments are
+    spread over several partitions instead of one numbering task.
     """
-    rows = lifecycle.select(F.col("FirstUserId").alias("UserId"), "PaymentId", "CreatedAt", "Status")
-    w = Window.partitionBy("UserId").orderBy(F.desc("CreatedAt"), F.asc("PaymentId"))
-    return rows.select("UserId", F.row_number().over(w).cast("int").alias("Position"), "PaymentId", "CreatedAt",
-                       "Status")
+    rows = lifecycle.select(F.col("FirstUserId").alias("UserId"), "PaymentId", "CreatedAt", "Status",
+                            F.lit(1).cast("long").alias("_one"))
+    numbered = running_sum(rows, ["UserId"], [-F.unix_micros("CreatedAt"), F.col("PaymentId")], ["_one"])
+    return numbered.select("UserId", (F.col("_one_before") + 1).cast("int").alias("Position"), "PaymentId",
+                           "CreatedAt", "Status")
