@@ -26,11 +26,20 @@ def revenue_kpis(daily: DataFrame) -> DataFrame:
 
 
 def revenue_growth(daily: DataFrame, grain: str = "day") -> DataFrame:
-    """Growth against the previous calendar day (or month), never the previous row."""
-    cur = daily.select("order_date", F.col("total_revenue").alias("Revenue"))
-    shift = F.expr("INTERVAL 1 DAY") if grain == "day" else F.expr("INTERVAL 1 MONTH")
+    """Growth against the previous calendar day or month, never the previous row.
+
+    With ``grain="month"`` the daily rows are first summed per month. A
+    period whose predecessor has no row (or zero or null revenue) gets 0.
+    """
+    if grain == "month":
+        daily = (daily.groupBy(F.date_trunc("MONTH", "order_date").alias("order_date"))
+                      .agg(F.sum("total_revenue").alias("total_revenue")))
+        shift = F.expr("INTERVAL 1 MONTH")
+    else:
+        shift = F.expr("INTERVAL 1 DAY")
+    cur = daily.select("order_date", F.col("total_revenue").cast("decimal(28,2)").alias("Revenue"))
     prev = daily.select((F.col("order_date") + shift).alias("order_date"),
-                        F.col("total_revenue").alias("PreviousRevenue"))
+                        F.col("total_revenue").cast("decimal(28,2)").alias("PreviousRevenue"))
     joined = cur.join(prev, "order_date", "left")
     r, p = F.col("Revenue").cast("double"), F.col("PreviousRevenue").cast("double")
     growth = F.when(p.isNull() | (p == 0) | r.isNull(), F.lit(0.0)).otherwise((r - p) / p)

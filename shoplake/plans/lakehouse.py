@@ -254,17 +254,29 @@ def run_compact_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 FIRST_RUN_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
-def refresh_silver_orders(spark: SparkSession, bronze: DataFrame, path: str, first_run: bool) -> None:
+def refresh_silver_orders(spark: SparkSession, bronze: DataFrame, path: str, first_run: bool,
+                          overlap: dt.timedelta | None = None) -> None:
     """One incremental run: process bronze rows newer than the table's high-water mark and append.
 
-    The first run (empty table) takes every row. The strict ``>`` means rows
-    at or before the mark that land later are not picked up.
+    The first run (empty table) takes every row. By default the mark is
+    strict (``>``), so rows at or before it that land later are not picked
+    up. With ``overlap`` the run also re-reads that much before the mark and
+    drops keys the table already holds (an anti join on OrderId and event
+    time), which recovers late rows without duplicating old ones.
     """
     rows = bronze
     if not first_run:
-        mark = read_layer(spark, path).agg(F.max("EventTimestamp")).first()[0]
+        existing = read_layer(spark, path)
+        mark = existing.agg(F.max("EventTimestamp")).first()[0]
         if mark is not None:
-            rows = rows.where(F.col("Timestamp") > F.lit(mark))
+            start = mark - overlap if overlap else mark
+            rows = rows.where(F.col("Timestamp") > F.lit(start))
+            fresh = silver.silver_orders(rows)
+            if overlap:
+                fresh = fresh.join(existing.select("OrderId", "EventTimestamp"), ["OrderId", "EventTimestamp"],
+                                   "left_anti")
+            fresh.write.mode("append").parquet(path)
+            return
     silver.silver_orders(rows).write.mode("append").parquet(path)
 
 
