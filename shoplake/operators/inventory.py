@@ -219,6 +219,9 @@ def allocate_orders(requests: DataFrame, items: DataFrame, max_rounds: int | Non
     some product fails under the upper bound. The earliest undecided request
     is always settled, so the rounds end with the sequential answer; each
     round is a skew-proof running sum and the decisions are checkpointed.
+    Requests before the earliest undecided one are final: their accepted
+    demand is folded into the opening stock and they leave the working set,
+    so later rounds only touch the still-contended tail.
     """
     spark = requests.sparkSession
     ensure_checkpoint_dir(spark)
@@ -242,14 +245,30 @@ def allocate_orders(requests: DataFrame, items: DataFrame, max_rounds: int | Non
                    .agg(F.sum("Quantity").cast("long").alias("demand"), F.first("opening").alias("opening")))
     candidates = demand.select("RequestId").distinct().join(bad, "RequestId", "left_anti")
     demand = demand.join(candidates, "RequestId").checkpoint()
-    decided = candidates.select("RequestId", F.lit(None).cast("boolean").alias("acc")).checkpoint()
+    # ``work`` holds the demand of requests from the frontier (the earliest
+    # undecided request) on, with ``opening`` already lowered by the accepted
+    # demand of the requests before it; ``settled`` collects final decisions.
+    work = demand
+    undecided = candidates.select("RequestId", F.lit(None).cast("boolean").alias("acc")).checkpoint()
+    settled = None
     rounds = 0
     while True:
-        undecided = decided.where(F.col("acc").isNull()).count()
-        if undecided == 0 or (max_rounds is not None and rounds >= max_rounds):
+        state = undecided.agg(F.count_if(F.col("acc").isNull()).alias("open"),
+                              F.min(F.when(F.col("acc").isNull(), F.col("RequestId"))).alias("frontier")).first()
+        if state["open"] == 0 or (max_rounds is not None and rounds >= max_rounds):
             break
+        if rounds:
+            frontier = state["frontier"]
+            done = undecided.where(F.col("RequestId") < frontier)
+            used = (work.join(done.where(F.col("acc")), "RequestId").groupBy("ProductId")
+                        .agg(F.sum("demand").alias("_used")))
+            work = (work.where(F.col("RequestId") >= frontier).join(used, "ProductId", "left")
+                        .withColumn("opening", F.col("opening") - F.coalesce("_used", F.lit(0))).drop("_used")
+                        .checkpoint())
+            settled = done if settled is None else settled.unionByName(done)
+            undecided = undecided.where(F.col("RequestId") >= frontier)
         rounds += 1
-        live = demand.join(decided.where(F.col("acc").isNull() | F.col("acc")), "RequestId")
+        live = work.join(undecided.where(F.col("acc").isNull() | F.col("acc")), "RequestId")
         live = (live.withColumn("acc_d", F.when(F.col("acc"), F.col("demand")).otherwise(F.lit(0)))
                     .withColumn("und_d", F.when(F.col("acc").isNull(), F.col("demand")).otherwise(F.lit(0))))
         sums = running_sum(live, ["ProductId"], ["RequestId"], ["acc_d", "und_d"])
@@ -260,9 +279,10 @@ def allocate_orders(requests: DataFrame, items: DataFrame, max_rounds: int | Non
                             F.bool_or(F.col("demand") > upper).alias("fails"))
                        .select("RequestId", F.when(F.col("fits"), F.lit(True))
                                              .when(F.col("fails"), F.lit(False)).alias("new")))
-        decided = (decided.join(verdict, "RequestId", "left")
-                          .select("RequestId", F.coalesce("acc", "new").alias("acc"))
-                          .checkpoint())
+        undecided = (undecided.join(verdict, "RequestId", "left")
+                              .select("RequestId", F.coalesce("acc", "new").alias("acc"))
+                              .checkpoint())
+    decided = undecided if settled is None else settled.unionByName(undecided)
     accepted = decided.where(F.col("acc")).select("RequestId")
     pairs = (lines.where(F.col("opening").isNotNull()).select("RequestId", "ProductId", "opening").distinct()
                   .join(demand.join(accepted, "RequestId").select("RequestId", "ProductId", "demand"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import mean_half_up, utc_day
-from shoplake.operators.common import keep_first, prefix_counts
+from shoplake.operators.common import keep_first, running_sum
 from shoplake.sources import envelopes as env_mod
 
 SALE_COLUMNS = ["Id", "Timestamp", "OrderId", "CustomerId", "TotalAmount", "TaxAmount", "ItemCount",
@@ -106,21 +106,33 @@ def rfm_scores(segments: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 from the customer segments.
 
     Score = 1 + floor(5 * (r - 1) / n) with r = 1 + customers with a strictly
-    smaller measure. The counts of smaller values come from a distributed
-    running total over distinct values, joined back on the value.
+    smaller measure. The per-customer table is checkpointed once; the three
+    measures are stacked as (measure, value) rows and one skew-proof running
+    count per measure gives, for each distinct value, how many customers lie
+    below it.
     """
-    n = segments.agg(F.count(F.lit(1))).scalar()
-    base = segments.select("CustomerId", (-F.col("DaysSinceLastOrder")).alias("x_r"),
-                           F.col("TotalOrders").alias("x_f"), F.col("LifetimeValue").alias("x_m"))
-    out = base
-    for short, col in (("R", "x_r"), ("F", "x_f"), ("M", "x_m")):
-        smaller = prefix_counts(base.select(col), col).select(col, F.col("before").alias(f"_b{short}"))
-        out = out.join(smaller, col, "left")
-    score = {s: (F.lit(1) + F.floor(F.lit(5) * F.coalesce(F.col(f"_b{s}"), F.lit(0)) / n)).cast("int")
-             for s in ("R", "F", "M")}
-    return out.select("CustomerId", score["R"].alias("R"), score["F"].alias("F"), score["M"].alias("M"),
-                      F.concat(score["R"].cast("string"), score["F"].cast("string"),
-                               score["M"].cast("string")).alias("RFM"))
+    from shoplake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(segments.sparkSession)
+    base = segments.select("CustomerId", (-F.col("DaysSinceLastOrder")).cast("decimal(30,2)").alias("R"),
+                           F.col("TotalOrders").cast("decimal(30,2)").alias("F"),
+                           F.col("LifetimeValue").cast("decimal(30,2)").alias("M")).checkpoint(eager=True)
+    n = base.agg(F.count(F.lit(1))).scalar()
+    stacked = base.select("CustomerId", F.explode(F.array(
+        *[F.struct(F.lit(m).alias("measure"), F.col(m).alias("x")) for m in ("R", "F", "M")])).alias("s")) \
+        .select("CustomerId", "s.measure", "s.x")
+    counts = stacked.groupBy("measure", "x").agg(F.count(F.lit(1)).alias("cnt"))
+    below = running_sum(counts.where(F.col("x").isNotNull()), ["measure"], ["x"], ["cnt"]) \
+        .select("measure", "x", "cnt_before")
+    scored = (stacked.join(below, ["measure", "x"], "left")
+                     .select("CustomerId", "measure",
+                             (F.lit(1) + F.floor(F.lit(5) * F.coalesce("cnt_before", F.lit(0)) / n)).cast("int")
+                             .alias("score")))
+    wide = scored.groupBy("CustomerId").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("score"))).alias(m) for m in ("R", "F", "M")])
+    return wide.select("CustomerId", "R", "F", "M",
+                       F.concat(F.col("R").cast("string"), F.col("F").cast("string"),
+                                F.col("M").cast("string")).alias("RFM"))
 
 
 def sales_envelopes(order_docs: DataFrame, region: str | None = None) -> DataFrame:
