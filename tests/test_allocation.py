@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import types as T
 
-from shoplake.operators.inventory import allocate_orders
+from shoplake.operators.inventory import TAIL_ROWS, allocate_orders
 
 BLANK = re.compile(r"^[ \t\n\x0b\f\r]*$")
 
@@ -48,18 +48,19 @@ def sequential(requests: pd.DataFrame, items: pd.DataFrame) -> dict:
     return out
 
 
-def spark_result(spark, requests, items) -> dict:
-    result, _ = allocate_orders(requests, items)
+def spark_result(spark, requests, items, tail_rows: int = TAIL_ROWS) -> dict:
+    result, _ = allocate_orders(requests, items, tail_rows=tail_rows)
     return {r.RequestId: (r.Accepted, r.Reason, r.FailedProductId) for r in result.collect()}
 
 
+@pytest.mark.parametrize("tail_rows", [TAIL_ROWS, 0], ids=["tail-finish", "rounds-only"])
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
-def test_matches_sequential_model_on_tables(spark, data_dir, folder):
+def test_matches_sequential_model_on_tables(spark, data_dir, folder, tail_rows):
     path = os.path.join(data_dir, folder)
     requests = spark.read.parquet(f"{path}/checkout_requests.parquet")
     items = spark.read.parquet(f"{path}/inventory_items.parquet")
     expected = sequential(requests.toPandas(), items.toPandas())
-    assert spark_result(spark, requests, items) == expected
+    assert spark_result(spark, requests, items, tail_rows) == expected
 
 
 LINE = T.StructType([T.StructField("ProductId", T.StringType()), T.StructField("Quantity", T.IntegerType())])
@@ -95,4 +96,6 @@ def test_long_chain_of_contention_converges(spark):
     rows = [(i, [("p", 1 + (i * 7) % 5), ("q", 1)]) for i in range(1, 61)]
     requests = spark.createDataFrame(rows, REQ)
     items = spark.createDataFrame([("p", 40, 0), ("q", 30, 0)], ITEM)
-    assert spark_result(spark, requests, items) == sequential(requests.toPandas(), items.toPandas())
+    expected = sequential(requests.toPandas(), items.toPandas())
+    assert spark_result(spark, requests, items, tail_rows=0) == expected
+    assert spark_result(spark, requests, items, tail_rows=40) == expected
