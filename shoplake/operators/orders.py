@@ -74,24 +74,33 @@ def order_totals(order_docs: DataFrame) -> DataFrame:
                              total.alias("TotalAmount"), (total == F.col("stored")).alias("Matches"))
 
 
-def order_lifecycle(order_docs: DataFrame, updates: DataFrame) -> DataFrame:
+def order_lifecycle(order_docs: DataFrame, updates: DataFrame,
+                    payment_failures: DataFrame | None = None) -> DataFrame:
     """Replay status signals per order: each order starts Pending.
 
     A per-order history is short, so the signals are collected per order,
     sorted by (At, Seq) and folded with ``aggregate`` on the JVM side.
+
+    ``payment_failures`` (OrderId, At, Seq, Reason) is an opt-in extra
+    signal: a failed payment cancels a Pending or Confirmed order with its
+    reason, as a reservation failure does. By default it is not applied.
     """
+    if payment_failures is not None:
+        extra = payment_failures.select("OrderId", "At", "Seq", F.lit("PaymentFailed").alias("Kind"),
+                                        F.lit(None).cast("string").alias("Status"), "Reason")
+        updates = updates.select("OrderId", "At", "Seq", "Kind", "Status", "Reason").unionByName(extra)
     hist = (updates.groupBy("OrderId")
                    .agg(F.sort_array(F.collect_list(F.struct("At", "Seq", "Kind", "Status", "Reason"))).alias("h")))
     start = F.struct(F.lit("Pending").alias("s"), F.lit(None).cast("string").alias("r"), F.lit(0).alias("n"))
 
     def step(acc, u):
         kind = u["Kind"]
+        cancels = kind.isin("ReservationFailed", "PaymentFailed") & acc["s"].isin("Pending", "Confirmed")
         new_s = (F.when((kind == "PaymentProcessed") & (acc["s"] == "Pending"), F.lit("Confirmed"))
-                  .when((kind == "ReservationFailed") & acc["s"].isin("Pending", "Confirmed"), F.lit("Cancelled"))
+                  .when(cancels, F.lit("Cancelled"))
                   .when(kind == "StatusUpdated", u["Status"])
                   .otherwise(acc["s"]))
-        new_r = F.when((kind == "ReservationFailed") & acc["s"].isin("Pending", "Confirmed"), u["Reason"]) \
-                 .otherwise(acc["r"])
+        new_r = F.when(cancels, u["Reason"]).otherwise(acc["r"])
         changed = ~new_s.eqNullSafe(acc["s"])
         return F.struct(new_s.alias("s"), new_r.alias("r"), (acc["n"] + changed.cast("int")).alias("n"))
 

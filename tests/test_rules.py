@@ -166,3 +166,22 @@ def test_onboarding_and_conflicts(spark):
                                   "Id string, Email string, Username string, CreatedAt timestamp")
     clash = {r.Id: (r.Reason, r.ConflictWith) for r in customers.user_conflicts(users).collect()}
     assert clash == {"u2": ("email", "u1"), "u3": ("username", "u1")}
+
+
+def test_order_lifecycle_guards_and_opt_in_payment_failure(spark):
+    docs = spark.createDataFrame([("o1",), ("o2",), ("o3",)], "Id string")
+    ups = spark.createDataFrame([
+        ("o1", at(0), 1, "PaymentProcessed", None, None),
+        ("o1", at(1), 2, "ReservationFailed", None, "no stock"),
+        ("o1", at(2), 3, "PaymentProcessed", None, None),        # not Pending any more: no change
+        ("o2", at(0), 4, "StatusUpdated", "Shipped", None),
+        ("o2", at(1), 5, "ReservationFailed", None, "late"),     # Shipped: no change
+        ("ghost", at(0), 6, "PaymentProcessed", None, None),     # unknown order: ignored
+    ], "OrderId string, At timestamp, Seq long, Kind string, Status string, Reason string")
+    got = {r.OrderId: (r.Status, r.CancellationReason, r.Changes)
+           for r in orders.order_lifecycle(docs, ups).collect()}
+    assert got == {"o1": ("Cancelled", "no stock", 2), "o2": ("Shipped", None, 1), "o3": ("Pending", None, 0)}
+    fails = spark.createDataFrame([("o3", at(5), 9, "card declined")],
+                                  "OrderId string, At timestamp, Seq long, Reason string")
+    opt = {r.OrderId: r.Status for r in orders.order_lifecycle(docs, ups, fails).collect()}
+    assert opt["o3"] == "Cancelled" and opt["o2"] == "Shipped"
