@@ -106,8 +106,9 @@ def run_bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_gold(spark: SparkSession, written_silver: dict[str, DataFrame], base: str) -> dict[str, str]:
-    """Overwrite the eight gold catalog tables from silver; returns table names."""
-    return publish_tables(spark, gold.build_gold(written_silver), base)
+    """Overwrite the eight gold tables from silver as managed tables of a gold database stored at ``base``."""
+    database = "gold_" + base.rstrip("/").split("/")[-2]
+    return publish_tables(spark, gold.build_gold(written_silver), database, base)
 
 
 def run_silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,13 +28,20 @@ def write_tables(tables: Mapping[str, DataFrame], base: str, fmt: str = "parquet
     return {name: write_table(df, f"{base}/{name}", fmt) for name, df in tables.items()}
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], base: str, database: str | None = None,
+def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, location: str | None = None,
                    partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
-    """Overwrite catalog tables (stored under ``base``) and return their names."""
+    """Overwrite managed catalog tables in ``database`` and return their qualified names.
+
+    The database is created if needed (at ``location`` when given); every
+    table is replaced with its schema, so publishing twice gives the same
+    tables.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     names = {}
     for name, df in tables.items():
-        qualified = f"{database}.{name}" if database else name
-        writer = df.write.format("parquet").mode("overwrite").option("path", f"{base}/{name}")
+        qualified = f"`{database}`.`{name}`"
+        writer = df.write.format("parquet").mode("overwrite")
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
