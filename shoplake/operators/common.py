@@ -54,11 +54,6 @@ def top_with_ties(df: DataFrame, n: int, value: str, rank_col: str = "Rank") ->
     return kept.join(F.broadcast(ranks), value)
 
 
-def one_row(df_scalars: dict[str, Column], spark) -> DataFrame:
-    """A one-row DataFrame of scalar subquery results."""
-    return spark.range(1).select(*[c.alias(n) for n, c in df_scalars.items()])
-
-
 def _pinned(ranged: DataFrame) -> DataFrame:
     """Materialise a range-partitioned frame once (reliable checkpoint).
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions import mean_half_up, avg_exact, round_half_up, utc_day_start
+from shoplake.functions import avg_exact, mean_half_up, utc_day_start
 
 
 def _avg_money(c: str) -> F.Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions import mean_half_up, div0, round_half_up, utc_day
+from shoplake.functions import div0, mean_half_up, round_half_up, utc_day
 from shoplake.operators.common import prefix_counts, top_rows, top_with_ties
 
 DASHBOARD_SUCCESS = "Completed"
