@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import mean_half_up, utc_day
+from shoplake.operators.common import next_at_or_after
 from shoplake.sources import envelopes as env_mod
 
 GENERATED_SESSION_PREFIX = "generated-session-"
@@ -68,27 +69,25 @@ def sales_per_minute(env: DataFrame) -> DataFrame:
 def abandoned_carts(adds: DataFrame, orders: DataFrame, as_of, within_minutes: int = 30) -> DataFrame:
     """Cart adds with no order by the same customer within the next ``within_minutes``.
 
-    A band join: times are cut into buckets of the band's width, an add looks
-    in its own bucket and each order is listed under its own bucket and the
-    one before, so the equi-join on (customer, bucket) only pairs events
-    less than two bands apart. A busy customer therefore never multiplies
-    all of their adds by all of their orders.
-
     ``adds`` holds (CustomerId, ProductId, EventTime) of cart additions and
-    ``orders`` (CustomerId, EventTime) of orders.
+    ``orders`` (CustomerId, EventTime) of orders. Adds and orders are put on
+    one time line per customer; for every add the next order at or after it
+    is a skew-proof suffix minimum (orders sort after adds at the same
+    instant, so an order at the add's own time counts). No add is ever paired
+    with all of a busy customer's orders.
     """
-    width = within_minutes * 60
-    adds = (adds.where(F.col("CustomerId").isNotNull())
-                   .select("CustomerId", "ProductId", "EventTime").distinct()
-                   .withColumn("_b", F.floor(F.unix_micros("EventTime") / (width * 1_000_000))))
-    orders = (orders.where(F.col("CustomerId").isNotNull() & F.col("EventTime").isNotNull())
-                     .select(F.col("CustomerId").alias("_oc"), F.col("EventTime").alias("_ot")).distinct()
-                     .withColumn("_ob", F.floor(F.unix_micros("_ot") / (width * 1_000_000)))
-                     .select("_oc", "_ot", F.explode(F.array(F.col("_ob"), F.col("_ob") - 1)).alias("_b")))
+    a = (adds.where(F.col("CustomerId").isNotNull())
+             .select("CustomerId", "ProductId", "EventTime").distinct()
+             .select("CustomerId", "ProductId", "EventTime", F.lit(0).alias("_kind"),
+                     F.lit(None).cast("timestamp").alias("_order_time")))
+    o = (orders.where(F.col("CustomerId").isNotNull() & F.col("EventTime").isNotNull())
+               .select("CustomerId", F.lit(None).cast("string").alias("ProductId"), "EventTime",
+                       F.lit(1).alias("_kind"), F.col("EventTime").alias("_order_time")))
+    line = a.unionByName(o)
+    nxt = next_at_or_after(line, ["CustomerId"], ["EventTime", "_kind"], "_order_time", name="_next_order")
     band = F.expr(f"INTERVAL {within_minutes} MINUTES")
-    cond = ((adds.CustomerId == orders._oc) & (adds._b == orders._b) & (orders._ot >= adds.EventTime)
-            & (orders._ot <= adds.EventTime + band))
-    kept = adds.join(orders, cond, "left_anti")
+    kept = nxt.where((F.col("_kind") == 0) & (F.col("_next_order").isNull()
+                                              | (F.col("_next_order") > F.col("EventTime") + band)))
     minutes = ((F.unix_seconds(F.date_trunc("minute", F.lit(as_of).cast("timestamp")))
                 - F.unix_seconds(F.date_trunc("minute", "EventTime"))) / 60).cast("bigint")
     return kept.select("CustomerId", "ProductId", "EventTime", minutes.alias("MinutesSinceAbandonment"))

@@ -133,3 +133,30 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     for v in values:
         out = out.withColumn(f"{v}{suffix}", F.col(f"_l_{v}") + F.col(f"_c_{v}"))
     return out.drop("_pid", *order, *[f"_l_{v}" for v in values], *[f"_c_{v}" for v in values])
+
+
+def next_at_or_after(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str,
+                     partitions: int | None = None, name: str = "next_value") -> DataFrame:
+    """Per ``keys``, the smallest ``value`` over this row and all later rows by ``order``.
+
+    A skew-proof suffix minimum (an as-of lookup forward in time): rows are
+    range-partitioned on ``keys + order``, each partition takes suffix minima
+    per key locally, and the carry of a key is the minimum of its values in
+    later partitions, from a small per-(partition, key) table. Rows where
+    ``value`` is null take no part in the minimum.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    df = df.select("*", *[c.alias(f"_ord{i}") for i, c in enumerate(order_cols)])
+    order_names = [f"_ord{i}" for i in range(len(order_cols))]
+    ranged = _pinned(df.repartitionByRange(n_parts, *keys, *order_names)
+                       .withColumn("_pid", F.spark_partition_id()))
+    local_w = (Window.partitionBy("_pid", *keys).orderBy(*order_names)
+                     .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    local = ranged.withColumn("_local", F.min(value).over(local_w))
+    mins = ranged.groupBy("_pid", *keys).agg(F.min(value).alias("_m"))
+    carry_w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(1, Window.unboundedFollowing)
+    carry = mins.select("_pid", *keys, F.min("_m").over(carry_w).alias("_carry"))
+    out = local.join(carry, ["_pid", *keys]).withColumn(name, F.least("_local", "_carry"))
+    return out.drop("_pid", "_local", "_carry", *order_names)

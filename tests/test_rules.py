@@ -185,3 +185,19 @@ def test_order_lifecycle_guards_and_opt_in_payment_failure(spark):
                                   "OrderId string, At timestamp, Seq long, Reason string")
     opt = {r.OrderId: r.Status for r in orders.order_lifecycle(docs, ups, fails).collect()}
     assert opt["o3"] == "Cancelled" and opt["o2"] == "Shipped"
+
+
+def test_abandoned_cart_band_edges(spark):
+    from shoplake.operators.behaviour import abandoned_carts
+
+    adds = spark.createDataFrame([("c1", "p", at(0)), ("c2", "p", at(0)), ("c3", "p", at(0)), ("c4", "p", at(0)),
+                                  ("c4", "p", at(0)), (None, "p", at(0))],
+                                 "CustomerId string, ProductId string, EventTime timestamp")
+    micro = dt.timedelta(microseconds=1)
+    orders_ = spark.createDataFrame([("c1", at(0)),              # same instant: counts
+                                     ("c2", at(30)),             # exactly 30 minutes later: counts
+                                     ("c3", at(30) + micro),     # just past the band: abandoned
+                                     ("c4", at(0) - micro)],     # before the add: abandoned
+                                    "CustomerId string, EventTime timestamp")
+    got = {(r.CustomerId, r.MinutesSinceAbandonment) for r in abandoned_carts(adds, orders_, at(45)).collect()}
+    assert got == {("c3", 45), ("c4", 45)}
