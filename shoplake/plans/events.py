@@ -18,7 +18,7 @@ from shoplake.operators.api import order_lines
 from shoplake.session import apply_job_settings, run_folder
 from shoplake.sources import envelopes as env_mod
 from shoplake.sources.sinks import append_evolving, read_evolving, write_table
-from shoplake.sources.tables import read_layer, read_table
+from shoplake.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 AS_OF_DATE = dt.date(2026, 7, 1)
@@ -35,17 +35,18 @@ def stream_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_unwrap_bus_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unwrap every message once into a written table; rejected bodies also go to a quarantine table."""
+    """Unwrap every message; rejected bodies are also written to a quarantine table.
+
+    The quarantine pass only tests whether each body parses, which is cheaper
+    than writing the whole unwrapped table and reading it back.
+    """
     raw = raw_messages(spark, tables_dir)
-    folder = run_folder(spark, "unwrapped")
-    unwrapped = env_mod.unwrap_messages(raw, keep=("PartitionId", "SequenceNumber", "EnqueuedTime", "Body"))
-    write_table(unwrapped, f"{folder}/messages")
-    written = read_layer(spark, f"{folder}/messages")
-    quarantine = written.where(F.col("RejectReason").isNotNull()) \
-                        .select("PartitionId", "SequenceNumber", "EnqueuedTime", "Body", "RejectReason")
-    write_table(quarantine, f"{folder}/quarantine")
-    return written.select("PartitionId", "SequenceNumber", "Wrapped", "EventType", "EventTime", "Data",
-                          "PartitionKey", "RejectReason")
+    rows = env_mod.unwrap_messages(raw)
+    quarantine = (raw.select("PartitionId", "SequenceNumber", "EnqueuedTime", "Body",
+                             env_mod.unwrap_columns(F.col("Body"))["RejectReason"].alias("RejectReason"))
+                     .where(F.col("RejectReason").isNotNull()))
+    write_table(quarantine, run_folder(spark, "quarantine"))
+    return rows
 
 
 def silver_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
