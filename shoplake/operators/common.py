@@ -54,6 +54,16 @@ def top_with_ties(df: DataFrame, n: int, value: str, rank_col: str = "Rank") ->
     return kept.join(F.broadcast(ranks), value)
 
 
+def _range(df: DataFrame, cols: list, partitions: int | None) -> DataFrame:
+    """Range-partition ``df`` on ``cols`` and tag rows with their partition id.
+
+    Without an explicit count, adaptive execution sizes the partitions
+    (coalescing adjacent ranges keeps the ids in range order).
+    """
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    return ranged.withColumn("_pid", F.spark_partition_id())
+
+
 def _pinned(ranged: DataFrame) -> DataFrame:
     """Materialise a range-partitioned frame once (reliable checkpoint).
 
@@ -88,8 +98,7 @@ def prefix_counts(df: DataFrame, value: str, weight: str | None = None, descendi
             .groupBy(value).agg(F.sum(w).cast("long").alias("cnt"),
                                 F.sum(F.col(value) * w).alias("wsum")))
     order = F.col(value).desc() if descending else F.col(value).asc()
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _pinned(vc.repartitionByRange(n_parts, order).withColumn("_pid", F.spark_partition_id()))
+    ranged = _pinned(_range(vc, [order], partitions))
     local = ranged.withColumn(
         "_local", F.sum("cnt").over(Window.partitionBy("_pid").orderBy(order)
                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("cnt"))
@@ -113,12 +122,10 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     may be column names or expressions (for example a negated time for a
     descending order).
     """
-    spark = df.sparkSession
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     df = df.select("*", *[c.alias(f"_ord{i}") for i, c in enumerate(order_cols)])
     order = [f"_ord{i}" for i in range(len(order_cols))]
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _pinned(df.repartitionByRange(n_parts, *keys, *order).withColumn("_pid", F.spark_partition_id()))
+    ranged = _pinned(_range(df, [*keys, *order], partitions))
     local_w = (Window.partitionBy("_pid", *keys).orderBy(*order)
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged
@@ -145,13 +152,10 @@ def next_at_or_after(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     later partitions, from a small per-(partition, key) table. Rows where
     ``value`` is null take no part in the minimum.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     df = df.select("*", *[c.alias(f"_ord{i}") for i, c in enumerate(order_cols)])
     order_names = [f"_ord{i}" for i in range(len(order_cols))]
-    ranged = _pinned(df.repartitionByRange(n_parts, *keys, *order_names)
-                       .withColumn("_pid", F.spark_partition_id()))
+    ranged = _pinned(_range(df, [*keys, *order_names], partitions))
     local_w = (Window.partitionBy("_pid", *keys).orderBy(*order_names)
                      .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     local = ranged.withColumn("_local", F.min(value).over(local_w))

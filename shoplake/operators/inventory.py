@@ -14,8 +14,10 @@ rounds of set operations (see ``allocate_orders``).
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,12 @@ from shoplake.operators.common import running_sum
 from shoplake.session import ensure_checkpoint_dir
 
 
+# The ledger fold and the allocation tail run as pandas functions inside
+# tasks. Shipping this module's functions by value lets executors run them
+# without the package installed on every node.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def with_available(items: DataFrame) -> DataFrame:
     return items.withColumn("AvailableQuantity", F.col("QuantityOnHand") - F.col("QuantityReserved"))
 
@@ -167,14 +175,13 @@ def _fold_ledger(batches):
 
 def ledger_log(items: DataFrame, movements: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every movement with its outcome and the balances after it, in (At, MovementId) order per product."""
-    spark = movements.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     opening = items.groupBy("ProductId").agg(F.sum("QuantityOnHand").alias("OpenOnHand"),
                                              F.sum("QuantityReserved").alias("OpenReserved"))
     rows = (movements.select("MovementId", "ProductId", "Kind", "Quantity", "Reason", "At")
                      .join(opening, "ProductId", "left")
                      .withColumn("HasItem", F.col("OpenOnHand").isNotNull())
-                     .repartition(n, "ProductId")
+                     .transform(lambda d: d.repartition(partitions, "ProductId") if partitions
+                                else d.repartition("ProductId"))
                      .sortWithinPartitions("ProductId", "At", "MovementId"))
     return rows.mapInPandas(_fold_ledger, LEDGER_LOG)
 
