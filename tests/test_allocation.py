@@ -1,4 +1,4 @@
-"""All-or-nothing allocation against a plain sequential model."""
+"""All-or-nothing allocation against a plain sequential model (crafted cases are made up for the test)."""
 
 from __future__ import annotations
 
