@@ -279,9 +279,10 @@ def allocate_orders(requests: DataFrame, items: DataFrame, max_rounds: int | Non
     round is a skew-proof running sum and the decisions are checkpointed.
     Requests before the earliest undecided one are final: their accepted
     demand is folded into the opening stock and they leave the working set,
-    so later rounds only touch the still-contended tail. Once that tail has
-    at most ``tail_rows`` demand rows (a fixed bound), one task replays it in
-    request order and the rounds stop.
+    so later rounds only touch the still-contended tail. Whenever that tail
+    (at first, all the demand) has at most ``tail_rows`` demand rows, a
+    fixed size bound, one task replays it in request order and the rounds
+    stop; larger inputs are decided by the distributed rounds.
     """
     spark = requests.sparkSession
     ensure_checkpoint_dir(spark)
@@ -327,9 +328,9 @@ def allocate_orders(requests: DataFrame, items: DataFrame, max_rounds: int | Non
                         .checkpoint())
             settled = done if settled is None else settled.unionByName(done)
             undecided = undecided.where(F.col("RequestId") >= frontier)
-            if work.count() <= tail_rows:
-                undecided = _finish_tail(work, undecided)
-                break
+        if work.count() <= tail_rows:
+            undecided = _finish_tail(work, undecided)
+            break
         rounds += 1
         live = work.join(undecided.where(F.col("acc").isNull() | F.col("acc")), "RequestId")
         live = (live.withColumn("acc_d", F.when(F.col("acc"), F.col("demand")).otherwise(F.lit(0)))
