@@ -240,3 +240,16 @@ def run_analytics_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = read_layer(spark, f"{folder}/facts/*")
     write_table(capture.encode_envelopes(written), f"{folder}/envelopes")
     return written.select(*capture.FACT_COLUMNS)
+
+
+def run_inventory_ledger_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stock movement with its outcome, the reason when refused, and the balances after it."""
+    _, log = ledger(spark, tables_dir, run_folder(spark, "inventory_ledger"))
+    return log
+
+
+def run_available_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Available quantity per product after all accepted checkout requests are reserved."""
+    _, available = inventory.allocate_orders(_t(spark, tables_dir, "checkout_requests"),
+                                             _t(spark, tables_dir, "inventory_items"))
+    return available

@@ -1176,3 +1176,40 @@ UNION ALL SELECT 'gold', table_name, row_count, NULL, NULL FROM (
   UNION ALL SELECT 'inventory_summary', count(*) FROM ({INVENTORY_SUMMARY_BODY})
   UNION ALL SELECT 'customer_metrics', count(*) FROM ({CUSTOMER_METRICS_BODY}))
 """)
+
+INVENTORY_LEDGER_LOG_SQL = """
+WITH RECURSIVE mv AS (
+  SELECT m.*, row_number() OVER (PARTITION BY m.ProductId ORDER BY m."At", m.MovementId)::INTEGER AS i
+  FROM stock_movements m WHERE m.ProductId IN (SELECT ProductId FROM inventory_items)),
+lg AS (
+  SELECT ProductId, 0 AS i, NULL::BIGINT AS MovementId, QuantityOnHand::BIGINT AS oh,
+         QuantityReserved::BIGINT AS rs, NULL::VARCHAR AS why
+  FROM inventory_items
+  UNION ALL
+  SELECT l.ProductId, m.i, m.MovementId,
+         l.oh + CASE WHEN x.why IS NOT NULL THEN 0 WHEN m.Kind IN ('Restock', 'Adjust') THEN m.Quantity
+                     WHEN m.Kind = 'Fulfil' THEN -m.Quantity ELSE 0 END,
+         l.rs + CASE WHEN x.why IS NOT NULL THEN 0 WHEN m.Kind = 'Reserve' THEN m.Quantity
+                     WHEN m.Kind IN ('Release', 'Fulfil') THEN -m.Quantity ELSE 0 END,
+         x.why
+  FROM lg l JOIN mv m ON m.ProductId = l.ProductId AND m.i = l.i + 1,
+  LATERAL (SELECT CASE
+      WHEN m.Quantity IS NULL THEN 'invalid_quantity'
+      WHEN m.Kind = 'Reserve' THEN CASE WHEN m.Quantity <= 0 THEN 'invalid_quantity'
+                                        WHEN m.Quantity > l.oh - l.rs THEN 'insufficient_available' END
+      WHEN m.Kind IN ('Release', 'Fulfil') THEN CASE WHEN m.Quantity <= 0 THEN 'invalid_quantity'
+                                                     WHEN m.Quantity > l.rs THEN 'insufficient_reserved' END
+      WHEN m.Kind = 'Restock' THEN CASE WHEN m.Quantity <= 0 THEN 'invalid_quantity' END
+      WHEN m.Kind = 'Adjust' THEN CASE WHEN m.Quantity = 0 THEN 'invalid_quantity'
+                                       WHEN m.Reason IS NULL OR regexp_matches(m.Reason, '^\\s*$') THEN 'missing_reason'
+                                       WHEN length(m.Reason) > 500 THEN 'reason_too_long'
+                                       WHEN m.Quantity < 0 AND -m.Quantity > l.oh - l.rs THEN 'insufficient_available'
+                                  END
+      ELSE 'unknown_kind' END AS why) x)
+SELECT m.MovementId, m.ProductId, m.Kind, m.Quantity, m."At", l.why IS NULL AS Accepted, l.why AS RejectReason,
+       l.oh AS OnHandAfter, l.rs AS ReservedAfter
+FROM lg l JOIN mv m ON m.MovementId = l.MovementId
+UNION ALL
+SELECT MovementId, ProductId, Kind, Quantity, "At", false, 'unknown_product', NULL, NULL
+FROM stock_movements WHERE ProductId NOT IN (SELECT ProductId FROM inventory_items)
+"""

@@ -15,8 +15,9 @@ from shoplake.operators.inventory import TAIL_ROWS, allocate_orders
 BLANK = re.compile(r"^[ \t\n\x0b\f\r]*$")
 
 
-def sequential(requests: pd.DataFrame, items: pd.DataFrame) -> dict:
-    avail: dict[str, int] = defaultdict(int)
+def sequential(requests: pd.DataFrame, items: pd.DataFrame, stock: dict | None = None) -> dict:
+    """Decide requests one by one; ``stock`` (if given) receives the final availability."""
+    avail: dict[str, int] = defaultdict(int) if stock is None else stock
     for pid, on, res in zip(items.ProductId, items.QuantityOnHand, items.QuantityReserved):
         avail[pid] += int(on) - int(res)
     out = {}
@@ -99,3 +100,13 @@ def test_long_chain_of_contention_converges(spark):
     expected = sequential(requests.toPandas(), items.toPandas())
     assert spark_result(spark, requests, items, tail_rows=0) == expected
     assert spark_result(spark, requests, items, tail_rows=40) == expected
+
+
+def test_final_availability_matches_sequential_model(spark, data_dir):
+    path = os.path.join(data_dir, "sf0.01")
+    requests = spark.read.parquet(f"{path}/checkout_requests.parquet")
+    items = spark.read.parquet(f"{path}/inventory_items.parquet")
+    stock: dict = defaultdict(int)
+    sequential(requests.toPandas(), items.toPandas(), stock)
+    _, available = allocate_orders(requests, items)
+    assert {r.ProductId: r.AvailableQuantity for r in available.collect()} == dict(stock)
