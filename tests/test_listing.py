@@ -1,4 +1,4 @@
-"""Listings, lookups and the incremental refresh's optional overlap."""
+"""Listings, lookups, the incremental refresh's optional overlap and bronze compaction."""
 
 from __future__ import annotations
 
@@ -43,3 +43,21 @@ def test_overlap_recovers_late_rows_without_duplicates(spark, sf001):
     got = spark.read.parquet(overlapped)
     assert got.count() == got.select("OrderId", "EventTimestamp").distinct().count()
     assert spark.read.parquet(strict).count() <= got.count() <= full.count()
+
+
+def test_compaction_keeps_retained_rows_in_fewer_files(spark, sf001):
+    import glob
+
+    from shoplake.plans.lakehouse import compact
+    from tests.compare import assert_same_rows
+
+    source = tempfile.mkdtemp(prefix="bronze-small-", dir="/tmp") + "/bronze"
+    spark.read.parquet(f"{sf001}/bronze_events.parquet").repartition(40).write.parquet(source)
+    bronze = spark.read.parquet(source)
+    as_of = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    out = compact(bronze, as_of, 90, tempfile.mkdtemp(prefix="compacted-", dir="/tmp") + "/bronze")
+    files_in = len(glob.glob(f"{source}/*.parquet"))
+    files_out = len(glob.glob(f"{out}/*.parquet"))
+    assert files_out < files_in
+    kept = bronze.where(F.col("Timestamp") >= F.lit(as_of - dt.timedelta(days=90)))
+    assert_same_rows(spark.read.parquet(out).toPandas(), kept.toPandas())
