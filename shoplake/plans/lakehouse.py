@@ -9,6 +9,7 @@ report on what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,9 +106,15 @@ def run_bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
                            for c in ("bronze_rows", "null_key_rows", "silver_rows", "null_measure_rows")])
 
 
-def publish_gold(spark: SparkSession, written_silver: dict[str, DataFrame], base: str) -> dict[str, str]:
-    """Overwrite the eight gold tables from silver as managed tables of a gold database stored at ``base``."""
-    database = "gold_" + base.rstrip("/").split("/")[-2]
+def publish_gold(spark: SparkSession, written_silver: dict[str, DataFrame], base: str,
+                 database: str | None = None) -> dict[str, str]:
+    """Overwrite the eight gold tables from silver as managed tables of a gold database stored at ``base``.
+
+    Without a ``database`` name, one is derived from the folder that holds
+    ``base`` (letters, digits and underscores only).
+    """
+    if database is None:
+        database = "gold_" + re.sub(r"[^A-Za-z0-9_]", "_", base.rstrip("/").split("/")[-2])
     return publish_tables(spark, gold.build_gold(written_silver), database, base)
 
 

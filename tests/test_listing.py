@@ -1,4 +1,4 @@
-"""Listings, lookups, the incremental refresh's optional overlap and bronze compaction."""
+"""Listings, lookups, incremental refresh overlap, bronze compaction and gold republishing."""
 
 from __future__ import annotations
 
@@ -61,3 +61,17 @@ def test_compaction_keeps_retained_rows_in_fewer_files(spark, sf001):
     assert files_out < files_in
     kept = bronze.where(F.col("Timestamp") >= F.lit(as_of - dt.timedelta(days=90)))
     assert_same_rows(spark.read.parquet(out).toPandas(), kept.toPandas())
+
+
+def test_publishing_gold_twice_gives_the_same_tables(spark, sf001):
+    from shoplake.plans.lakehouse import publish_gold, rebuild_silver
+    from tests.compare import assert_same_rows
+
+    folder = tempfile.mkdtemp(prefix="gold-twice-", dir="/tmp")
+    written = rebuild_silver(spark, spark.read.parquet(f"{sf001}/bronze_events.parquet"), f"{folder}/silver")
+    first = publish_gold(spark, written, f"{folder}/gold")
+    snapshot = {name: spark.read.table(t).toPandas() for name, t in first.items()}
+    second = publish_gold(spark, written, f"{folder}/gold")
+    assert first == second and len(first) == 8
+    for name, table in second.items():
+        assert_same_rows(spark.read.table(table).toPandas(), snapshot[name])
