@@ -16,7 +16,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -166,13 +166,8 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
 
 
-@lru_cache(maxsize=2)
-def _codec(content: str) -> Codec:
-    return Codec(content)
-
-
 def _tokens(batches: Iterator[pa.RecordBatch], content: str) -> Iterator[pa.RecordBatch]:
-    codec = _codec(content)
+    codec = Codec(content)
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
@@ -182,7 +177,7 @@ def _tokens(batches: Iterator[pa.RecordBatch], content: str) -> Iterator[pa.Reco
 
 
 def _digests(batches: Iterator[pa.RecordBatch], content: str) -> Iterator[pa.RecordBatch]:
-    codec = _codec(content)
+    codec = Codec(content)
     for batch in batches:
         sizes, before, after = [], [], []
         for text in utf8(batch.column(1)):
