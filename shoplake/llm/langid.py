@@ -8,7 +8,6 @@ pieces, which a forward pass finds; a text's is the product over its words.
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from collections import Counter
@@ -28,9 +27,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _START = "▁"
 # Probability of a piece, for each character, that a language never showed.
 _UNSEEN = 1e-7
-_REMEMBERED = 500_000
-# Forward sums below this are scaled up, so that long words do not underflow.
-_TINY = 1e-100
+_REMEMBERED = 300_000
 
 # Labelled texts that each language is learned from, about.
 SAMPLE_PER_LANGUAGE = 1000
@@ -53,26 +50,42 @@ def _pieces(word: str, known, longest: int) -> Iterator[tuple[int, int, str]]:
                 yield start, end, piece
 
 
-def word_likelihood(word: str, chances: dict[str, tuple[float, ...]], languages: int, longest: int) -> list[float]:
-    """Log probability of a word in each language, over all its segmentations."""
-    unseen = (_UNSEEN,) * languages
-    word = _START + word
-    result = []
-    edges = [(start, end, chances.get(piece, unseen)) for start, end, piece in _pieces(word, chances, longest)]
-    for k in range(languages):
-        sums = [0.0] * (len(word) + 1)
+class Scorer:
+    """Log probabilities of words in each language, over all their segmentations."""
+
+    def __init__(self, languages: list[str], chances: dict[str, tuple[float, ...]]):
+        self.longest = max(map(len, chances), default=1)
+        # Row 0 stands for strings that are no piece, row 1 for characters that none of the texts had.
+        self.table = np.array([[0.0] * len(languages), [_UNSEEN] * len(languages), *chances.values()])
+        self.number = {piece: k for k, piece in enumerate(chances, 2)}
+
+    def _same_length(self, words: list[str]) -> np.ndarray:
+        """Forward sums of words of one length, all at once; rescaled so that long words do not underflow."""
+        size = len(words[0])
+        spans = [(start, end) for end in range(1, size + 1) for start in range(max(0, end - self.longest), end)]
+        number = self.number.get
+        codes = np.array([[number(word[start:end], end - start == 1) for start, end in spans] for word in words])
+        sums = np.zeros((size + 1, len(words), self.table.shape[1]))
         sums[0] = 1.0
-        scale, at = 0.0, 0
-        for start, end, chance in edges:
-            if end != at:
-                if at and sums[at] < _TINY:
-                    for back in range(max(0, at - longest), at + 1):
-                        sums[back] /= _TINY
-                    scale += math.log(_TINY)
-                at = end
-            sums[end] += sums[start] * chance[k]
-        result.append(math.log(sums[-1]) + scale)
-    return result
+        logs = np.zeros(sums.shape[1:])
+        for k, (start, end) in enumerate(spans):
+            sums[end] += sums[start] * self.table[codes[:, k]]
+            if start == end - 1 and end % 16 == 0:
+                recent = sums[max(0, end - self.longest) : end + 1]
+                peak = recent.max(axis=0)
+                recent /= peak
+                logs += np.log(peak)
+        return np.log(sums[size]) + logs
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        """One row of log probabilities for each word."""
+        result = np.empty((len(words), self.table.shape[1]))
+        by_length: dict[int, list[int]] = {}
+        for k, word in enumerate(words):
+            by_length.setdefault(len(word), []).append(k)
+        for places in by_length.values():
+            result[places] = self._same_length([_START + words[k] for k in places])
+        return result
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,12 +101,12 @@ def _expected(batches: Iterator[pa.RecordBatch], pieces: set[str], chances: dict
               longest: int) -> Iterator[pa.RecordBatch]:
     """Expected count of each piece, from forward and backward sums over each word."""
     totals: dict[tuple[str, str], float] = {}
-    unseen = (_UNSEEN,) * len(languages)
+    unseen = (_UNSEEN if chances else 0.01,) * len(languages)
     number = {lang: k for k, lang in enumerate(languages)}
     for batch in batches:
         for lang, word, n in zip(*(column.to_pylist() for column in batch.columns)):
             k, word = number[lang], _START + word
-            edges = [(start, end, piece, chances.get(piece, unseen)[k] if chances else 0.01 ** (end - start > 0))
+            edges = [(start, end, piece, chances.get(piece, unseen)[k])
                      for start, end, piece in _pieces(word, pieces, longest)]
             forward, backward = [1.0] + [0.0] * len(word), [0.0] * len(word) + [1.0]
             for start, end, _, chance in edges:
@@ -146,34 +159,30 @@ def learn(labelled: DataFrame, pieces: set[str] | None = None, per_language: int
 
 
 def _predict(batches: Iterator[pa.RecordBatch], languages: list[str], chances: dict) -> Iterator[pa.RecordBatch]:
+    score_words = Scorer(languages, chances)
     known: dict[str, int] = {}
-    longest = max(map(len, chances), default=1)
-    table = np.zeros((_REMEMBERED, len(languages)))
-    for batch in batches:
-        names, scores = [], []
-        for text in utf8(batch.column(1)):
-            words = _LETTERS.findall((text or b"").decode().lower())
-            if not languages or not any(any(map(str.isalpha, word)) for word in words):
-                names.append("und")
-                scores.append(0.0)
-                continue
-            if len(known) + len(words) > _REMEMBERED:
-                known = {}
-                if len(words) > len(table):
-                    table = np.zeros((len(words), len(languages)))
-            rows = []
-            for word in words:
-                row = known.get(word)
-                if row is None:
-                    row = known[word] = len(known)
-                    table[row] = word_likelihood(word, chances, len(languages), longest)
-                rows.append(row)
-            total = table[rows].sum(axis=0)
-            best = int(np.argmax(total))
-            names.append(languages[best])
-            scores.append(float(1 / np.exp(total - total[best]).sum()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()),
-                                          pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+    table = np.empty((0, len(languages)))
+    for whole in batches:
+        for at in range(0, whole.num_rows, 200):
+            batch = whole.slice(at, 200)
+            texts = [_LETTERS.findall((text or b"").decode().lower()) for text in utf8(batch.column(1))]
+            if len(known) > _REMEMBERED:
+                known, table = {}, table[:0]
+            if languages and (new := [word for word in set().union(*texts) if word not in known]):
+                known.update(zip(new, range(len(known), len(known) + len(new))))
+                table = np.concatenate([table, score_words(new)])
+            names, scores = [], []
+            for words in texts:
+                if not languages or not any(any(map(str.isalpha, word)) for word in words):
+                    names.append("und")
+                    scores.append(0.0)
+                    continue
+                total = table[[known[word] for word in words]].sum(axis=0)
+                best = int(np.argmax(total))
+                names.append(languages[best])
+                scores.append(float(1 / np.exp(total - total[best]).sum()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()),
+                                              pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
 
 def identify(docs: DataFrame, model: tuple[list[str], dict[str, tuple[float, ...]]]) -> DataFrame:

@@ -14,13 +14,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.text import ALPHANUMERIC, BLANK_SEPARATED, mix, utf8, word_hashes
+from shoplake.operators.common import prefix_counts
 from shoplake.session import ensure_checkpoint_dir
 
-FEATURES = 1 << 16
+FEATURES = 1 << 18
 # Labelled target documents that the target model is fitted on, at most about.
 TARGET_SAMPLE = 20_000
 
@@ -37,13 +38,16 @@ def features(text: bytes) -> np.ndarray:
 
 def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     every, target = np.zeros(FEATURES, np.int64), np.zeros(FEATURES, np.int64)
-    for batch in batches:
-        for text, wanted in zip(utf8(batch.column(0)), batch.column(1).to_pylist()):
-            counts = np.bincount(features(text or b""), minlength=FEATURES)
-            every += counts
+    for whole in batches:
+        for at in range(0, whole.num_rows, 500):
+            batch = whole.slice(at, 500)
+            found = [features(text or b"") for text in utf8(batch.column(0))]
+            every += np.bincount(np.concatenate(found), minlength=FEATURES)
+            wanted = [f for f, chosen in zip(found, batch.column(1).to_pylist()) if chosen]
             if wanted:
-                target += counts
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES)), pa.array(every), pa.array(target)],
+                target += np.bincount(np.concatenate(wanted), minlength=FEATURES)
+    seen = np.flatnonzero(every)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(every[seen]), pa.array(target[seen])],
                                      ["feature", "n_all", "n_target"])
 
 
@@ -61,7 +65,8 @@ def log_ratios(docs: DataFrame, target: DataFrame, sample: int = TARGET_SAMPLE)
     """
     target = target.select("doc_id").where("doc_id is not null").distinct()
     share = min(1.0, sample / max(1, target.count()))
-    chosen = target.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).withColumn("wanted", F.lit(True))
+    chosen = (target.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+              .withColumn("wanted", F.lit(True)))
     counts = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left").select("text", "wanted")
               .mapInArrow(_totals, "feature long, n_all long, n_target long")
               .groupBy("feature").agg(F.sum("n_all").alias("n_all"), F.sum("n_target").alias("n_target")).toPandas())
@@ -71,9 +76,21 @@ def log_ratios(docs: DataFrame, target: DataFrame, sample: int = TARGET_SAMPLE)
     return np.log(wanted / wanted.sum()) - np.log(every / every.sum())
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float, scale: float = 1.0, seed: int = 0,
+def resample(docs: DataFrame, target: DataFrame, share: float, weight: float = 1000.0, seed: int = 0,
              sample: int = TARGET_SAMPLE) -> DataFrame:
-    """Weight, draw and choice for every row of ``docs`` (doc_id, text)."""
+    """``share`` of the rows of ``docs`` (doc_id, text), drawn towards the ``target`` documents (doc_id).
+
+    Returns doc_id, log_ratio (mean over the text's features) and draw for the
+    rows chosen. Every text counts as one of ``weight`` features, whatever its
+    length, so the draw adds Gumbel noise to ``weight`` times the mean. Texts
+    without a feature, null ones too, are never drawn; rows that repeat an id
+    share its noise; rows that tie at the cut all stay.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     ratios = log_ratios(docs, target, sample)
-    return docs.select("doc_id", "text").mapInArrow(partial(_weigh, ratios=ratios), "doc_id long, log_ratio double")
+    chance = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    drawn = (docs.select("doc_id", "text").mapInArrow(partial(_weigh, ratios=ratios), "doc_id long, log_ratio double")
+             .withColumn("draw", F.col("log_ratio") * weight - F.log(-F.log(chance))).checkpoint())
+    wanted = round(share * drawn.count())
+    cut = prefix_counts(drawn, "draw", descending=True).where(F.col("before") < wanted).agg(F.min("draw")).first()[0]
+    return drawn.where(F.col("draw") >= F.lit(cut).cast("double"))
