@@ -212,58 +212,7 @@ def inventory_turnover(items: DataFrame, log: DataFrame, balances: DataFrame) ->
                     F.when(mean != 0, units / mean).cast("double").alias("Turnover"))
 
 
-# Largest contended tail (demand rows from the earliest undecided request on)
-# that is finished by one task replaying it in order.
-TAIL_ROWS = 200_000
-
-
-def _replay_tail(batches):
-    """Sequential allocation over (RequestId, ProductId, demand, opening, acc) rows sorted by RequestId."""
-    avail: dict[str, int] = {}
-    current, rows = None, []
-    out_ids, out_acc = [], []
-
-    def flush(rid, group):
-        for pid, _, opening, _ in group:
-            avail.setdefault(pid, int(opening))
-        known = group[0][3]
-        ok = all(int(d) <= avail[pid] for pid, d, _, _ in group) if known is None else bool(known)
-        if ok:
-            for pid, d, _, _ in group:
-                avail[pid] -= int(d)
-        out_ids.append(rid)
-        out_acc.append(ok)
-
-    for pdf in batches:
-        for rid, pid, d, opening, acc in zip(pdf["RequestId"], pdf["ProductId"], pdf["demand"], pdf["opening"],
-                                             pdf["acc"]):
-            if rid != current:
-                if rows:
-                    flush(current, rows)
-                current, rows = rid, []
-            rows.append((pid, d, opening, None if acc is None or pd.isna(acc) else bool(acc)))
-        if out_ids:
-            yield pd.DataFrame({"RequestId": out_ids, "new": out_acc})
-            out_ids.clear()
-            out_acc.clear()
-    if rows:
-        flush(current, rows)
-    if out_ids:
-        yield pd.DataFrame({"RequestId": out_ids, "new": out_acc})
-
-
-def _finish_tail(work: DataFrame, undecided: DataFrame) -> DataFrame:
-    """Decide every remaining request of a tail of at most ``TAIL_ROWS`` demand rows in one ordered pass."""
-    rows = (work.join(undecided, "RequestId")
-                .select("RequestId", "ProductId", "demand", "opening", "acc")
-                .repartition(1).sortWithinPartitions("RequestId"))
-    verdict = rows.mapInPandas(_replay_tail, "RequestId long, new boolean")
-    return (undecided.join(verdict, "RequestId", "left")
-                     .select("RequestId", F.coalesce("acc", "new").alias("acc")).checkpoint())
-
-
-def allocate_orders(requests: DataFrame, items: DataFrame, max_rounds: int | None = None,
-                    tail_rows: int = TAIL_ROWS) -> tuple[DataFrame, DataFrame]:
+def allocate_orders(requests: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All-or-nothing stock reservation for requests in RequestId order.
 
     Returns (per-request outcome, final available quantity per product).
@@ -279,10 +228,8 @@ def allocate_orders(requests: DataFrame, items: DataFrame, max_rounds: int | Non
     round is a skew-proof running sum and the decisions are checkpointed.
     Requests before the earliest undecided one are final: their accepted
     demand is folded into the opening stock and they leave the working set,
-    so later rounds only touch the still-contended tail. Whenever that tail
-    (at first, all the demand) has at most ``tail_rows`` demand rows, a
-    fixed size bound, one task replays it in request order and the rounds
-    stop; larger inputs are decided by the distributed rounds.
+    so later rounds only touch the still-contended tail. Products whose stock
+    covers all that is asked of them can reject nobody and take no part.
     """
     spark = requests.sparkSession
     ensure_checkpoint_dir(spark)
@@ -306,19 +253,23 @@ def allocate_orders(requests: DataFrame, items: DataFrame, max_rounds: int | Non
                    .agg(F.sum("Quantity").cast("long").alias("demand"), F.first("opening").alias("opening")))
     candidates = demand.select("RequestId").distinct().join(bad, "RequestId", "left_anti")
     demand = demand.join(candidates, "RequestId").checkpoint()
-    # ``work`` holds the demand of requests from the frontier (the earliest
-    # undecided request) on, with ``opening`` already lowered by the accepted
-    # demand of the requests before it; ``settled`` collects final decisions.
-    work = demand
-    undecided = candidates.select("RequestId", F.lit(None).cast("boolean").alias("acc")).checkpoint()
+    # ``work`` holds the contested demand of requests from the frontier (the
+    # earliest undecided request) on, with ``opening`` already lowered by the
+    # accepted demand before it; ``settled`` collects final decisions.
+    contested = (demand.groupBy("ProductId").agg(F.sum("demand").alias("asked"), F.max("opening").alias("stock"))
+                       .where("asked > stock").select("ProductId"))
+    work = demand.join(contested, "ProductId", "left_semi").checkpoint()
+    open_requests = work.select("RequestId").distinct().withColumn("open", F.lit(True))
+    undecided = (candidates.join(open_requests, "RequestId", "left")
+                           .select("RequestId", F.when(F.col("open").isNull(), F.lit(True)).alias("acc")).checkpoint())
     settled = None
-    rounds = 0
+    first_round = True
     while True:
         state = undecided.agg(F.count_if(F.col("acc").isNull()).alias("open"),
                               F.min(F.when(F.col("acc").isNull(), F.col("RequestId"))).alias("frontier")).first()
-        if state["open"] == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if state["open"] == 0:
             break
-        if rounds:
+        if not first_round:
             frontier = state["frontier"]
             done = undecided.where(F.col("RequestId") < frontier)
             used = (work.join(done.where(F.col("acc")), "RequestId").groupBy("ProductId")
@@ -328,10 +279,7 @@ def allocate_orders(requests: DataFrame, items: DataFrame, max_rounds: int | Non
                         .checkpoint())
             settled = done if settled is None else settled.unionByName(done)
             undecided = undecided.where(F.col("RequestId") >= frontier)
-        if work.count() <= tail_rows:
-            undecided = _finish_tail(work, undecided)
-            break
-        rounds += 1
+        first_round = False
         live = work.join(undecided.where(F.col("acc").isNull() | F.col("acc")), "RequestId")
         live = (live.withColumn("acc_d", F.when(F.col("acc"), F.col("demand")).otherwise(F.lit(0)))
                     .withColumn("und_d", F.when(F.col("acc").isNull(), F.col("demand")).otherwise(F.lit(0))))

@@ -218,30 +218,29 @@ def page_info(order_docs: DataFrame, customer=None, status=None, start: dt.date
 def compensation_metrics(order_docs: DataFrame, updates: DataFrame, movements: DataFrame) -> DataFrame:
     """How often and how fast failed reservations are compensated.
 
-    An order is compensated when a ReservationFailed signal arrives for it.
-    CompensationRate = compensated / all orders; latency = seconds from the
-    order's creation to its first failure signal (mean and max);
-    PartialSuccessRate = compensated orders whose payment was nevertheless
-    processed; RestorationRate = compensated orders with a stock Release.
+    An order needs compensation when a ReservationFailed signal arrives for it:
+    CompensationRate is the share of such orders. Some of them had items
+    reserved already (a stock Reserve): PartialSuccessRate is their share of
+    the failed ones. Their stock is restored by a Release at or after the
+    failure: RestorationRate is the share of them that have one, and latency is
+    the time in seconds from the failure to the first such Release.
     """
-    per_order = (updates.groupBy("OrderId")
-                        .agg(F.min(F.when(F.col("Kind") == "ReservationFailed", F.col("At"))).alias("failed_at"),
-                             F.count_if(F.col("Kind") == "PaymentProcessed").alias("paid")))
-    released = movements.where(F.col("Kind") == "Release").select("OrderId").distinct() \
-                        .withColumn("released", F.lit(True))
-    j = (order_docs.select(F.col("Id").alias("OrderId"), "CreatedAt")
-                   .join(per_order, "OrderId", "left").join(released, "OrderId", "left"))
-    comp = F.col("failed_at").isNotNull()
-    latency = F.when(comp, F.unix_micros("failed_at") - F.unix_micros("CreatedAt")) / 1e6
-    agg = j.agg(F.count(F.lit(1)).alias("Orders"), F.count_if(comp).alias("CompensatedOrders"),
-                F.avg(latency).alias("MeanLatencySeconds"), F.max(latency).alias("MaxLatencySeconds"),
-                F.count_if(comp & (F.coalesce("paid", F.lit(0)) > 0)).alias("_partial"),
-                F.count_if(comp & F.coalesce("released", F.lit(False))).alias("_restored"))
-    return agg.select("Orders", "CompensatedOrders",
-                      F.coalesce(F.col("CompensatedOrders") / F.nullif("Orders", F.lit(0)), F.lit(0.0))
-                       .alias("CompensationRate"),
-                      "MeanLatencySeconds", "MaxLatencySeconds",
-                      F.coalesce(F.col("_partial") / F.nullif("CompensatedOrders", F.lit(0)), F.lit(0.0))
-                       .alias("PartialSuccessRate"),
-                      F.coalesce(F.col("_restored") / F.nullif("CompensatedOrders", F.lit(0)), F.lit(0.0))
-                       .alias("RestorationRate"))
+    failed = updates.where(F.col("Kind") == "ReservationFailed").groupBy("OrderId").agg(F.min("At").alias("failed_at"))
+    failed = order_docs.select(F.col("Id").alias("OrderId")).join(failed, "OrderId", "left")
+    stock = (movements.where(F.col("Kind").isin("Reserve", "Release"))
+             .select("OrderId", "Kind", F.col("At").alias("moved_at")))
+    per_order = (failed.join(stock, "OrderId", "left").groupBy("OrderId", "failed_at")
+                 .agg(F.bool_or(F.col("Kind") == "Reserve").alias("reserved"),
+                      F.min(F.when((F.col("Kind") == "Release") & (F.col("moved_at") >= F.col("failed_at")),
+                                   F.col("moved_at"))).alias("restored_at")))
+    needed = F.col("failed_at").isNotNull()
+    partial = needed & F.coalesce("reserved", F.lit(False))
+    restored = partial & F.col("restored_at").isNotNull()
+    latency = F.when(restored, F.unix_micros("restored_at") - F.unix_micros("failed_at")) / 1e6
+    share = lambda part, whole: F.coalesce(F.col(part) / F.nullif(whole, F.lit(0)), F.lit(0.0))
+    return per_order.agg(F.count(F.lit(1)).alias("Orders"), F.count_if(needed).alias("CompensatedOrders"),
+                         F.avg(latency).alias("MeanLatencySeconds"), F.max(latency).alias("MaxLatencySeconds"),
+                         F.count_if(partial).alias("_partial"), F.count_if(restored).alias("_restored")).select(
+        "Orders", "CompensatedOrders", share("CompensatedOrders", "Orders").alias("CompensationRate"),
+        "MeanLatencySeconds", "MaxLatencySeconds", share("_partial", "CompensatedOrders").alias("PartialSuccessRate"),
+        share("_restored", "_partial").alias("RestorationRate"))

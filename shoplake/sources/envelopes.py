@@ -20,17 +20,22 @@ UNPARSABLE = "unparsable"
 
 
 def _is_json_object(text: Column) -> Column:
-    # json_object_keys is null for invalid JSON and for non-object values.
-    return F.json_object_keys(text).isNotNull()
+    """Whether the whole text is one JSON object.
+
+    Parsers stop after the first value, so the text is also read as the only
+    element of an array, which anything behind that value breaks.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone, F.lit(False))
 
 
 def unwrap_columns(body: Column) -> dict[str, Column]:
     """Columns describing one message body: wrapper flag, payload and reason."""
-    text = F.decode(body, "UTF-8") if body is not None else body
-    inner = F.get_json_object(text, "$.message")
+    text = body.cast("string")
     parses = _is_json_object(text)
-    wrapped = parses & inner.isNotNull() & _is_json_object(inner)
-    payload = F.when(wrapped, inner).when(parses, text)
+    # A "message" that is text does not fit a struct, even if the text holds JSON.
+    wrapped = parses & F.from_json(text, "message struct<EventType: string>")["message"].isNotNull()
+    payload = F.when(wrapped, F.get_json_object(text, "$.message")).when(parses, text)
     env = F.from_json(payload, schemas.ENVELOPE)
     return {
         "Wrapped": F.when(parses, wrapped),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from shoplake.operators import sales
+from shoplake.operators import orders, sales
 from shoplake.plans import commerce, duckdb_sql, events
 from shoplake.sources import envelopes
 from tests.compare import assert_same_rows, duckdb_rows
@@ -32,18 +33,17 @@ def test_sales_envelopes_round_trip(spark, sf001):
     assert back.where(F.col("EventTime") != F.col("Timestamp")).count() == 0
 
 
-def test_compensation_metrics_brute_force(spark, sf001):
-    got = commerce.run_compensation_metrics(spark, sf001).first()
-    docs = pd.read_parquet(f"{sf001}/order_docs.parquet")
-    ups = pd.read_parquet(f"{sf001}/order_updates.parquet")
-    mv = pd.read_parquet(f"{sf001}/stock_movements.parquet")
-    failed = ups[ups.Kind == "ReservationFailed"].groupby("OrderId").At.min()
-    paid = set(ups[ups.Kind == "PaymentProcessed"].OrderId)
-    released = set(mv[mv.Kind == "Release"].OrderId.dropna())
-    comp = docs[docs.Id.isin(failed.index)]
-    assert got.Orders == len(docs) and got.CompensatedOrders == len(comp)
-    latency = (failed.reindex(comp.Id).values - comp.CreatedAt.values) / pd.Timedelta(seconds=1)
-    if len(comp):
-        assert abs(got.MeanLatencySeconds - latency.mean()) < 1e-6 * max(1.0, abs(latency.mean()))
-        assert abs(got.PartialSuccessRate - comp.Id.isin(paid).mean()) < 1e-12
-        assert abs(got.RestorationRate - comp.Id.isin(released).mean()) < 1e-12
+def test_compensation_metrics_worked_example(spark):
+    """Made-up orders: a has stock restored, b keeps it, c had none, d never failed."""
+    at = lambda minute: dt.datetime(2026, 1, 1, 0, minute)
+    docs = spark.createDataFrame([("a",), ("b",), ("c",), ("d",)], "Id string")
+    updates = spark.createDataFrame([("a", "ReservationFailed", at(5)), ("a", "ReservationFailed", at(9)),
+                                     ("b", "ReservationFailed", at(5)), ("c", "ReservationFailed", at(5)),
+                                     ("d", "PaymentProcessed", at(5))], "OrderId string, Kind string, At timestamp")
+    movements = spark.createDataFrame([("a", "Reserve", at(1)), ("a", "Release", at(2)), ("a", "Release", at(7)),
+                                       ("a", "Release", at(8)), ("b", "Reserve", at(1)), ("b", "Release", at(2)),
+                                       ("d", "Reserve", at(1))], "OrderId string, Kind string, At timestamp")
+    got = orders.compensation_metrics(docs, updates, movements).first()
+    assert (got.Orders, got.CompensatedOrders, got.CompensationRate) == (4, 3, 0.75)
+    assert (got.MeanLatencySeconds, got.MaxLatencySeconds) == (120.0, 120.0)
+    assert (got.PartialSuccessRate, got.RestorationRate) == (2 / 3, 0.5)
