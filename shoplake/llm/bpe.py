@@ -60,9 +60,10 @@ class Codec:
         self.end = model.get("end_of_word_suffix") or ""
         self.lookahead = sufficient_lookahead(merges, lambda token: len(token.removesuffix(self.end)))
         library = Tokenizer.from_str(content)
-        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        self.normalize = library.normalizer.normalize_str if library.normalizer else str
+        self.splitter = library.pre_tokenizer
         probe = "Qz"
-        self.lowers = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(probe)) == [(probe.lower(), (0, 2))]
+        self.lowers = self.splitter.pre_tokenize_str(self.normalize(probe)) == [(probe.lower(), (0, 2))]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.spaced = spec["decoder"] is None
@@ -132,7 +133,7 @@ class Codec:
             if part in self.special:
                 ids.append(array("i", [self.special[part]]).tobytes())
             elif part:
-                for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)):
+                for word, _ in self.splitter.pre_tokenize_str(self.normalize(part)):
                     ids.append(self._word(word))
         return self._remember(chunk, b"".join(ids))
 

@@ -52,7 +52,7 @@ def _scan(batches: Iterator[pa.RecordBatch], items: list, window: int) -> Iterat
             words = _WORD.findall((text or b"").lower())
             sizes.append(len(words))
             places, found = set(), set()
-            for last, (size, who) in automaton.iter(tuple([code(word, 0) for word in words])) if words else ():
+            for last, (size, who) in automaton.iter(tuple([code(word, 0) for word in words])) if words and symbols else ():
                 places.update(range(last - size + 1, last + 1))
                 found |= who
             if places:
