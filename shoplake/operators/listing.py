@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.common import top_rows
+from shoplake.operators.common import running_sum, top_rows
 
 
 def list_rows(df: DataFrame, order_by: Sequence[Column], where: Column | None = None, skip: int = 0,
@@ -30,6 +30,14 @@ def list_rows(df: DataFrame, order_by: Sequence[Column], where: Column | None =
     return ranked.where(F.col(position) > skip)
 
 
+def number_pages(df: DataFrame, order_by: Sequence[str], size: int) -> DataFrame:
+    """Every row with its ``Position`` (from 1) in the order of ``order_by`` and its ``Page`` of ``size`` rows."""
+    placed = running_sum(df.withColumn("_one", F.lit(1)), [], order_by, ["_one"])
+    position = (F.col("_one_before") + 1).cast("long")
+    return (placed.withColumn("Position", position).drop("_one", "_one_before")
+            .withColumn("Page", F.ceil(F.col("Position") / size).cast("long")))
+
+
 def count_rows(df: DataFrame, where: Column | None = None) -> DataFrame:
     """One-row count of the filtered table."""
     rows = df.where(where) if where is not None else df

@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import (api, capture, carts, catalog, customers, inventory, measures, orders, payments,
-                                silver)
+from shoplake.operators import (api, capture, carts, catalog, customers, inventory, listing, measures, monitoring,
+                                orders, payments, silver)
 from shoplake.session import apply_job_settings, run_folder
 from shoplake.sources.sinks import write_table
 from shoplake.sources.tables import read_layer, read_table
@@ -253,3 +253,22 @@ def run_available_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, available = inventory.allocate_orders(_t(spark, tables_dir, "checkout_requests"),
                                              _t(spark, tables_dir, "inventory_items"))
     return available
+
+
+def run_list_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All customers in order of sign-up, a hundred to a page."""
+    customers_by_age = listing.number_pages(_t(spark, tables_dir, "customer_docs"), ["CreatedAt", "Id"], 100)
+    return customers_by_age.select("Page", "Position", "Id", "Email", "FirstName", "LastName", "PhoneNumber",
+                                   "CreatedAt", "IsActive")
+
+
+def run_refresh_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.refresh_alerts(_t(spark, tables_dir, "refresh_runs"), AS_OF)
+
+
+def run_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.order_anomalies(_t(spark, tables_dir, "order_docs"))
+
+
+def run_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.demand_forecast(_t(spark, tables_dir, "order_docs"), AS_OF.date())
