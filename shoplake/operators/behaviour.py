@@ -93,6 +93,26 @@ def abandoned_carts(adds: DataFrame, orders: DataFrame, as_of, within_minutes: i
     return kept.select("CustomerId", "ProductId", "EventTime", minutes.alias("MinutesSinceAbandonment"))
 
 
+def revenue_attribution(sales: DataFrame, views: DataFrame) -> DataFrame:
+    """Monthly orders, revenue and customers per channel that last brought the customer to the shop.
+
+    Sales and views share one time line per customer that runs backwards, so the
+    latest view at or before a sale is the next one on it. Views at one instant
+    count as the smallest channel name; a sale without a view is under '(none)'.
+    """
+    before = -F.unix_micros("At")
+    seen = (views.where("CustomerId is not null and ViewedAt is not null")
+            .select("CustomerId", F.col("ViewedAt").alias("At"), "Source").distinct()
+            .select("CustomerId", "At", F.lit(1).alias("_kind"), F.struct(before.alias("_before"), "Source").alias("_view")))
+    sold = sales.select("CustomerId", F.col("Timestamp").alias("At"), F.lit(0).alias("_kind"), "TotalAmount")
+    line = sold.unionByName(seen, allowMissingColumns=True)
+    credited = next_at_or_after(line, ["CustomerId"], [before, "_kind"], "_view", name="_last").where("_kind = 0")
+    return (credited.groupBy(F.to_date(F.date_trunc("month", "At")).alias("Month"),
+                             F.coalesce("_last.Source", F.lit("(none)")).alias("Channel"))
+            .agg(F.count("*").alias("Orders"), F.sum("TotalAmount").cast("decimal(28,2)").alias("Revenue"),
+                 F.count_distinct("CustomerId").alias("Customers")))
+
+
 def top_viewed(env: DataFrame, n: int = 10, window: str = "1 hour") -> DataFrame:
     """Top ``n`` (product id, name) pairs by views in each tumbling window (batch form)."""
     views = env_mod.product_views(env)

@@ -3,16 +3,36 @@ login resolution and registration conflicts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import is_blank
 from shoplake.operators.common import keep_first
+from shoplake.session import ensure_checkpoint_dir
 
 # One '@', no white space, a non-empty local part and a dot inside the domain.
 EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
 
+PROFILE_FIELDS = ["FirstName", "LastName", "PhoneNumber"]
+
+
+def _normalized_email() -> Column:
+    return F.lower(F.trim("Email"))
+
+
+def _email_error() -> Column:
+    return F.when(~F.coalesce(_normalized_email().rlike(EMAIL_PATTERN), F.lit(False)), F.lit("invalid_email"))
+
+
+def _profile_error() -> Column:
+    """The first rule that names or phone number break, else null."""
+    return (F.when(is_blank("FirstName"), F.lit("blank_first_name"))
+             .when(is_blank("LastName"), F.lit("blank_last_name"))
+             .when((F.length("FirstName") > 100) | (F.length("LastName") > 100), F.lit("name_too_long"))
+             .when(F.length("PhoneNumber") > 20, F.lit("phone_too_long")))
+
+
 def onboard_customers(signups: DataFrame) -> DataFrame:
     """Outcome of every sign-up in (CreatedAt, Id) order; the first failing check wins.
 
@@ -20,13 +40,8 @@ def onboard_customers(signups: DataFrame) -> DataFrame:
     such record has the same normalised email, so duplicates are found with
     one aggregate per email instead of a sequential pass.
     """
-    email = F.lower(F.trim("Email"))
-    static = (F.when(~F.coalesce(email.rlike(EMAIL_PATTERN), F.lit(False)), F.lit("invalid_email"))
-               .when(is_blank("FirstName"), F.lit("blank_first_name"))
-               .when(is_blank("LastName"), F.lit("blank_last_name"))
-               .when((F.length("FirstName") > 100) | (F.length("LastName") > 100), F.lit("name_too_long"))
-               .when(F.length("PhoneNumber") > 20, F.lit("phone_too_long")))
-    rows = signups.select("Id", "CreatedAt", email.alias("NormalizedEmail"), static.alias("static"))
+    rows = signups.select("Id", "CreatedAt", _normalized_email().alias("NormalizedEmail"),
+                          F.coalesce(_email_error(), _profile_error()).alias("static"))
     first = (rows.where(F.col("static").isNull())
                  .groupBy("NormalizedEmail").agg(F.min(F.struct("CreatedAt", "Id")).alias("first")))
     j = rows.join(first, "NormalizedEmail", "left")
@@ -35,6 +50,59 @@ def onboard_customers(signups: DataFrame) -> DataFrame:
     return j.select("Id", "NormalizedEmail", reason.isNull().alias("Accepted"), reason.alias("Reason"))
 
 
+def apply_commands(customers: DataFrame, commands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sign-ups and profile changes applied to a customer store in (At, Seq) order.
+
+    Returns the updated store and the refused commands with their reasons. A
+    sign-up is refused if its id or email belongs to a stored customer or to an
+    earlier sign-up that passed the field checks, so the first of each decides
+    and no replay is needed. A change of profile needs a customer who is there
+    at that moment; the last accepted one gives the names and the phone number.
+    """
+    ensure_checkpoint_dir(customers.sparkSession)
+    create = F.col("Action") == "Create"
+    sent = commands.select(
+        "Seq", "At", F.struct("At", "Seq").alias("Moment"), "CustomerId", "Action", *PROFILE_FIELDS,
+        _normalized_email().alias("NormalizedEmail"),
+        F.coalesce(F.when(create, _email_error()), _profile_error()).alias("Reason"))
+    passed = sent.where(F.col("Reason").isNull())
+
+    signups = passed.where(create)
+    first_of_id = signups.groupBy("CustomerId").agg(F.min("Moment").alias("FirstOfId"))
+    first_of_email = signups.groupBy("NormalizedEmail").agg(F.min("Moment").alias("FirstOfEmail"))
+    stored = customers.select(F.col("Id").alias("CustomerId"), F.lit(True).alias("Stored")).distinct()
+    taken = customers.select(_normalized_email().alias("NormalizedEmail"), F.lit(True).alias("Taken")).distinct()
+    judged = (signups.join(first_of_id, "CustomerId").join(stored, "CustomerId", "left")
+              .join(first_of_email, "NormalizedEmail").join(taken, "NormalizedEmail", "left")
+              .withColumn("Reason", F.when(F.col("Stored") | (F.col("Moment") != F.col("FirstOfId")), "known_id")
+                                     .when(F.col("Taken") | (F.col("Moment") != F.col("FirstOfEmail")), "known_email"))
+              .select(*sent.columns).checkpoint())
+    added = judged.where(F.col("Reason").isNull())
+
+    present = stored.withColumn("Since", F.lit(None).cast(sent.schema["Moment"].dataType)).unionByName(
+        added.select("CustomerId", F.lit(True).alias("Stored"), F.col("Moment").alias("Since")))
+    absent = F.col("Stored").isNull() | (F.col("Moment") < F.col("Since"))
+    changes = (passed.where(F.col("Action") == "Update").join(present, "CustomerId", "left")
+               .withColumn("Reason", F.when(absent, "unknown_customer")).select(*sent.columns))
+    latest = (changes.where(F.col("Reason").isNull()).groupBy(F.col("CustomerId").alias("Id"))
+              .agg(F.max(F.struct("Moment", *PROFILE_FIELDS)).alias("Change")))
+
+    columns = ["Id", "Email", *PROFILE_FIELDS, "Addresses", "CreatedAt", "UpdatedAt", "IsActive"]
+    new = added.select(F.col("CustomerId").alias("Id"), F.col("NormalizedEmail").alias("Email"), *PROFILE_FIELDS,
+                       F.array().cast(customers.schema["Addresses"].dataType).alias("Addresses"),
+                       F.col("At").alias("CreatedAt"), F.col("At").alias("UpdatedAt"), F.lit(True).alias("IsActive"))
+    changed = F.col("Change").isNotNull()
+    updated = (customers.select(*columns).unionByName(new).join(latest, "Id", "left")
+               .withColumns({name: F.when(changed, F.col(f"Change.{name}")).otherwise(F.col(name))
+                             for name in PROFILE_FIELDS})
+               .withColumn("UpdatedAt", F.when(changed, F.col("Change.Moment.At")).otherwise(F.col("UpdatedAt")))
+               .select(*columns))
+    refused = (sent.where(F.col("Reason").isNotNull()).unionByName(judged.where(F.col("Reason").isNotNull()))
+               .unionByName(changes.where(F.col("Reason").isNotNull()))
+               .select("Seq", "At", "CustomerId", "Action", "Reason"))
+    return updated, refused
+
+
 def default_addresses(customers: DataFrame) -> DataFrame:
     """Default address per customer, picked inside each row's address list (no shuffle)."""
     valid = F.filter(F.coalesce("Addresses", F.array()),

@@ -95,3 +95,29 @@ def payment_history(lifecycle: DataFrame) -> DataFrame:
     numbered = running_sum(rows, ["UserId"], [-F.unix_micros("CreatedAt"), F.col("PaymentId")], ["_one"])
     return numbered.select("UserId", (F.col("_one_before") + 1).cast("int").alias("Position"), "PaymentId",
                            "CreatedAt", "Status")
+
+
+def reconcile_payments(orders: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Orders whose status and completed payments disagree, one row per order and issue.
+
+    Payments are summed per order before the join, so an order meets one row.
+    """
+    paid = (lifecycle.where(F.col("Status") == "Completed").groupBy("OrderId")
+            .agg(F.count("*").alias("Payments"), F.sum("Amount").cast("decimal(28,2)").alias("Paid")))
+    both = (orders.select(F.col("Id").alias("OrderId"), "Status", "TotalAmount", F.lit(True).alias("_known"))
+            .join(paid, "OrderId", "full")
+            .withColumns({"Payments": F.coalesce("Payments", F.lit(0)),
+                          "Paid": F.coalesce("Paid", F.lit(0)).cast("decimal(28,2)")}))
+    status, payments = F.col("Status"), F.col("Payments")
+    known = {
+        "refund_due": status.isin("Cancelled", "Refunded") & (payments > 0),
+        "not_paid": (status.isin("Confirmed", "Processing", "Shipped", "Delivered") & (F.col("TotalAmount") > 0)
+                     & (payments == 0)),
+        "not_confirmed": (status == "Pending") & (payments > 0),
+        "paid_twice": payments > 1,
+        "wrong_amount": (payments == 1) & (F.col("Paid") != F.col("TotalAmount")),
+    }
+    issues = F.when(F.col("_known"), F.array_compact(F.array(*[F.when(holds, F.lit(name))
+                                                               for name, holds in known.items()])))
+    return both.select("OrderId", F.explode(F.coalesce(issues, F.array(F.lit("unknown_order")))).alias("Issue"),
+                       "Status", "TotalAmount", "Payments", "Paid")

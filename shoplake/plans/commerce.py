@@ -145,6 +145,10 @@ def run_payment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.payment_history(payment_states(spark, tables_dir))
 
 
+def run_reconcile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments.reconcile_payments(_t(spark, tables_dir, "order_docs"), payment_states(spark, tables_dir))
+
+
 def cart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return carts.replay_carts(_t(spark, tables_dir, "cart_log"), _t(spark, tables_dir, "order_docs"))
 
@@ -161,6 +165,16 @@ def run_onboard_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.onboard_customers(_t(spark, tables_dir, "customer_docs"))
 
 
+def run_apply_customer_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply sign-ups and profile changes; the new store and the refused commands are written as tables."""
+    updated, refused = customers.apply_commands(_t(spark, tables_dir, "customer_docs"),
+                                                _t(spark, tables_dir, "customer_commands"))
+    folder = run_folder(spark, "customer_commands")
+    write_table(updated, f"{folder}/customers")
+    write_table(refused, f"{folder}/refused")
+    return read_layer(spark, f"{folder}/customers").drop("Addresses")
+
+
 def run_default_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.default_addresses(_t(spark, tables_dir, "customer_docs"))
 

@@ -92,6 +92,10 @@ def run_behaviour_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.behaviour_facts(stream_envelopes(spark, tables_dir))
 
 
+def run_revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.revenue_attribution(silver_sales(spark, tables_dir), run_behaviour_facts(spark, tables_dir))
+
+
 def run_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.active_customers(stream_envelopes(spark, tables_dir))
 

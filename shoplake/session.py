@@ -38,14 +38,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` from the session (the cluster's shared
-    folder). When it is unset, the session's warehouse folder is used, which
-    on a cluster is shared storage as well.
+    folder). When it is unset, the session's warehouse folder is used; on a
+    cluster that must not be a folder of one machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shoplake"
+        if root.startswith("file:") and spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
