@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import (api, capture, carts, catalog, customers, inventory, listing, measures, monitoring,
                                 orders, payments, silver)
 from shoplake.session import apply_job_settings, run_folder
-from shoplake.sources.sinks import write_table
+from shoplake.sources.sinks import replace_table, write_table
 from shoplake.sources.tables import read_layer, read_table
 
 AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -32,11 +32,9 @@ def catalog_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.product_snapshot(_t(spark, tables_dir, "product_log"))
 
 
-def run_product_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the catalog snapshot from the whole log and store it; a rerun writes the same rows."""
-    path = run_folder(spark, "catalog_snapshot")
-    write_table(catalog_snapshot(spark, tables_dir), path)
-    return read_layer(spark, path)
+def run_product_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the catalog from the whole log and replace the table at ``target`` (by default a new one)."""
+    return replace_table(catalog_snapshot(spark, tables_dir), target or run_folder(spark, "catalog_snapshot"))
 
 
 def run_validate_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from shoplake.operators import behaviour, measures, sales
 from shoplake.operators.api import order_lines
 from shoplake.session import apply_job_settings, run_folder
 from shoplake.sources import envelopes as env_mod
-from shoplake.sources.sinks import append_evolving, read_evolving, write_table
+from shoplake.sources.sinks import append_new, read_evolving, write_table
 from shoplake.sources.tables import read_table
 
 AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -53,10 +53,10 @@ def silver_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.silver_sales(stream_envelopes(spark, tables_dir))
 
 
-def run_sales_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append parsed sales to the silver sales table (new columns allowed) and read it back."""
-    path = run_folder(spark, "silver_sales")
-    append_evolving(silver_sales(spark, tables_dir), path)
+def run_sales_to_silver(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Append orders that the silver sales table at ``target`` lacks and read it back; by default a new table."""
+    path = target or run_folder(spark, "silver_sales")
+    append_new(silver_sales(spark, tables_dir), path, "OrderId")
     return read_evolving(spark, path)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import api, gold, measures, raw, silver
 from shoplake.session import apply_job_settings, run_folder
-from shoplake.sources.sinks import publish_tables, write_tables
+from shoplake.sources.sinks import publish_tables, replace_table
 from shoplake.sources.tables import read_layer, read_table
 
 AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -84,16 +84,15 @@ def run_customer_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.customer_metrics(run_silver_orders(spark, tables_dir))
 
 
-def rebuild_silver(spark: SparkSession, bronze: DataFrame, base: str) -> dict[str, DataFrame]:
-    """Overwrite the four silver tables under ``base`` and return them read back."""
-    paths = write_tables(silver.build_silver(bronze), base)
-    return {name: read_layer(spark, path) for name, path in paths.items()}
+def rebuild_silver(bronze: DataFrame, base: str) -> dict[str, DataFrame]:
+    """Replace the four silver tables under ``base`` and return them read back."""
+    return {name: replace_table(df, f"{base}/{name}") for name, df in silver.build_silver(bronze).items()}
 
 
-def run_bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild silver from bronze and report per-table data-quality counts."""
+def run_bronze_to_silver(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild silver from bronze under ``target`` (by default a new folder); report per-table quality counts."""
     bronze = _bronze(spark, tables_dir)
-    written = rebuild_silver(spark, bronze, run_folder(spark, "silver"))
+    written = rebuild_silver(bronze, target or run_folder(spark, "silver"))
     counts = None
     for name, df in written.items():
         part = silver.silver_quality(name, df)
@@ -118,10 +117,10 @@ def publish_gold(spark: SparkSession, written_silver: dict[str, DataFrame], base
     return publish_tables(spark, gold.build_gold(written_silver), database, base)
 
 
-def run_silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild silver, publish the eight gold tables and count their rows."""
-    folder = run_folder(spark, "lakehouse")
-    written = rebuild_silver(spark, _bronze(spark, tables_dir), f"{folder}/silver")
+def run_silver_to_gold(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild silver and publish the eight gold tables under ``target`` (by default a new folder); count their rows."""
+    folder = target or run_folder(spark, "lakehouse")
+    written = rebuild_silver(_bronze(spark, tables_dir), f"{folder}/silver")
     names = publish_gold(spark, written, f"{folder}/gold")
     out = None
     for name, table in names.items():
@@ -134,7 +133,7 @@ def run_silver_to_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_layer_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and latest event per silver and gold table; empty silver is flagged."""
     folder = run_folder(spark, "lakehouse")
-    written = rebuild_silver(spark, _bronze(spark, tables_dir), f"{folder}/silver")
+    written = rebuild_silver(_bronze(spark, tables_dir), f"{folder}/silver")
     names = publish_gold(spark, written, f"{folder}/gold")
     parts = []
     for name, df in written.items():

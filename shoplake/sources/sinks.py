@@ -1,31 +1,41 @@
 """Writing layer tables.
 
-Parquet overwrite is not atomic, so jobs write each run into a new folder
-(see ``shoplake.session.run_folder``) instead of over a table being read.
+Parquet overwrite is not atomic, so a table that is rebuilt gets a new version
+beside the earlier ones instead of being written over while others read it.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                partition_by: Sequence[str] | None = None, merge_schema: bool = False) -> str:
+                partition_by: Sequence[str] | None = None) -> str:
     """Write ``df`` to ``path``; the schema is written with it, even for no rows."""
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if merge_schema:
-        writer = writer.option("mergeSchema", "true")
     writer.save(path)
     return path
 
 
-def write_tables(tables: Mapping[str, DataFrame], base: str, fmt: str = "parquet") -> dict[str, str]:
-    """Overwrite one path table per entry under ``base``."""
-    return {name: write_table(df, f"{base}/{name}", fmt) for name, df in tables.items()}
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table at ``path`` and return it read back.
+
+    Earlier versions stay, for jobs that still read them and for going back.
+    """
+    return df.sparkSession.read.parquet(write_table(df, f"{path}/version={time.time_ns()}", mode="errorifexists"))
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table that ``replace_table`` wrote; only file names are read to find it."""
+    newest = spark.read.format("binaryFile").load(path).agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path}/version={newest}")
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, location: str | None = None,
@@ -50,10 +60,17 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], databas
     return names
 
 
-def append_evolving(df: DataFrame, path: str) -> str:
-    """Append rows, allowing new columns; read back with ``mergeSchema``."""
-    return write_table(df, path, mode="append", merge_schema=True)
+def append_new(df: DataFrame, path: str, key: str) -> str:
+    """Append the rows whose ``key`` the table at ``path`` lacks; they may bring new columns."""
+    try:
+        stored = df.sparkSession.read.parquet(path).select(F.col(key).alias("_stored"))
+        df = df.join(stored, F.col(key).eqNullSafe(F.col("_stored")), "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return write_table(df, path, mode="append")
 
 
 def read_evolving(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a table whose files may differ in their columns."""
     return spark.read.option("mergeSchema", "true").parquet(path)

@@ -68,7 +68,7 @@ def test_publishing_gold_twice_gives_the_same_tables(spark, sf001):
     from tests.compare import assert_same_rows
 
     folder = tempfile.mkdtemp(prefix="gold-twice-", dir="/tmp")
-    written = rebuild_silver(spark, spark.read.parquet(f"{sf001}/bronze_events.parquet"), f"{folder}/silver")
+    written = rebuild_silver(spark.read.parquet(f"{sf001}/bronze_events.parquet"), f"{folder}/silver")
     first = publish_gold(spark, written, f"{folder}/gold")
     snapshot = {name: spark.read.table(t).toPandas() for name, t in first.items()}
     second = publish_gold(spark, written, f"{folder}/gold")
