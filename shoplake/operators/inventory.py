@@ -54,6 +54,22 @@ def stock_level(available: F.Column, on_hand: F.Column) -> F.Column:
              .when(available > 10, F.lit("normal")))
 
 
+def reorder_plan(items: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Stock items that expected sales bring to their reorder level, with the units to buy.
+
+    ``forecast`` (ProductId, Units) may hold several rows per product, such as one
+    per day. Stock is bought in lots of ReorderQuantity, as many as lift the rest
+    above the level; without a positive lot the units are null.
+    """
+    demand = forecast.groupBy("ProductId").agg(F.sum("Units").alias("ForecastUnits"))
+    left = F.col("Available") - F.col("ForecastUnits")
+    lots = F.floor((F.col("ReorderLevel") - left) / F.when(F.col("ReorderQuantity") > 0, F.col("ReorderQuantity"))) + 1
+    return (items.withColumn("Available", F.col("QuantityOnHand") - F.col("QuantityReserved"))
+            .join(demand, "ProductId", "left").fillna(0.0, ["ForecastUnits"]).where(left <= F.col("ReorderLevel"))
+            .select("Id", "ProductId", "Available", "ForecastUnits",
+                    (lots * F.col("ReorderQuantity")).cast("long").alias("OrderUnits")))
+
+
 def filter_stock(items: DataFrame, text: str = "", level: str | None = None) -> DataFrame:
     rows = with_available(items)
     if text:

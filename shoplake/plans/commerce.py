@@ -284,3 +284,8 @@ def run_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.demand_forecast(_t(spark, tables_dir, "order_docs"), AS_OF.date())
+
+
+def run_reorder_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to buy so that stock covers the week from ``AS_OF``."""
+    return inventory.reorder_plan(_t(spark, tables_dir, "inventory_items"), run_demand_forecast(spark, tables_dir))

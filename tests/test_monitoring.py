@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from shoplake.operators import listing, monitoring
+from shoplake.operators import inventory, listing, monitoring
 
 
 def at(hour: float, day: int = 1) -> dt.datetime:
@@ -42,3 +42,13 @@ def test_pages_have_no_gaps(spark):
     placed = sorted(rows, key=lambda r: (r.a, r.id))
     assert [r.Position for r in placed] == [*range(1, 96)]
     assert [r.Page for r in placed] == [k // 10 + 1 for k in range(95)]
+
+
+def test_orders_lift_stock_above_the_level(spark):
+    items = spark.createDataFrame(
+        [("1", "a", 20, 5, 10, 4), ("2", "b", 30, 5, 10, 4), ("3", "c", 10, 0, 10, 5), ("4", "d", 0, 0, 10, 0)],
+        "Id string, ProductId string, QuantityOnHand int, QuantityReserved int, ReorderLevel int, ReorderQuantity int")
+    forecast = spark.createDataFrame([("a", 4.5), ("a", 4.5), ("b", 4.5), ("x", 9.0)], "ProductId string, Units double")
+    got = inventory.reorder_plan(items, forecast).sort("Id").collect()
+    assert [tuple(r) for r in got] == [
+        ("1", "a", 15, 9.0, 8), ("3", "c", 10, 0.0, 5), ("4", "d", 0, 0.0, None)]
