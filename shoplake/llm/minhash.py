@@ -7,7 +7,9 @@ turning the ring by k steps. Texts that agree on a band of coordinates meet in
 a bucket, where each one is compared on full sets with the bucket's hub: the
 text that shares most buckets with others, which in a family of edited copies
 is the least edited one. Texts that found no link meet again among themselves
-until a pass finds none, so the work stays linear in the size of a bucket.
+until a pass finds none. Where a bucket then still holds several components,
+its texts are joined once more by their rarest shingles, which finds every link
+between components without comparing all pairs of the bucket.
 """
 
 from __future__ import annotations
@@ -91,6 +93,11 @@ def _links(crowded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     hubs = known.groupBy("bucket").agg(F.max(F.struct("fame", "set_id")).alias("hub"))
     pairs = (known.join(hubs, "bucket").select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"))
              .where("a != b").distinct())
+    return _verified(pairs, sets, threshold)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
     first = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     second = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -100,6 +107,38 @@ def _links(crowded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .where(shared * 100 >= either * round(threshold * 100)).select("a", "b"))
 
 
+def _links_between(crowded: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Verified links (a, b) between components that meet in a bucket, as pairs of their roots.
+
+    Two similar sets share one of their rarest shingles: all but as many as the
+    threshold asks for, and one more. Per shingle, the texts outside its largest
+    component look for partners, so a large family is not paired with itself.
+    """
+    placed = crowded.join(roots, "set_id", "left").select("bucket", "set_id", F.coalesce("root", "set_id").alias("root"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    undecided = placed.join(mixed, "bucket", "left_semi").select("set_id", "root").distinct().checkpoint()
+    words = undecided.join(sets, "set_id").select("set_id", "root", F.size("shingles").alias("size"),
+                                                  F.explode("shingles").alias("shingle"))
+    common = words.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    needed = F.ceil(F.col("size") * round(threshold * 100) / 100 - 1e-6)
+    keys = (words.join(common, "shingle").groupBy("set_id", "root", "size")
+            .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+            .withColumn("rarest", (F.size("common") - needed + 1).cast("int")).where("rarest > 0")
+            .select("set_id", "root", F.explode(F.slice("common", 1, F.col("rarest"))).alias("key"))
+            .select("set_id", "root", "key.shingle").checkpoint())
+    largest = (keys.groupBy("shingle", "root").agg(F.count("*").alias("texts"))
+               .groupBy("shingle").agg(F.max(F.struct("texts", "root")).alias("largest"), F.count("*").alias("parts"))
+               .where("parts > 1").select("shingle", F.col("largest.root").alias("largest")))
+    seeking = keys.join(largest, "shingle").where("root != largest").select(
+        "shingle", F.col("set_id").alias("one"), F.col("root").alias("one_root"))
+    pairs = (seeking.join(keys, "shingle").where("one_root != root")
+             .select(F.least("one", "set_id").alias("a"), F.greatest("one", "set_id").alias("b")).distinct())
+    found = _verified(pairs, sets, threshold)
+    for side in ("a", "b"):
+        found = found.join(undecided.select(F.col("set_id").alias(side), F.col("root").alias(f"{side}_root")), side)
+    return found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.85, shingle: int = 5, bands: int = 24,
                     rows: int = 6) -> DataFrame:
     """Component of near-duplicates of every row of ``docs`` (doc_id, text).
@@ -124,17 +163,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, shingle: int = 5,
     wanted = wanted.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     sets = (docs.join(wanted, "doc_id").select("set_id", "text")
             .mapInArrow(partial(_full_sets, shingle=shingle), "set_id binary, shingles array<long>").checkpoint())
-    links = None
+    links, alone = None, crowded
     while True:
-        found = _links(crowded, sets, threshold).checkpoint()
+        found = _links(alone, sets, threshold).checkpoint()
         links = found if links is None else links.union(found)
         if found.isEmpty():
             break
         linked = found.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        crowded = _crowds(crowded.select("set_id", "bucket").join(linked, "set_id", "left_anti")).checkpoint()
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
+        alone = _crowds(alone.select("set_id", "bucket").join(linked, "set_id", "left_anti")).checkpoint()
+    roots = connected_components(links).withColumnRenamed("node", "set_id").checkpoint()
+    joined = connected_components(_links_between(crowded, roots, sets, threshold)).select(
+        F.col("node").alias("part"), F.col("root").alias("whole"))
     classes = classes.select("set_id", "doc_id").join(roots, "set_id", "left").select(
-        "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
+        "set_id", "doc_id", F.coalesce("root", "set_id").alias("part"))
+    classes = classes.join(joined, "part", "left").select("set_id", "doc_id", F.coalesce("whole", "part").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = classes.join(smallest, "root").select("set_id", "component_id")
     return (profiles.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
