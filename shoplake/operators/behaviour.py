@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import mean_half_up, utc_day
-from shoplake.operators.common import next_at_or_after
+from shoplake.operators.common import next_at_or_after, running_sum
 from shoplake.sources import envelopes as env_mod
 
 GENERATED_SESSION_PREFIX = "generated-session-"
@@ -127,3 +127,40 @@ def rank_views(counts: DataFrame, n: int = 10) -> DataFrame:
                                                   F.asc_nulls_first("ProductName"))
     return (counts.withColumn("Rank", F.row_number().over(w).cast("int")).where(F.col("Rank") <= n)
                   .select("WindowStart", "Rank", "ProductId", "ProductName", "ViewCount"))
+
+
+# What one event says about a customer's interest in a product.
+INTEREST = {"view": 1, "cart": 3, "order": 5}
+
+
+def recommend_products(views: DataFrame, adds: DataFrame, lines: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most popular products of each customer's favourite category that they have not ordered.
+
+    ``views`` (CustomerId, ProductId, Category, EventTime), ``adds`` (CustomerId,
+    ProductId, EventTime) and ``lines`` (CustomerId, ProductId of order lines)
+    are weighed by ``INTEREST``. Each customer is matched with as many top ranks
+    as they have ordered products, and ``n`` more, so no products are paired up.
+    """
+    kinds = (("view", views.select("CustomerId", "ProductId", "EventTime").distinct()),
+             ("cart", adds.select("CustomerId", "ProductId", "EventTime").distinct()), ("order", lines))
+    signals = None
+    for kind, rows in kinds:
+        part = rows.select("CustomerId", "ProductId", F.lit(INTEREST[kind]).alias("weight"),
+                           F.lit(kind == "order").alias("ordered"))
+        signals = part if signals is None else signals.unionByName(part)
+    category = (views.where("Category is not null").groupBy("ProductId")
+                .agg(F.max(F.struct("EventTime", "Category"))["Category"].alias("Category")))
+    interest = (signals.where("CustomerId is not null and ProductId is not null").groupBy("CustomerId", "ProductId")
+                .agg(F.sum("weight").alias("weight"), F.max("ordered").alias("ordered")).join(category, "ProductId"))
+    favourite = (interest.groupBy("CustomerId", "Category")
+                 .agg(F.sum("weight").alias("weight"), F.count_if("ordered").alias("had"))
+                 .groupBy("CustomerId").agg(F.max(F.struct("weight", "Category", "had")).alias("best"))
+                 .select("CustomerId", "best.Category", F.explode(F.sequence(F.lit(1), F.col("best.had") + n)).alias("place")))
+    popular = interest.groupBy("Category", "ProductId").agg(F.sum("weight").alias("Popularity"))
+    popular = running_sum(popular.withColumn("one", F.lit(1)), ["Category"], [-F.col("Popularity"), "ProductId"], ["one"])
+    popular = popular.select("Category", (F.col("one_before") + 1).alias("place"), "ProductId", "Popularity")
+    fresh = favourite.join(popular, ["Category", "place"]).join(
+        interest.where("ordered").select("CustomerId", "ProductId"), ["CustomerId", "ProductId"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("CustomerId").orderBy("place")).cast("int")
+    return fresh.withColumn("Rank", rank).where(F.col("Rank") <= n).select(
+        "CustomerId", "Rank", "ProductId", "Category", "Popularity")

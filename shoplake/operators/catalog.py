@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import is_blank
-from shoplake.operators.common import keep_first, top_rows
+from shoplake.operators.common import keep_first, latest_so_far, top_rows
 
 FIELDS = ["Name", "Description", "Price", "StockQuantity", "Category", "ImageUrl"]
 SNAPSHOT_COLUMNS = ["ProductId", *FIELDS, "IsActive", "CreatedAt", "UpdatedAt"]
@@ -49,6 +49,37 @@ def product_snapshot(log: DataFrame) -> DataFrame:
                        "StockQuantity", "IsActive", "CreatedAt", "UpdatedAt").select(*SNAPSHOT_COLUMNS)
 
 
+def product_history(log: DataFrame) -> DataFrame:
+    """Every version of each product with the period [ValidFrom, ValidTo) in which it held.
+
+    The log is applied as in ``product_snapshot``. Changes at one instant count
+    as one, and a change that leaves the attributes as they were starts no
+    version. ValidTo is null while a version still holds.
+    """
+    action = F.col("Action")
+    opens = action.isin("Created", "Updated")
+    rows = log.select("ProductId", "Action", *FIELDS, "IsActive", "At", "Seq",
+                      F.when(opens, True).when(action == "Deleted", False).alias("present"))
+    rows = latest_so_far(rows, ["ProductId"], ["At", "Seq"], ["present"])
+    # Stock and activity changes of an absent product have no effect.
+    rows = rows.where(F.col("present_so_far") | (action == "Deleted")).select(
+        "ProductId", "At", "Seq", F.col("present_so_far").alias("exists"),
+        F.when(opens, F.struct(*[c for c in FIELDS if c != "StockQuantity"])).alias("fields"),
+        F.when(opens | (action == "StockUpdated"), F.struct("StockQuantity")).alias("stock"),
+        F.when(action == "Created", F.coalesce("IsActive", F.lit(True)))
+         .when(action.isin("Activated", "Deleted"), True).when(action == "Deactivated", False).alias("active"))
+    rows = latest_so_far(rows, ["ProductId"], ["At", "Seq"], ["fields", "stock", "active"])
+    version = F.struct(*[F.col("stock_so_far" if c == "StockQuantity" else "fields_so_far")[c].alias(c) for c in FIELDS],
+                       F.coalesce("active_so_far", F.lit(True)).alias("IsActive"))
+    state = F.struct("exists", F.when(F.col("exists"), version).alias("version"))
+    instants = rows.groupBy("ProductId", "At").agg(F.max_by(state, "Seq").alias("state"))
+    changes = (latest_so_far(instants, ["ProductId"], ["At"], ["state"], strictly_before=True, suffix="_before")
+               .where(~F.col("state").eqNullSafe(F.col("state_before"))).select("ProductId", "At", "state"))
+    periods = latest_so_far(changes, ["ProductId"], [-F.unix_micros("At")], ["At"], strictly_before=True, suffix="_next")
+    return periods.where("state.exists").select(
+        "ProductId", F.col("At").alias("ValidFrom"), F.col("At_next").alias("ValidTo"), "state.version.*")
+
+
 VALIDATION_ERRORS = ["blank_id", "blank_name", "non_positive_price", "negative_stock"]
 
 

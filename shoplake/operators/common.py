@@ -164,3 +164,32 @@ def next_at_or_after(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     carry = mins.select("_pid", *keys, F.min("_m").over(carry_w).alias("_carry"))
     out = local.join(carry, ["_pid", *keys]).withColumn(name, F.least("_local", "_carry"))
     return out.drop("_pid", "_local", "_carry", *order_names)
+
+
+def latest_so_far(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], values: Sequence[str],
+                  strictly_before: bool = False, suffix: str = "_so_far") -> DataFrame:
+    """Per ``keys``, the latest non-null of each of ``values`` at or before each row by ``order``.
+
+    Range-partitioned like ``running_sum``, with the last values of earlier
+    partitions as carries, so a hot key is spread over many tasks. Adds
+    ``<value><suffix>`` columns; ``strictly_before`` leaves out the row itself.
+    Rows with null keys form one group and are kept.
+    """
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    df = df.select("*", *[c.alias(f"_ord{i}") for i, c in enumerate(order_cols)])
+    order = [f"_ord{i}" for i in range(len(order_cols))]
+    ranged = _pinned(_range(df, [*keys, *order], None))
+    local_w = (Window.partitionBy("_pid", *keys).orderBy(*order)
+                     .rowsBetween(Window.unboundedPreceding, -1 if strictly_before else Window.currentRow))
+    local = ranged.select("*", *[F.last(v, ignorenulls=True).over(local_w).alias(f"_l_{v}") for v in values])
+    ends = ranged.groupBy("_pid", *keys).agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order))).alias(f"_e_{v}") for v in values])
+    carry_w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(F.col("_pid").alias("_cpid"), *[F.col(k).alias(f"_k_{k}") for k in keys],
+                        *[F.last(f"_e_{v}", ignorenulls=True).over(carry_w).alias(f"_c_{v}") for v in values])
+    same = F.col("_pid") == F.col("_cpid")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    kept = [c for c in df.columns if c not in order]
+    return local.join(carry, same).select(
+        *kept, *[F.coalesce(f"_l_{v}", f"_c_{v}").alias(f"{v}{suffix}") for v in values])

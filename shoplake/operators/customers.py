@@ -143,3 +143,27 @@ def user_conflicts(users: DataFrame) -> DataFrame:
     reason = F.when(email_clash, F.lit("email")).when(name_clash, F.lit("username"))
     other = F.when(email_clash, F.col("_fe")).when(name_clash, F.col("_fu"))
     return j.select("Id", reason.alias("Reason"), other.alias("ConflictWith")).where(F.col("Reason").isNotNull())
+
+
+def churn_scores(orders: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+    """How likely each customer who has ordered is not to order again, from 0 to 1.
+
+    A customer's typical gap is the mean time between their orders, with one
+    gap of the shop's average added so that few orders say little. The score is
+    the share of gaps that would have ended by ``as_of`` if orders came at random
+    at that rate. Closed accounts score 1.
+    """
+    days = lambda start, end: (F.unix_micros(end) - F.unix_micros(start)) / 86_400_000_000
+    placed = (orders.where(F.col("CreatedAt") <= F.lit(as_of)).groupBy("CustomerId")
+              .agg(F.count("*").alias("Orders"), F.min("CreatedAt").alias("first"),
+                   F.max("CreatedAt").alias("LastOrderAt")))
+    span = days(F.col("first"), F.col("LastOrderAt"))
+    usual = placed.agg(F.coalesce(F.try_divide(F.sum(span), F.sum(F.col("Orders") - 1)), F.lit(30.0))).scalar()
+    closed = customers.where("not IsActive").select(F.col("Id").alias("CustomerId"), F.lit(True).alias("closed"))
+    scored = placed.join(closed, "CustomerId", "left").select(
+        "CustomerId", "Orders", "LastOrderAt", "closed",
+        days(F.col("LastOrderAt"), F.lit(as_of).cast("timestamp")).alias("DaysSinceLastOrder"),
+        ((span + usual) / F.col("Orders")).alias("TypicalGapDays"))
+    left = 1 - F.exp(-F.try_divide("DaysSinceLastOrder", "TypicalGapDays"))
+    return scored.select("CustomerId", "Orders", "LastOrderAt", "DaysSinceLastOrder", "TypicalGapDays",
+                         F.when(F.col("closed"), 1.0).otherwise(F.coalesce(left, F.lit(1.0))).alias("ChurnScore"))

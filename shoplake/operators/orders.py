@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import is_blank
-from shoplake.operators.common import top_rows
+from shoplake.operators.common import latest_so_far, top_rows
 
 ORDER_STATUSES = ["Pending", "Confirmed", "Processing", "Shipped", "Delivered", "Cancelled", "Refunded"]
 
@@ -244,3 +244,23 @@ def compensation_metrics(order_docs: DataFrame, updates: DataFrame, movements: D
         "Orders", "CompensatedOrders", share("CompensatedOrders", "Orders").alias("CompensationRate"),
         "MeanLatencySeconds", "MaxLatencySeconds", share("_partial", "CompensatedOrders").alias("PartialSuccessRate"),
         share("_restored", "_partial").alias("RestorationRate"))
+
+
+def order_line_facts(docs: DataFrame, history: DataFrame) -> DataFrame:
+    """Every order line with the product version (a row of ``history``) that held when it was ordered.
+
+    Versions and lines share one time line per product, on which a line takes
+    the latest version at or before it, unless that one had ended.
+    """
+    lines = docs.select(F.col("Id").alias("OrderId"), "CustomerId", F.col("CreatedAt").alias("OrderedAt"),
+                        F.posexplode("Items").alias("Line", "item"))
+    lines = lines.select("OrderId", "Line", "CustomerId", "OrderedAt", "item.ProductId", "item.Quantity",
+                         "item.UnitPrice", "item.TotalPrice")
+    versions = history.select("ProductId", F.col("ValidFrom").alias("OrderedAt"),
+                              F.struct("ValidFrom", "ValidTo", "Name", "Category", "Price").alias("version"))
+    line_up = lines.unionByName(versions, allowMissingColumns=True)
+    dated = latest_so_far(line_up, ["ProductId"], ["OrderedAt", F.col("Line").isNotNull()], ["version"], suffix="_then")
+    holds = F.col("version_then.ValidTo").isNull() | (F.col("version_then.ValidTo") > F.col("OrderedAt"))
+    then = {"VersionFrom": "ValidFrom", "ProductName": "Name", "Category": "Category", "ListPrice": "Price"}
+    return dated.where("Line is not null").select(
+        *lines.columns, *[F.when(holds, F.col("version_then")[field]).alias(name) for name, field in then.items()])

@@ -289,3 +289,15 @@ def run_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_reorder_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What to buy so that stock covers the week from ``AS_OF``."""
     return inventory.reorder_plan(_t(spark, tables_dir, "inventory_items"), run_demand_forecast(spark, tables_dir))
+
+
+def run_product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.product_history(_t(spark, tables_dir, "product_log"))
+
+
+def run_order_line_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return orders.order_line_facts(_t(spark, tables_dir, "order_docs"), run_product_history(spark, tables_dir))
+
+
+def run_churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.churn_scores(_t(spark, tables_dir, "order_docs"), _t(spark, tables_dir, "customer_docs"), AS_OF)

@@ -118,3 +118,11 @@ def run_abandoned_carts_batch(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_sales_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_settings(spark)
     return sales.sales_envelopes(read_table(spark, tables_dir, "order_docs"))
+
+
+def run_product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five products for each customer, from views, cart adds and order lines."""
+    env = stream_envelopes(spark, tables_dir)
+    adds = env_mod.cart_events(env).where(F.col("EventType") == "AddToCart")
+    return behaviour.recommend_products(env_mod.product_views(env), adds,
+                                        order_lines(read_table(spark, tables_dir, "order_docs")))
