@@ -8,8 +8,8 @@ a bucket, where each one is compared on full sets with the bucket's hub: the
 text that shares most buckets with others, which in a family of edited copies
 is the least edited one. Texts that found no link meet again among themselves
 until a pass finds none. Where a bucket then still holds several components,
-its texts are joined once more by their rarest shingles, which finds every link
-between components without comparing all pairs of the bucket.
+its texts meet once more at their rarest shingles, where edits that only some
+copies share bring those copies together without comparing all pairs.
 """
 
 from __future__ import annotations
@@ -107,12 +107,23 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .where(shared * 100 >= either * round(threshold * 100)).select("a", "b"))
 
 
+def _pairs_of(shingles: str, count: int = 32) -> F.Column:
+    """``count`` pairs of the column's shingles; similar arrays choose the same ones often."""
+    def lowest(salt: int) -> F.Column:
+        return F.array_min(F.transform(shingles, lambda one: F.xxhash64(one, F.lit(salt))))
+
+    return F.array(*[F.xxhash64(lowest(2 * k), lowest(2 * k + 1)) for k in range(count)])
+
+
 def _links_between(crowded: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Verified links (a, b) between components that meet in a bucket, as pairs of their roots.
 
     Two similar sets share one of their rarest shingles: all but as many as the
-    threshold asks for, and one more. Per shingle, the texts outside its largest
-    component look for partners, so a large family is not paired with itself.
+    threshold asks for, and one more. Each text is compared with the most typical
+    one that shares such a shingle, and with three others. Texts that share an edit meet at its shingles,
+    and those that share none resemble the typical text more than each other, so
+    the comparisons stay linear in the number of shingles. Pairs of rare shingles
+    serve as keys too, for copies that are similar only if they share two edits.
     """
     placed = crowded.join(roots, "set_id", "left").select("bucket", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
@@ -122,17 +133,18 @@ def _links_between(crowded: DataFrame, roots: DataFrame, sets: DataFrame, thresh
     common = words.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     needed = F.ceil(F.col("size") * round(threshold * 100) / 100 - 1e-6)
     keys = (words.join(common, "shingle").groupBy("set_id", "root", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+            .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"),
+                 (F.sum("texts") / F.col("size")).alias("typical"))
             .withColumn("rarest", (F.size("common") - needed + 1).cast("int")).where("rarest > 0")
-            .select("set_id", "root", F.explode(F.slice("common", 1, F.col("rarest"))).alias("key"))
-            .select("set_id", "root", "key.shingle").checkpoint())
-    largest = (keys.groupBy("shingle", "root").agg(F.count("*").alias("texts"))
-               .groupBy("shingle").agg(F.max(F.struct("texts", "root")).alias("largest"), F.count("*").alias("parts"))
-               .where("parts > 1").select("shingle", F.col("largest.root").alias("largest")))
-    seeking = keys.join(largest, "shingle").where("root != largest").select(
-        "shingle", F.col("set_id").alias("one"), F.col("root").alias("one_root"))
-    pairs = (seeking.join(keys, "shingle").where("one_root != root")
-             .select(F.least("one", "set_id").alias("a"), F.greatest("one", "set_id").alias("b")).distinct())
+            .select("set_id", "root", "typical", F.slice("common", 1, F.col("rarest"))["shingle"].alias("rare"))
+            .select("set_id", "root", "typical", F.explode(F.concat("rare", _pairs_of("rare"))).alias("shingle"))
+            .checkpoint())
+    text, by_type = F.struct("set_id", "root"), F.struct("typical", "set_id")
+    hubs = keys.groupBy("shingle").agg(F.array(F.max_by(text, by_type), F.min_by(text, by_type), F.max(text),
+                                               F.min(text)).alias("hubs"))
+    pairs = (keys.join(hubs, "shingle").select("set_id", "root", F.explode(F.array_distinct("hubs")).alias("hub"))
+             .where("root != hub.root")
+             .select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct())
     found = _verified(pairs, sets, threshold)
     for side in ("a", "b"):
         found = found.join(undecided.select(F.col("set_id").alias(side), F.col("root").alias(f"{side}_root")), side)
