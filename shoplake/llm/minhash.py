@@ -8,8 +8,8 @@ a bucket, where each one is compared on full sets with the bucket's hub: the
 text that shares most buckets with others, which in a family of edited copies
 is the least edited one. Texts that found no link meet again among themselves
 until a pass finds none. Where a bucket then still holds several components,
-its texts meet once more at their rarest shingles, where edits that only some
-copies share bring those copies together without comparing all pairs.
+its texts meet at their rarest shingles until no two that could be similar are
+left uncompared in different components.
 """
 
 from __future__ import annotations
@@ -107,23 +107,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .where(shared * 100 >= either * round(threshold * 100)).select("a", "b"))
 
 
-def _pairs_of(shingles: str, count: int = 32) -> F.Column:
-    """``count`` pairs of the column's shingles; similar arrays choose the same ones often."""
-    def lowest(salt: int) -> F.Column:
-        return F.array_min(F.transform(shingles, lambda one: F.xxhash64(one, F.lit(salt))))
-
-    return F.array(*[F.xxhash64(lowest(2 * k), lowest(2 * k + 1)) for k in range(count)])
-
-
-def _links_between(crowded: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Verified links (a, b) between components that meet in a bucket, as pairs of their roots.
+def _links_between(crowded: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame | None:
+    """Links (a, b) between components that meet in a bucket, as pairs of their roots; None if none meet.
 
     Two similar sets share one of their rarest shingles: all but as many as the
-    threshold asks for, and one more. Each text is compared with the most typical
-    one that shares such a shingle, and with three others. Texts that share an edit meet at its shingles,
-    and those that share none resemble the typical text more than each other, so
-    the comparisons stay linear in the number of shingles. Pairs of rare shingles
-    serve as keys too, for copies that are similar only if they share two edits.
+    threshold asks for, and one more. At each such shingle some texts are hubs,
+    compared with every text of another component there, and then leave it: first
+    the most typical text, then ever more of those outside the largest component.
+    A shingle is done when its texts are one component, so every pair of texts
+    that could join two components has been compared in the end.
     """
     placed = crowded.join(roots, "set_id", "left").select("bucket", "set_id", F.coalesce("root", "set_id").alias("root"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
@@ -131,24 +123,44 @@ def _links_between(crowded: DataFrame, roots: DataFrame, sets: DataFrame, thresh
     words = undecided.join(sets, "set_id").select("set_id", "root", F.size("shingles").alias("size"),
                                                   F.explode("shingles").alias("shingle"))
     common = words.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    needed = F.ceil(F.col("size") * round(threshold * 100) / 100 - 1e-6)
+    percent = round(threshold * 100)
+    needed = F.ceil(F.col("size") * percent / 100 - 1e-6)
+    # "rest" counts the shingles from this one on: all that two texts can share if it is the first they share.
     keys = (words.join(common, "shingle").groupBy("set_id", "root", "size")
             .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"),
                  (F.sum("texts") / F.col("size")).alias("typical"))
             .withColumn("rarest", (F.size("common") - needed + 1).cast("int")).where("rarest > 0")
-            .select("set_id", "root", "typical", F.slice("common", 1, F.col("rarest"))["shingle"].alias("rare"))
-            .select("set_id", "root", "typical", F.explode(F.concat("rare", _pairs_of("rare"))).alias("shingle"))
-            .checkpoint())
-    text, by_type = F.struct("set_id", "root"), F.struct("typical", "set_id")
-    hubs = keys.groupBy("shingle").agg(F.array(F.max_by(text, by_type), F.min_by(text, by_type), F.max(text),
-                                               F.min(text)).alias("hubs"))
-    pairs = (keys.join(hubs, "shingle").select("set_id", "root", F.explode(F.array_distinct("hubs")).alias("hub"))
-             .where("root != hub.root")
-             .select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct())
-    found = _verified(pairs, sets, threshold)
-    for side in ("a", "b"):
-        found = found.join(undecided.select(F.col("set_id").alias(side), F.col("root").alias(f"{side}_root")), side)
-    return found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct()
+            .select("set_id", "root", "size", "typical", F.size("common").alias("n_common"),
+                    F.posexplode(F.slice("common", 1, F.col("rarest"))["shingle"]).alias("place", "shingle"))
+            .select("shingle", "set_id", "root", F.col("root").alias("part"), "size", "typical",
+                    (F.col("n_common") - F.col("place")).alias("rest")))
+    links, hubs = None, 1
+    while True:
+        parts = keys.groupBy("shingle", "part").agg(F.count("*").alias("texts"),
+                                                    F.max(F.struct("typical", "set_id")).alias("top"))
+        divided = (parts.groupBy("shingle").agg(F.count("*").alias("parts"), F.max("top")["set_id"].alias("top"),
+                                                F.max_by("part", F.struct("texts", "part")).alias("largest"),
+                                                (F.sum("texts") - F.max("texts")).alias("outside"))
+                   .where("parts > 1").drop("parts"))
+        turn = F.expr("set_id = top" if hubs == 1 else
+                      f"part != largest and pmod(xxhash64(set_id, shingle), outside) < {hubs}")
+        keys = keys.join(divided, "shingle").withColumn("hub", turn).drop("top", "largest", "outside").checkpoint()
+        if keys.isEmpty():
+            return links
+        one, two = keys.where("hub").alias("one"), keys.alias("two")
+        pairs = (one.join(two, F.expr(f"""one.shingle = two.shingle and one.part != two.part and
+                     least(one.rest, two.rest) * {100 + percent} >= (one.size + two.size) * {percent}"""))
+                 .select(F.least("one.set_id", "two.set_id").alias("a"), F.greatest("one.set_id", "two.set_id").alias("b"))
+                 .distinct())
+        found = _verified(pairs, sets, threshold)
+        for side in ("a", "b"):
+            found = found.join(undecided.select(F.col("set_id").alias(side), F.col("root").alias(f"{side}_root")), side)
+        found = found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct().checkpoint()
+        links = found if links is None else links.union(found)
+        keys, hubs = keys.where("not hub").drop("hub"), hubs * 16
+        if not found.isEmpty():
+            joined = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("whole"))
+            keys = (keys.join(joined, "root", "left").withColumn("part", F.coalesce("whole", "root")).drop("whole"))
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.85, shingle: int = 5, bands: int = 24,
@@ -184,11 +196,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, shingle: int = 5,
         linked = found.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         alone = _crowds(alone.select("set_id", "bucket").join(linked, "set_id", "left_anti")).checkpoint()
     roots = connected_components(links).withColumnRenamed("node", "set_id").checkpoint()
-    joined = connected_components(_links_between(crowded, roots, sets, threshold)).select(
-        F.col("node").alias("part"), F.col("root").alias("whole"))
     classes = classes.select("set_id", "doc_id").join(roots, "set_id", "left").select(
-        "set_id", "doc_id", F.coalesce("root", "set_id").alias("part"))
-    classes = classes.join(joined, "part", "left").select("set_id", "doc_id", F.coalesce("whole", "part").alias("root"))
+        "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
+    between = _links_between(crowded, roots, sets, threshold)
+    if between is not None:
+        joined = connected_components(between).select(F.col("node").alias("root"), F.col("root").alias("whole"))
+        classes = classes.join(joined, "root", "left").select("set_id", "doc_id", F.coalesce("whole", "root").alias("root"))
     smallest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = classes.join(smallest, "root").select("set_id", "component_id")
     return (profiles.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
