@@ -71,8 +71,6 @@ def _search(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndar
             threshold: float, candidates: float) -> Iterator[pa.RecordBatch]:
     lengths = np.linalg.norm(queries, axis=1)
     for names, vectors in _blocks(batches):
-        if vectors.shape[1] != queries.shape[1]:
-            continue
         norms = np.linalg.norm(vectors, axis=1)
         wanted = max(20 * nearest, int(candidates * len(vectors)))
         best: list[list[np.ndarray]] = [[], [], []]
@@ -108,7 +106,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 5,
     ids, rows = [], []
 
     def search() -> DataFrame:
-        return vectors.mapInArrow(partial(
+        return vectors.where(F.size("embedding") == len(rows[0])).mapInArrow(partial(
             _search, ids=np.array(ids), queries=np.array(rows, np.float64), nearest=nearest, lines=lines,
             threshold=threshold, candidates=candidates), schema)
 

@@ -59,3 +59,10 @@ def test_neighbours_of_few_and_no_vectors(spark):
     rows = neighbours.nearest_neighbours(table, table.where("vec_id = 0")).sort("rank").collect()
     assert [(r.rank, r.vec_id) for r in rows] == [(1, 1), (2, 2)]
     assert neighbours.nearest_neighbours(table.where(F.lit(False)), table).count() == 0
+
+
+def test_neighbours_of_two_lengths(spark):
+    rows = [(k, [1.0, float(k), 0.0][: 2 + k % 2]) for k in range(8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = neighbours.nearest_neighbours(table, table.where("vec_id < 2")).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 2), (0, 4), (0, 6), (1, 3), (1, 5), (1, 7)}
