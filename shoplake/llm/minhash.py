@@ -4,12 +4,8 @@ A text's set holds its distinct runs of five words. Two permutations make the
 whole signature: the first scrambles the set's positions on a ring of 2^32,
 the second orders the ring, and coordinate k is the smallest order after
 turning the ring by k steps. Texts that agree on a band of coordinates meet in
-a bucket, where each one is compared on full sets with the bucket's hub: the
-text that shares most buckets with others, which in a family of edited copies
-is the least edited one. Texts that found no link meet again among themselves
-until a pass finds none. Where a bucket then still holds several components,
-its texts meet at their rarest shingles until no two that could be similar are
-left uncompared in different components.
+a bucket. Texts without company there are done; the full sets of the others
+are compared exactly, without a cap on how many texts a bucket may hold.
 """
 
 from __future__ import annotations
@@ -22,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.graph import connected_components
-from shoplake.llm.text import BLANK_SEPARATED, mix, shingle_hashes, utf8, word_hashes
+from shoplake.llm.groupjoin import component_rows, full_sets, linked_sets
+from shoplake.llm.text import mix, set_id, shingle_set, utf8
 from shoplake.session import ensure_checkpoint_dir
 
 _TURN = 0x9E3779B1
@@ -45,29 +41,18 @@ def circulant_signature(shingles: np.ndarray, size: int) -> np.ndarray:
     return lowest
 
 
-def _sets(text: bytes | None, shingle: int) -> np.ndarray:
-    words, _, _ = word_hashes(text or b"", BLANK_SEPARATED)
-    return np.unique(shingle_hashes(words, shingle))
-
-
-def _set_id(shingles: np.ndarray) -> bytes:
-    """128 bits that name a set of hashes."""
-    return b"".join(int(np.sum(mix(shingles ^ np.uint64(salt)), dtype=np.uint64)).to_bytes(8, "big")
-                    for salt in (0x243F6A8885A308D3, 0x13198A2E03707344))
-
-
 def _profile(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     marks = mix(np.arange(1, bands + 1, dtype=np.uint64))
     for batch in batches:
         ids, sizes, keys = [], [], []
         for text in utf8(batch.column(1)):
-            shingles = _sets(text, shingle)
+            shingles = shingle_set(text, shingle)
             sizes.append(len(shingles))
             if not len(shingles):
                 ids.append(None)
                 keys.append(None)
                 continue
-            ids.append(_set_id(shingles))
+            ids.append(set_id(shingles))
             total = marks.copy()
             for column in circulant_signature(shingles, bands * rows).reshape(bands, rows).T:
                 total = mix(total + column)
@@ -77,92 +62,6 @@ def _profile(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, rows:
              pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "set_id", "n_shingles", "buckets"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            sets = [_sets(text, shingle).view(np.int64) for text in utf8(part.column(1))]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))],
-                                             ["set_id", "shingles"])
-
-
-def _links(crowded: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Verified links (a, b) between the texts of each bucket and its hub."""
-    fame = crowded.groupBy("set_id").agg(F.sum("crowd").alias("fame"))
-    known = crowded.select("bucket", "set_id").join(fame, "set_id")
-    hubs = known.groupBy("bucket").agg(F.max(F.struct("fame", "set_id")).alias("hub"))
-    pairs = (known.join(hubs, "bucket").select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"))
-             .where("a != b").distinct())
-    return _verified(pairs, sets, threshold)
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    first = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
-    second = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
-    either = F.size("left") + F.size("right") - shared
-    return (pairs.join(first, "a").join(second, "b")
-            .where(F.least(F.size("left"), F.size("right")) >= threshold * F.greatest(F.size("left"), F.size("right")))
-            .where(shared * 100 >= either * round(threshold * 100)).select("a", "b"))
-
-
-def _links_between(crowded: DataFrame, roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame | None:
-    """Links (a, b) between components that meet in a bucket, as pairs of their roots; None if none meet.
-
-    Two similar sets share one of their rarest shingles: all but as many as the
-    threshold asks for, and one more. At each such shingle some texts are hubs,
-    compared with every text of another component there, and then leave it: first
-    the most typical text, then ever more of those outside the largest component.
-    A shingle is done when its texts are one component, so every pair of texts
-    that could join two components has been compared in the end.
-    """
-    placed = crowded.join(roots, "set_id", "left").select("bucket", "set_id", F.coalesce("root", "set_id").alias("root"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    undecided = placed.join(mixed, "bucket", "left_semi").select("set_id", "root").distinct().checkpoint()
-    words = undecided.join(sets, "set_id").select("set_id", "root", F.size("shingles").alias("size"),
-                                                  F.explode("shingles").alias("shingle"))
-    common = words.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    percent = round(threshold * 100)
-    needed = F.ceil(F.col("size") * percent / 100 - 1e-6)
-    # "rest" counts the shingles from this one on: all that two texts can share if it is the first they share.
-    keys = (words.join(common, "shingle").groupBy("set_id", "root", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"),
-                 (F.sum("texts") / F.col("size")).alias("typical"))
-            .withColumn("rarest", (F.size("common") - needed + 1).cast("int")).where("rarest > 0")
-            .select("set_id", "root", "size", "typical", F.size("common").alias("n_common"),
-                    F.posexplode(F.slice("common", 1, F.col("rarest"))["shingle"]).alias("place", "shingle"))
-            .select("shingle", "set_id", "root", F.col("root").alias("part"), "size", "typical",
-                    (F.col("n_common") - F.col("place")).alias("rest")))
-    links, hubs = None, 1
-    while True:
-        parts = keys.groupBy("shingle", "part").agg(F.count("*").alias("texts"),
-                                                    F.max(F.struct("typical", "set_id")).alias("top"))
-        divided = (parts.groupBy("shingle").agg(F.count("*").alias("parts"), F.max("top")["set_id"].alias("top"),
-                                                F.max_by("part", F.struct("texts", "part")).alias("largest"),
-                                                (F.sum("texts") - F.max("texts")).alias("outside"))
-                   .where("parts > 1").drop("parts"))
-        turn = F.expr("set_id = top" if hubs == 1 else
-                      f"part != largest and pmod(xxhash64(set_id, shingle), outside) < {hubs}")
-        keys = keys.join(divided, "shingle").withColumn("hub", turn).drop("top", "largest", "outside").checkpoint()
-        if keys.isEmpty():
-            return links
-        one, two = keys.where("hub").alias("one"), keys.alias("two")
-        pairs = (one.join(two, F.expr(f"""one.shingle = two.shingle and one.part != two.part and
-                     least(one.rest, two.rest) * {100 + percent} >= (one.size + two.size) * {percent}"""))
-                 .select(F.least("one.set_id", "two.set_id").alias("a"), F.greatest("one.set_id", "two.set_id").alias("b"))
-                 .distinct())
-        found = _verified(pairs, sets, threshold)
-        for side in ("a", "b"):
-            found = found.join(undecided.select(F.col("set_id").alias(side), F.col("root").alias(f"{side}_root")), side)
-        found = found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).distinct().checkpoint()
-        links = found if links is None else links.union(found)
-        keys, hubs = keys.where("not hub").drop("hub"), hubs * 16
-        if not found.isEmpty():
-            joined = connected_components(links).select(F.col("node").alias("root"), F.col("root").alias("whole"))
-            keys = (keys.join(joined, "root", "left").withColumn("part", F.coalesce("whole", "root")).drop("whole"))
-
-
 def near_duplicates(docs: DataFrame, threshold: float = 0.85, shingle: int = 5, bands: int = 24,
                     rows: int = 6) -> DataFrame:
     """Component of near-duplicates of every row of ``docs`` (doc_id, text).
@@ -173,45 +72,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, shingle: int = 5,
     cost one comparison however many there are. A text shorter than a shingle is
     one shingle; a null or blank text has none and stands alone. Rows that
     repeat a doc_id share its result, and a row without an id is kept unless an
-    equal or linked text has one.
+    equal text has one.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     profiles = docs.mapInArrow(partial(_profile, shingle=shingle, bands=bands, rows=rows),
                                "doc_id long, set_id binary, n_shingles long, buckets array<long>").checkpoint()
     classes = (profiles.where("set_id is not null").groupBy("set_id")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")))
-    members = classes.select("set_id", F.explode("buckets").alias("bucket"))
-    crowded = _crowds(members).checkpoint()
-    wanted = profiles.join(crowded.select("set_id").distinct(), "set_id", "left_semi")
-    wanted = wanted.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = (docs.join(wanted, "doc_id").select("set_id", "text")
-            .mapInArrow(partial(_full_sets, shingle=shingle), "set_id binary, shingles array<long>").checkpoint())
-    links, alone = None, crowded
-    while True:
-        found = _links(alone, sets, threshold).checkpoint()
-        links = found if links is None else links.union(found)
-        if found.isEmpty():
-            break
-        linked = found.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        alone = _crowds(alone.select("set_id", "bucket").join(linked, "set_id", "left_anti")).checkpoint()
-    roots = connected_components(links).withColumnRenamed("node", "set_id").checkpoint()
-    classes = classes.select("set_id", "doc_id").join(roots, "set_id", "left").select(
-        "set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
-    between = _links_between(crowded, roots, sets, threshold)
-    if between is not None:
-        joined = connected_components(between).select(F.col("node").alias("root"), F.col("root").alias("whole"))
-        classes = classes.join(joined, "root", "left").select("set_id", "doc_id", F.coalesce("whole", "root").alias("root"))
-    smallest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = classes.join(smallest, "root").select("set_id", "component_id")
-    return (profiles.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-                    .alias("component_id"))
+               .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
+               .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    members = classes.select("node", F.explode("buckets").alias("bucket"))
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+    wanted = members.join(crowded, "bucket", "left_semi").select("node").distinct()
+    sets = full_sets(docs, classes.join(wanted, "node").select("node", "set_id", "doc_id"), shingle)
+    links = linked_sets(sets, round(threshold * 100))
+    return (component_rows(profiles, classes.drop("buckets"), links)
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
-
-
-def _crowds(members: DataFrame) -> DataFrame:
-    """The rows of buckets that hold several texts, with the bucket's count."""
-    counts = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return members.join(counts, "bucket")

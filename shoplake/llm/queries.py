@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, decontaminate, langid, licenses, minhash, neighbours, packing, passages, quality
+from shoplake.llm import (bpe, decontaminate, groupjoin, langid, licenses, minhash, neighbours, packing, passages,
+                          quality, whitening)
 from shoplake.sources.tables import read_table
 
 
@@ -61,3 +62,13 @@ def run_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of fifty words or more that an earlier document has too."""
     return passages.shared_passages(read_table(spark, tables_dir, "documents"))
+
+
+def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of every document by links of 0.9 on runs of three words."""
+    return groupjoin.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def run_whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the sixteen largest components."""
+    return whitening.whitened_embeddings(read_table(spark, tables_dir, "embeddings"))

@@ -74,6 +74,17 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def shingle_set(text: bytes | None, shingle: int) -> np.ndarray:
+    """The distinct runs of ``shingle`` blank-separated words of a text, as sorted hashes."""
+    return np.unique(shingle_hashes(word_hashes(text or b"", BLANK_SEPARATED)[0], shingle))
+
+
+def set_id(shingles: np.ndarray) -> bytes:
+    """128 bits that name a set of hashes."""
+    return b"".join(int(np.sum(mix(shingles ^ np.uint64(salt)), dtype=np.uint64)).to_bytes(8, "big")
+                    for salt in (0x243F6A8885A308D3, 0x13198A2E03707344))
+
+
 def utf8(column: pa.Array) -> Iterator[bytes | None]:
     """The texts of an Arrow column as UTF-8 bytes, one at a time."""
     kind = pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()
