@@ -1,11 +1,18 @@
-"""Connected components of an edge table."""
+"""Connected components of an edge table, and tables kept between steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.session import ensure_checkpoint_dir
+from shoplake.session import ensure_checkpoint_dir, run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that Spark knows its size."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.graph import connected_components
+from shoplake.llm.graph import connected_components, stored
 from shoplake.llm.text import mix, set_id, shingle_set, utf8
-from shoplake.session import ensure_checkpoint_dir, run_folder
+from shoplake.session import ensure_checkpoint_dir
 
 # Counters of the token statistics; tokens that share one count as equally common.
 _COUNTER_BITS = 22
@@ -34,13 +34,6 @@ _PARTS = 64
 _GROUP = 64
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that Spark knows its size."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _counters(tokens: np.ndarray) -> np.ndarray:
     return (mix(tokens) >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
 
@@ -119,10 +112,10 @@ def _whole_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.
 
 def full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     """Rows (node, shingles) for ``wanted`` (node, set_id, doc_id), stored."""
-    wanted = _stored(wanted, "wanted-sets")
+    wanted = stored(wanted, "wanted-sets")
     sets = (docs.join(wanted, "doc_id").select("node", "set_id", "text")
             .mapInArrow(partial(_whole_sets, shingle=shingle), "node long, shingles array<long>"))
-    return _stored(sets.dropDuplicates(["node"]), "full-sets")
+    return stored(sets.dropDuplicates(["node"]), "full-sets")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
