@@ -183,6 +183,19 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(near_head.union(across))
 
 
+def _with_company(sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``sets`` (node, size, firsts) that share an early token with one of about their size."""
+    tokens = sets.select("node", "size", F.posexplode("firsts").alias("at", "token"))
+    shared = tokens.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Similar sets lie in one band of sizes or in two next to each other.
+    band = F.floor(F.log("size") / float(np.log(100 / percent)))
+    tokens = (tokens.join(shared, "token", "left_semi")
+              .select("node", "size", "at", "token", F.explode(F.array(band, band + 1)).alias("band")).checkpoint())
+    met = tokens.groupBy("token", "band").agg(F.count("*").alias("texts"), F.min("size").alias("low")).where("texts > 1")
+    return (tokens.join(met, ["token", "band"])
+            .where(f"(size - at) * {100 + percent} >= (size + low) * {percent}").select("node").distinct())
+
+
 def component_rows(profiles: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
     """One row per row of ``profiles``: doc_id, n_shingles and the smallest doc_id of its component."""
     rooted = classes.join(links, "node", "left").select("set_id", "doc_id", F.coalesce("root", "node").alias("root"))
@@ -209,10 +222,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.9, shingle: int = 3)
     find = partial(_first_tokens, shingle=shingle, percent=percent, levels=token_levels(docs, shingle))
     profiles = docs.mapInArrow(find, "doc_id long, set_id binary, n_shingles long, firsts array<long>").checkpoint()
     classes = (profiles.where("set_id is not null").groupBy("set_id")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("firsts").alias("firsts"))
+               .agg(F.min("doc_id").alias("doc_id"), F.first("firsts").alias("firsts"),
+                    F.first("n_shingles").alias("size"))
                .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    firsts = classes.select("node", F.explode("firsts").alias("token"))
-    shared = firsts.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
-    wanted = firsts.join(shared, "token", "left_semi").select("node").distinct()
+    wanted = _with_company(classes.select("node", "size", "firsts"), percent)
     sets = full_sets(docs, classes.join(wanted, "node").select("node", "set_id", "doc_id"), shingle)
-    return component_rows(profiles, classes.drop("firsts"), linked_sets(sets, percent))
+    return component_rows(profiles, classes.drop("firsts", "size"), linked_sets(sets, percent))
