@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.graph import connected_components, stored
@@ -28,7 +28,7 @@ from shoplake.llm.text import mix, set_id, shingle_set, utf8
 from shoplake.session import ensure_checkpoint_dir
 
 # Counters of the token statistics; tokens that share one count as equally common.
-_COUNTER_BITS = 22
+_COUNTER_BITS = 21
 _PARTS = 64
 # Members of a group, about; their tokens are held together in one row.
 _GROUP = 64
@@ -51,7 +51,7 @@ def _count(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.Recor
     if held:
         total += np.bincount(np.concatenate(held), minlength=len(total))
     yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()),
-                                      pa.array([part.tobytes() for part in np.split(total, _PARTS)], pa.binary())],
+                                      pa.array([part.astype(np.uint32).tobytes() for part in np.split(total, _PARTS)], pa.binary())],
                                      ["part", "counts"])
 
 
@@ -59,7 +59,7 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(*(column.to_pylist() for column in batch.columns)):
-            totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
+            totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.float64)
     yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()),
                                       pa.array([counts.tobytes() for counts in totals.values()], pa.binary())],
                                      ["part", "counts"])
@@ -75,7 +75,7 @@ def token_levels(docs: DataFrame, shingle: int) -> np.ndarray:
              .repartition(_PARTS, "part").mapInArrow(_add, schema).collect())
     levels = np.zeros((_PARTS, (1 << _COUNTER_BITS) // _PARTS), np.uint8)
     for row in parts:
-        levels[row.part] = np.log2(np.frombuffer(row.counts, np.int64) + 1)
+        levels[row.part] = np.log2(np.frombuffer(row.counts, np.float64) + 1)
     return levels.ravel()
 
 
@@ -115,17 +115,24 @@ def full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     wanted = stored(wanted, "wanted-sets")
     sets = (docs.join(wanted, "doc_id").select("node", "set_id", "text")
             .mapInArrow(partial(_whole_sets, shingle=shingle), "node long, shingles array<long>"))
-    return stored(sets.dropDuplicates(["node"]), "full-sets")
+    sets = stored(sets, "full-sets")
+    repeated = sets.groupBy("node").count().where("count > 1").limit(1).count()
+    return stored(sets.dropDuplicates(["node"]), "full-sets") if repeated else sets
+
+
+def _similar(left: Column, right: Column, percent: int) -> Column:
+    """Whether 100 * shared >= percent * united for two arrays without repeats."""
+    shared = F.size(F.array_intersect(left, right))
+    return ((F.least(F.size(left), F.size(right)) * 100 >= F.greatest(F.size(left), F.size(right)) * percent)
+            & (shared * 100 >= (F.size(left) + F.size(right) - shared) * percent))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) of ``sets`` (node, shingles) with 100 * shared >= percent * united."""
+    """The ``pairs`` (a, b) of ``sets`` (node, shingles) that are similar."""
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    shared = F.size(F.array_intersect("left", "right"))
     return (pairs.join(first, "a").join(second, "b")
-            .where(F.least(F.size("left"), F.size("right")) * 100 >= F.greatest(F.size("left"), F.size("right")) * percent)
-            .where(shared * 100 >= (F.size("left") + F.size("right") - shared) * percent).select("a", "b"))
+            .where(_similar(F.col("left"), F.col("right"), percent)).select("a", "b"))
 
 
 def _ordered(sets: DataFrame, percent: int) -> DataFrame:
@@ -151,7 +158,8 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     link counts, though only those that join two components are looked for.
     """
     ensure_checkpoint_dir(sets.sparkSession)
-    ordered = _ordered(sets, percent).checkpoint()
+    ordered = stored(_ordered(sets, percent), "ordered-sets")
+    sets = sets.join(ordered.select("node"), "node", "left_semi")
     own = ordered.select("node", "typical", F.element_at("firsts", -1)["token"].alias("family"))
     heads = own.groupBy("family").agg(F.max(F.struct("typical", "node"))["node"].alias("b"))
     near_head = similar_pairs(own.select(F.col("node").alias("a"), "family").join(heads, "family")
@@ -172,14 +180,14 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
                  and g.high * 100 >= s.size * {percent} and s.size * 100 >= g.low * {percent}
                  and least(s.rest, g.rest) * {100 + percent} >= (s.size + g.low) * {percent}"""))
               .select("s.node", "g.root", "g.part").distinct().checkpoint())
-    members = placed.select("root", "part", F.col("node").alias("member"))
-    unions = (visits.select("root", "part").distinct().join(members, ["root", "part"])
-              .join(sets.withColumnRenamed("node", "member"), "member")
-              .groupBy("root", "part").agg(F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union")))
-    opened = (visits.join(sets, "node").join(unions, ["root", "part"])
+    # All members of a group are one component, so one link to any of them is enough.
+    groups = (placed.select("node", "root", "part").join(visits.select("root", "part").distinct(), ["root", "part"])
+              .join(sets, "node").groupBy("root", "part").agg(F.collect_list("shingles").alias("members"))
+              .withColumn("union", F.array_distinct(F.flatten("members"))))
+    across = (visits.join(sets, "node").join(groups, ["root", "part"])
               .where(F.size(F.array_intersect("shingles", "union")) * 100 >= F.size("shingles") * percent)
-              .select("node", "root", "part").join(members, ["root", "part"]))
-    across = similar_pairs(opened.select(F.col("node").alias("a"), F.col("member").alias("b")), sets, percent)
+              .where(F.exists("members", lambda member: _similar(F.col("shingles"), member, percent)))
+              .select(F.col("node").alias("a"), F.col("root").alias("b")))
     return connected_components(near_head.union(across))
 
 
