@@ -98,7 +98,7 @@ def revenue_attribution(sales: DataFrame, views: DataFrame) -> DataFrame:
 
     Sales and views share one time line per customer that runs backwards, so the
     latest view at or before a sale is the next one on it. Views at one instant
-    count as the smallest channel name; a sale without a view is under '(none)'.
+    count as the smallest channel name; a sale without a time or a view is under '(none)'.
     """
     before = -F.unix_micros("At")
     seen = (views.where("CustomerId is not null and ViewedAt is not null")
@@ -108,7 +108,7 @@ def revenue_attribution(sales: DataFrame, views: DataFrame) -> DataFrame:
     line = sold.unionByName(seen, allowMissingColumns=True)
     credited = next_at_or_after(line, ["CustomerId"], [before, "_kind"], "_view", name="_last").where("_kind = 0")
     return (credited.groupBy(F.to_date(F.date_trunc("month", "At")).alias("Month"),
-                             F.coalesce("_last.Source", F.lit("(none)")).alias("Channel"))
+                             F.coalesce(F.when(F.col("At").isNotNull(), F.col("_last.Source")), F.lit("(none)")).alias("Channel"))
             .agg(F.count("*").alias("Orders"), F.sum("TotalAmount").cast("decimal(28,2)").alias("Revenue"),
                  F.count_distinct("CustomerId").alias("Customers")))
 

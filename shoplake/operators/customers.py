@@ -10,8 +10,9 @@ from shoplake.functions import is_blank
 from shoplake.operators.common import keep_first
 from shoplake.session import ensure_checkpoint_dir
 
-# One '@', no white space, a non-empty local part and a dot inside the domain.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# One '@', no white space of any alphabet, a non-empty local part and a dot inside the domain; \z also refuses a
+# line break at the end.
+EMAIL_PATTERN = r"(?U)\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 PROFILE_FIELDS = ["FirstName", "LastName", "PhoneNumber"]

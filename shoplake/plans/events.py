@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import behaviour, measures, sales
+from shoplake.operators import audience, behaviour, measures, sales
 from shoplake.operators.api import order_lines
 from shoplake.session import apply_job_settings, run_folder
 from shoplake.sources import envelopes as env_mod
@@ -126,3 +126,10 @@ def run_product_recommendations(spark: SparkSession, tables_dir: str) -> DataFra
     adds = env_mod.cart_events(env).where(F.col("EventType") == "AddToCart")
     return behaviour.recommend_products(env_mod.product_views(env), adds,
                                         order_lines(read_table(spark, tables_dir, "order_docs")))
+
+
+def run_active_customer_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly, monthly and trailing active customers, answered from the stored daily summaries alone."""
+    path = run_folder(spark, "daily_audience")
+    write_table(audience.daily_audience(stream_envelopes(spark, tables_dir)), path, mode="append")
+    return audience.audience_trends(spark.read.parquet(path))

@@ -32,10 +32,30 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(write_table(df, f"{path}/version={time.time_ns()}", mode="errorifexists"))
 
 
+def newest_version(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest version at ``path`` that was written to its end; None without one."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((int(status.getPath().getParent().getName().split("=")[1]) for status in found or ()), default=None)
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table that ``replace_table`` wrote; only file names are read to find it."""
-    newest = spark.read.format("binaryFile").load(path).agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{path}/version={newest}")
+    """The newest complete version of a table that ``replace_table`` or ``add_to_totals`` wrote."""
+    return spark.read.parquet(f"{path}/version={newest_version(spark, path)}")
+
+
+def add_to_totals(changes: DataFrame, path: str, keys: Sequence[str], batch_id: int) -> None:
+    """Store the totals at ``path`` with the ``changes`` of one micro-batch added, one row per key.
+
+    A batch builds on the version of the one before it, so a replayed batch
+    gives the same table again and counts nothing twice.
+    """
+    if batch_id:
+        changes = changes.unionByName(changes.sparkSession.read.parquet(f"{path}/version={batch_id - 1}"))
+    measures = [name for name in changes.columns if name not in keys]
+    kinds = dict(changes.dtypes)
+    totals = changes.groupBy(*keys).agg(*[F.sum(name).cast(kinds[name]).alias(name) for name in measures])
+    write_table(totals, f"{path}/version={batch_id}")
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database: str, location: str | None = None,
