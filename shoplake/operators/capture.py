@@ -1,7 +1,7 @@
 """Analytics capture: operational events to the four fact tables and their envelopes.
 
 Each fact gets an id derived from its source row (a SHA-256 of the fact type
-and the source key), so a rerun produces the same ids instead of new ones.
+and the source key), so a rerun produces the same ids instead of new ones. ``SourceKey`` is that key.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def _fact_id(fact_type: str, key: F.Column) -> F.Column:
 
 def _shape(df: DataFrame, fact_type: str, key: F.Column, time: str, values: dict[str, F.Column]) -> DataFrame:
     cols = [F.lit(fact_type).alias("FactType"), _fact_id(fact_type, key).alias("Id"),
-            F.col(time).alias("EventTimestamp")]
+            key.cast("string").alias("SourceKey"), F.col(time).alias("EventTimestamp")]
     for name in FACT_COLUMNS[3:]:
         cols.append(values.get(name, F.lit(None)).cast(_TYPES[name]).alias(name))
     return df.select(*cols)
@@ -73,6 +73,6 @@ def encode_envelopes(facts: DataFrame) -> DataFrame:
                          {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
         env = F.to_json(F.struct(F.lit(fact_type).alias("EventType"), F.col("EventTimestamp").alias("Timestamp"),
                                  data.alias("Data")), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-        part = rows.select("Id", "FactType", env.alias("Envelope"))
+        part = rows.select("FactType", "Id", "SourceKey", "EventTimestamp", env.alias("Envelope"))
         out = part if out is None else out.unionByName(part)
     return out

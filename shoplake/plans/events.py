@@ -105,8 +105,9 @@ def run_conversion_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     pid = F.get_json_object("Data", "$.ProductId").alias("ProductId")
     views = env_mod.of_type(env, "ProductView").select(pid)
     adds = env_mod.of_type(env, "AddToCart").select(pid)
-    purchases = order_lines(read_table(spark, tables_dir, "order_docs")).select("Id", "ProductId").distinct()
-    return measures.conversion_rate(views, adds, purchases.select("ProductId"))
+    bought = F.array_distinct("Items.ProductId")
+    purchases = read_table(spark, tables_dir, "order_docs").select(F.explode(bought).alias("ProductId"))
+    return measures.conversion_rate(views, adds, purchases)
 
 
 def run_abandoned_carts_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
