@@ -18,7 +18,7 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shoplake.llm.packing import encoding, read_ranks
+from shoplake.llm.packing import encoder, read_ranks
 
 END = "<|end|>"
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -91,7 +91,7 @@ def _conversation(turns: Iterator[tuple[str, str]], count, budget: int, history:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], ranks: bytes, budget: int, history: int) -> Iterator[pa.RecordBatch]:
-    encode = encoding(ranks).encode_ordinary
+    encode = encoder(ranks)
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     schema = pa.schema([("conv_id", pa.int64()), ("window", pa.int64()), ("text", pa.string()), ("fresh", pa.int64()),
                         ("loss", pa.list_(span)), ("n_tokens", pa.int64())])

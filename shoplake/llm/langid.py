@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,6 +28,8 @@ _START = "▁"
 # Probability of a piece, for each character, that a language never showed.
 _UNSEEN = 1e-7
 _REMEMBERED = 300_000
+# Letters of a word that are learned from at once; longer words are taken in stretches.
+_STRETCH = 1000
 
 # Labelled texts that each language is learned from, about.
 SAMPLE_PER_LANGUAGE = 1000
@@ -41,13 +43,29 @@ def vocabulary(path: str | None = None) -> set[str]:
             if _LETTERS.fullmatch((piece := model.id_to_piece(k)).removeprefix(_START)) and piece == piece.lower()}
 
 
-def _pieces(word: str, known, longest: int) -> Iterator[tuple[int, int, str]]:
-    """Start, end and name of each piece that fits into the word; single characters always fit."""
+def piece_shares(word: str, known, longest: int, chance: Callable[[str], float]) -> Iterator[tuple[str, float]]:
+    """Pieces at each place where they fit into the word, and how likely a segmentation has them there.
+
+    Single characters always fit. The forward pass finds how likely each piece
+    is the last one before its end; the way back multiplies that by how likely
+    a piece ends there at all.
+    """
+    steps, recent = [], [1.0]
     for end in range(1, len(word) + 1):
-        for start in range(max(0, end - longest), end):
-            piece = word[start:end]
-            if piece in known or end - start == 1:
-                yield start, end, piece
+        ways = [(start, piece, recent[start - end] * chance(piece)) for start in range(max(0, end - longest), end)
+                if (piece := word[start:end]) in known or end - start == 1]
+        total = sum(way[2] for way in ways)
+        steps.append((ways, total))
+        # Only ratios of recent sums matter, so they are scaled up before they vanish.
+        scale = total if total < 1e-100 else 1.0
+        recent = [value / scale for value in (*recent[-longest:], total)]
+    ends_here = [0.0] * len(word) + [1.0]
+    for end in range(len(word), 0, -1):
+        ways, total = steps[end - 1]
+        for start, piece, way in ways:
+            share = ends_here[end] * way / total
+            ends_here[start] += share
+            yield piece, share
 
 
 class Scorer:
@@ -60,22 +78,26 @@ class Scorer:
         self.number = {piece: k for k, piece in enumerate(chances, 2)}
 
     def _same_length(self, words: list[str]) -> np.ndarray:
-        """Forward sums of words of one length, all at once; rescaled so that long words do not underflow."""
-        size = len(words[0])
-        spans = [(start, end) for end in range(1, size + 1) for start in range(max(0, end - self.longest), end)]
+        """Forward sums of words of one length, all at once.
+
+        Only the sums that a piece can still reach are kept, in a ring, and
+        rescaled so that long words do not underflow.
+        """
+        ring = np.zeros((self.longest, len(words), self.table.shape[1]))
+        ring[0] = 1.0
+        logs = np.zeros(ring.shape[1:])
         number = self.number.get
-        codes = np.array([[number(word[start:end], end - start == 1) for start, end in spans] for word in words])
-        sums = np.zeros((size + 1, len(words), self.table.shape[1]))
-        sums[0] = 1.0
-        logs = np.zeros(sums.shape[1:])
-        for k, (start, end) in enumerate(spans):
-            sums[end] += sums[start] * self.table[codes[:, k]]
-            if start == end - 1 and end % 16 == 0:
-                recent = sums[max(0, end - self.longest) : end + 1]
-                peak = recent.max(axis=0)
-                recent /= peak
+        for end in range(1, len(words[0]) + 1):
+            first = max(0, end - self.longest)
+            codes = np.array([[number(word[start:end], end - start == 1) for word in words]
+                              for start in range(first, end)], np.intp)
+            places = np.arange(first, end) % self.longest
+            ring[end % self.longest] = (ring[places] * self.table[codes]).sum(axis=0)
+            if end % 16 == 0:
+                peak = ring.max(axis=0)
+                ring /= peak
                 logs += np.log(peak)
-        return np.log(sums[size]) + logs
+        return np.log(ring[len(words[0]) % self.longest]) + logs
 
     def __call__(self, words: list[str]) -> np.ndarray:
         """One row of log probabilities for each word."""
@@ -90,8 +112,10 @@ class Scorer:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts = Counter((lang, word) for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)))
-                         for word in _LETTERS.findall(text.decode().lower()) if len(word) <= 64)
+        counts = Counter((lang, word[at : at + _STRETCH])
+                         for lang, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)))
+                         for word in map(_START.__add__, _LETTERS.findall(text.decode().lower()))
+                         for at in range(0, len(word), _STRETCH))
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()),
              pa.array(counts.values(), pa.int64())], ["lang", "word", "n"])
@@ -99,24 +123,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _expected(batches: Iterator[pa.RecordBatch], pieces: set[str], chances: dict, languages: list[str],
               longest: int) -> Iterator[pa.RecordBatch]:
-    """Expected count of each piece, from forward and backward sums over each word."""
+    """Expected count of each piece over all segmentations of each word."""
     totals: dict[tuple[str, str], float] = {}
     unseen = (_UNSEEN if chances else 0.01,) * len(languages)
     number = {lang: k for k, lang in enumerate(languages)}
     for batch in batches:
         for lang, word, n in zip(*(column.to_pylist() for column in batch.columns)):
-            k, word = number[lang], _START + word
-            edges = [(start, end, piece, chances.get(piece, unseen)[k])
-                     for start, end, piece in _pieces(word, pieces, longest)]
-            forward, backward = [1.0] + [0.0] * len(word), [0.0] * len(word) + [1.0]
-            for start, end, _, chance in edges:
-                forward[end] += forward[start] * chance
-            for start, end, _, chance in sorted(edges, reverse=True):
-                backward[start] += backward[end] * chance
-            if forward[-1] > 0:
-                for start, end, piece, chance in edges:
-                    share = n * forward[start] * chance * backward[end] / forward[-1]
-                    totals[lang, piece] = totals.get((lang, piece), 0.0) + share
+            k = number[lang]
+            for piece, share in piece_shares(word, pieces, longest, lambda piece: chances.get(piece, unseen)[k]):
+                totals[lang, piece] = totals.get((lang, piece), 0.0) + n * share
     yield pa.RecordBatch.from_arrays(
         [pa.array([k[0] for k in totals], pa.string()), pa.array([k[1] for k in totals], pa.string()),
          pa.array(totals.values(), pa.float64())], ["lang", "piece", "n"])

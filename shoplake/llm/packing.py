@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,6 +23,9 @@ from pyspark.sql import DataFrame
 # Words, numbers, other characters and white space, as the byte-level vocabulary splits them.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space too long for the pattern, which keeps a step in memory for each character of it.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+
 # Tokens that a task holds while it packs.
 _POOL = 4_000_000
 
@@ -29,10 +33,30 @@ PACKED = ("ids binary, segment_ends array<int>, segments array<struct<doc_id: lo
           "position_resets array<int>, n_tokens int")
 
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The tokenizer of a rank file's content."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+
+
+def encoder(ranks: bytes) -> Callable[[str], list[int]]:
+    """Token ids of any text, however long its white space is.
+
+    The pattern takes a run of white space as one piece, but for its last
+    character if something follows. Long runs are cut out in the same way here.
+    """
+    words, piece = encoding(ranks).encode_ordinary, encoding(ranks, r"[\s\S]+").encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        ids, done = [], 0
+        for run in _LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += words(text[done : run.start()])
+            ids += piece(text[run.start() : end])
+            done = end
+        return ids + words(text[done:]) if done else words(text)
+
+    return encode
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -107,7 +131,7 @@ def _rows(pieces: list[tuple[int | None, int, np.ndarray]], length: int, padding
 
 
 def _pack(batches: Iterator[pa.RecordBatch], ranks: bytes, length: int, padding: int) -> Iterator[pa.RecordBatch]:
-    encode = encoding(ranks).encode_ordinary
+    encode = encoder(ranks)
     pieces, held = [], 0
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):

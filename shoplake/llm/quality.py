@@ -76,13 +76,15 @@ def log_ratios(docs: DataFrame, target: DataFrame, sample: int = TARGET_SAMPLE)
     return np.log(wanted / wanted.sum()) - np.log(every / every.sum())
 
 
-def resample(docs: DataFrame, target: DataFrame, share: float, weight: float = 1000.0, seed: int = 0,
+def resample(docs: DataFrame, target: DataFrame, share: float, weight: float = 100.0, seed: int = 0,
              sample: int = TARGET_SAMPLE) -> DataFrame:
     """``share`` of the rows of ``docs`` (doc_id, text), drawn towards the ``target`` documents (doc_id).
 
     Returns doc_id, log_ratio (mean over the text's features) and draw for the
     rows chosen. Every text counts as one of ``weight`` features, whatever its
-    length, so the draw adds Gumbel noise to ``weight`` times the mean. Texts
+    length, so the draw adds Gumbel noise to ``weight`` times the mean. With the
+    plain sum over all features, long texts outweigh the noise and more unwanted
+    ones are drawn; a larger weight leaves less to chance. Texts
     without a feature, null ones too, are never drawn; rows that repeat an id
     share its noise; rows that tie at the cut all stay.
     """
