@@ -3,8 +3,8 @@
 A template matches a block of words that holds a given share of its distinct
 words. Words are ordered by how often they occur in all texts, rarest first; a
 block that holds enough of a template must hold one of its few rarest words, so
-only blocks around those are looked at. Length and position bounds drop most of
-them before their words are counted.
+only texts with one of those are looked at. The text's length and the template
+words within reach of a rare one rule most out before any block is counted.
 """
 
 from __future__ import annotations
@@ -57,7 +57,8 @@ class Template:
     exact: bool
 
 
-def _hashes(text: str) -> np.ndarray:
+def word_numbers(text: str) -> np.ndarray:
+    """Hash of each word of a text."""
     return word_hashes(text.encode(), ALPHANUMERIC)[0]
 
 
@@ -73,39 +74,50 @@ def _count(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterato
 
 def word_order(docs: DataFrame, templates: list[str]) -> dict[int, int]:
     """How often each word of the templates occurs in all texts; the templates bound its size."""
-    vocabulary = np.unique(np.concatenate([_hashes(text) for text in templates]))
+    vocabulary = np.unique(np.concatenate([word_numbers(text) for text in templates]))
     counts = docs.select("text").mapInArrow(partial(_count, vocabulary=vocabulary), "word long, n long")
     return {row.word % (1 << 64): row.n for row in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 
-def _templates(texts: dict[str, str], share: float, exact: bool, counts: dict[int, int]) -> list[Template]:
+def make_templates(texts: dict[str, str], share: float, exact: bool, counts: dict[int, int]) -> list[Template]:
+    """Templates of ``texts`` (text: label) that ask for a share of their words, ordered by ``counts``."""
     made = []
     for text, label in texts.items():
-        words = _hashes(text)
+        words = word_numbers(text)
         ordered = np.array(sorted({int(w) for w in words}, key=lambda w: (counts.get(w, 0), w)), np.uint64)
         made.append(Template(label, words, ordered, math.ceil(share * len(ordered) - 1e-9), exact))
     return made
 
 
-def _blocks(words: np.ndarray, template: Template) -> Iterator[tuple[int, np.ndarray, float]]:
-    """Start, words and containment of every block that holds enough of the template.
-
-    Blocks are twice as long as the template and overlap by half, so that each
-    run of the template's length lies wholly in one.
-    """
-    size = len(template.words)
-    prefix = template.ordered[: len(template.ordered) - template.needed + 1]
-    places = np.flatnonzero(np.isin(words, prefix))
-    for block in np.unique(np.concatenate([places // size, np.maximum(places // size - 1, 0)])):
-        part = words[block * size : (block + 2) * size]
-        if len(part) < template.needed:
-            continue
-        first = int(np.argmax(np.isin(prefix, part)))
-        if len(template.ordered) - first < template.needed:
-            continue
-        shared = int(np.isin(template.ordered, part).sum())
-        if shared >= template.needed:
-            yield int(block) * size, part, shared / len(template.ordered)
+def phrase_places(words: np.ndarray, template: Template) -> np.ndarray:
+    """Every place where the template's words stand one after the other, looked for around its rarest word."""
+    offset = int(np.argmax(template.words == template.ordered[0]))
+    starts = np.flatnonzero(words == template.ordered[0]) - offset
+    starts = starts[(starts >= 0) & (starts + len(template.words) <= len(words))]
+    for place, word in enumerate(template.words):
+        starts = starts[words[starts + place] == word]
+    return starts
+
+
+def highest_share(words: np.ndarray, template: Template) -> float:
+    """Largest share of the template's distinct words in any block twice its length; 0 if no block matches."""
+    reach = 2 * len(template.words)
+    rare = np.flatnonzero(np.isin(words, template.ordered[: len(template.ordered) - template.needed + 1]))
+    if len(words) < template.needed or not len(rare):
+        return 0.0
+    places = np.flatnonzero(np.isin(words, template.ordered))
+    around = np.searchsorted(places, rare + reach) - np.searchsorted(places, rare - reach, "right")
+    if around.max() < template.needed:
+        return 0.0
+    # A word counts in the blocks that start after its last place before this one and still reach this one.
+    order = np.argsort(words[places], kind="stable")
+    same = np.flatnonzero(words[places][order[1:]] == words[places][order[:-1]])
+    first = np.searchsorted(places, places - reach, "right")
+    first[order[same + 1]] = np.maximum(first[order[same + 1]], order[same] + 1)
+    ended = np.arange(len(places)) > 0
+    held = np.cumsum(np.bincount(first, minlength=len(places)) - ended)
+    best = int(held.max())
+    return best / len(template.ordered) if best >= template.needed else 0.0
 
 
 def _find(batches: Iterator[pa.RecordBatch], templates: list[Template]) -> Iterator[pa.RecordBatch]:
@@ -118,16 +130,11 @@ def _find(batches: Iterator[pa.RecordBatch], templates: list[Template]) -> Itera
             row = {"n_words": len(words), "phrases": [], "notices": []}
             if (rare[at] == words).any():
                 for template in templates:
-                    places, best = set(), 0.0
-                    for start, part, share in _blocks(words, template):
-                        best = max(best, share)
-                        if template.exact:
-                            runs = np.lib.stride_tricks.sliding_window_view(part, len(template.words))
-                            places.update((start + np.flatnonzero((runs == template.words).all(axis=1))).tolist())
                     if template.exact:
-                        row["phrases"] += [{"label": template.label, "word": place} for place in sorted(places)]
-                    elif best:
-                        row["notices"].append({"label": template.label, "share": best})
+                        row["phrases"] += [{"label": template.label, "word": place}
+                                           for place in phrase_places(words, template).tolist()]
+                    elif share := highest_share(words, template):
+                        row["notices"].append({"label": template.label, "share": share})
             rows.append(row)
         phrases = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64())]))
         notices = pa.list_(pa.struct([("label", pa.string()), ("share", pa.float64())]))
@@ -148,7 +155,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     """
     phrases, notices = phrases or PHRASES, notices or NOTICES
     counts = word_order(docs, [*phrases, *notices])
-    templates = _templates(phrases, 1.0, True, counts) + _templates(notices, share, False, counts)
+    templates = make_templates(phrases, 1.0, True, counts) + make_templates(notices, share, False, counts)
     return docs.select("doc_id", "text").mapInArrow(
         partial(_find, templates=templates),
         "doc_id long, n_words long, phrases array<struct<label: string, word: long>>, "
