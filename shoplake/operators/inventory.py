@@ -2,10 +2,11 @@
 
 The ledger's guards (a reservation needs enough available stock, a release
 enough reserved stock, ...) make each movement depend on the accepted ones
-before it, so it is the one place with a sequential fold: movements are hash
-partitioned by product, sorted within partitions (external sort, spills to
-disk) and folded by a pandas iterator that keeps only the current product's
-balances. Memory stays constant however many movements one product has.
+before it, so it is the one place with a sequential fold. Movements are range
+partitioned by product and time, sorted within partitions (external sort, spills
+to disk) and folded by a pandas iterator that keeps only the current product's
+balances. A busy product takes many partitions, which are folded at the same
+time from assumed balances and again where these prove wrong.
 
 All-or-nothing allocation couples products across requests; it is decided in
 rounds of set operations (see ``allocate_orders``).
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -152,16 +154,20 @@ def _check(kind: str, q, on: int, res: int, reason) -> str | None:
     return "unknown_kind"
 
 
-def _fold_ledger(batches):
-    current, on, res = None, 0, 0
+def _fold_ledger(batches, carried):
+    """Outcome of each movement; ``carried`` holds the balances with which a partition's first product goes on."""
+    current, on, res, first = None, 0, 0, True
     for pdf in batches:
         accepted, reasons, on_after, res_after = [], [], [], []
-        for pid, kind, q, reason, has_item, open_on, open_res in zip(
+        for pid, kind, q, reason, has_item, open_on, open_res, part in zip(
                 pdf["ProductId"], pdf["Kind"], pdf["Quantity"], pdf["Reason"], pdf["HasItem"],
-                pdf["OpenOnHand"], pdf["OpenReserved"]):
-            if pid != current:
+                pdf["OpenOnHand"], pdf["OpenReserved"], pdf["Part"]):
+            if first or pid != current:
                 current = pid
                 on, res = (int(open_on), int(open_res)) if has_item else (0, 0)
+                if first:
+                    on, res = carried.get(part, (on, res))
+                first = False
             if not has_item:
                 accepted.append(False)
                 reasons.append("unknown_product")
@@ -189,17 +195,75 @@ def _fold_ledger(batches):
             "OnHandAfter": pd.array(on_after, dtype="Int64"), "ReservedAfter": pd.array(res_after, dtype="Int64")})
 
 
+_PART_ENDS = ("Part int, FirstProduct string, LastProduct string, OpenOnHand long, OpenReserved long, "
+              "OnHandAfter long, ReservedAfter long")
+
+
+def _part_ends(batches, carried):
+    """One row for a partition: its first and last product, the first one's opening and the last one's closing balances."""
+    opening, last = None, None
+
+    def watched():
+        nonlocal opening
+        for pdf in batches:
+            if opening is None and len(pdf):
+                row = pdf.iloc[0]
+                balances = (row.OpenOnHand, row.OpenReserved) if row.HasItem else (None, None)
+                opening = (row.Part, row.ProductId, *carried.get(row.Part, balances))
+            yield pdf
+
+    for log in _fold_ledger(watched(), carried):
+        if len(log):
+            last = log.iloc[-1]
+    if last is not None:
+        part, product, on, res = opening
+        known = not pd.isna(last.OnHandAfter)
+        yield pd.DataFrame({
+            "Part": [part], "FirstProduct": [product], "LastProduct": [last.ProductId],
+            "OpenOnHand": pd.array([on], "Int64"), "OpenReserved": pd.array([res], "Int64"),
+            "OnHandAfter": pd.array([last.OnHandAfter if known else None], "Int64"),
+            "ReservedAfter": pd.array([last.ReservedAfter if known else None], "Int64")})
+
+
+def _carried_balances(rows: DataFrame) -> dict[int, tuple[int, int]]:
+    """Balances with which partitions go on with the product that the partition before ends with.
+
+    Each partition is folded from assumed balances. What it changed is then added
+    up along the partitions, and those that had assumed something else are folded
+    again. Where the guards decide as before, the change stays the same, so a well
+    stocked product is settled at once; every round settles one more partition at least.
+    """
+    carried, ends, again = {}, {}, None
+    while again is None or again:
+        wanted = rows if again is None else rows.where(F.col("Part").isin(again))
+        ends |= {end.Part: end for end in wanted.mapInPandas(partial(_part_ends, carried=carried), _PART_ENDS).collect()}
+        carried, product, balances = {}, None, None
+        for part, end in sorted(ends.items()):
+            opening = (end.OpenOnHand, end.OpenReserved)
+            if balances is not None and end.FirstProduct == product:
+                carried[part] = balances
+            product, known = end.LastProduct, end.OnHandAfter is not None
+            balances = (end.OnHandAfter, end.ReservedAfter) if known else None
+            if known and part in carried and end.FirstProduct == product:
+                balances = tuple(now + after - before for now, after, before in zip(carried[part], balances, opening))
+        again = [part for part, start in carried.items() if start != (ends[part].OpenOnHand, ends[part].OpenReserved)]
+    return carried
+
+
 def ledger_log(items: DataFrame, movements: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Every movement with its outcome and the balances after it, in (At, MovementId) order per product."""
+    """Every movement with its outcome and the balances after it, in (At, MovementId) order per product.
+
+    Movements are spread by product and time, so a busy product takes many partitions.
+    """
+    ensure_checkpoint_dir(items.sparkSession)
     opening = items.groupBy("ProductId").agg(F.sum("QuantityOnHand").alias("OpenOnHand"),
                                              F.sum("QuantityReserved").alias("OpenReserved"))
-    rows = (movements.select("MovementId", "ProductId", "Kind", "Quantity", "Reason", "At")
-                     .join(opening, "ProductId", "left")
-                     .withColumn("HasItem", F.col("OpenOnHand").isNotNull())
-                     .transform(lambda d: d.repartition(partitions, "ProductId") if partitions
-                                else d.repartition("ProductId"))
-                     .sortWithinPartitions("ProductId", "At", "MovementId"))
-    return rows.mapInPandas(_fold_ledger, LEDGER_LOG)
+    order = ["ProductId", "At", "MovementId"]
+    joined = (movements.select("MovementId", "ProductId", "Kind", "Quantity", "Reason", "At")
+              .join(opening, "ProductId", "left").withColumn("HasItem", F.col("OpenOnHand").isNotNull()))
+    spread = joined.repartitionByRange(partitions, *order) if partitions else joined.repartitionByRange(*order)
+    rows = spread.sortWithinPartitions(*order).withColumn("Part", F.spark_partition_id()).checkpoint()
+    return rows.mapInPandas(partial(_fold_ledger, carried=_carried_balances(rows)), LEDGER_LOG)
 
 
 def inventory_ledger(items: DataFrame, log: DataFrame) -> DataFrame:

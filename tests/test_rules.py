@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import types as T
 
 from shoplake.operators import carts, catalog, customers, inventory, orders, payments, silver
@@ -201,3 +203,19 @@ def test_abandoned_cart_band_edges(spark):
                                     "CustomerId string, EventTime timestamp")
     got = {(r.CustomerId, r.MinutesSinceAbandonment) for r in abandoned_carts(adds, orders_, at(45)).collect()}
     assert got == {("c3", 45), ("c4", 45)}
+
+
+@pytest.mark.parametrize("stock", [0, 30, 100_000])
+def test_busy_product_over_many_partitions_equals_one_sequence(spark, stock):
+    draw = random.Random(stock)
+    kinds = ["Reserve", "Reserve", "Release", "Fulfil", "Restock", "Adjust", None]
+    start = dt.datetime(2026, 1, 1)
+    moves = [(k, draw.choice(["busy"] * 8 + ["quiet", "unknown", None]), draw.choice(kinds),
+              draw.choice([None, 0, *range(-3, 12)]), draw.choice([None, "count"]),
+              start + dt.timedelta(seconds=k // 3)) for k in range(3000)]
+    moves = spark.createDataFrame(moves, "MovementId long, ProductId string, Kind string, Quantity int, Reason string, "
+                                         "At timestamp")
+    items = spark.createDataFrame([("busy", stock, 0), ("quiet", 5, 1), ("still", 3, 0)],
+                                  "ProductId string, QuantityOnHand int, QuantityReserved int")
+    split, whole = (inventory.ledger_log(items, moves, parts).orderBy("MovementId").collect() for parts in (12, 1))
+    assert split == whole and len(whole) == 3000
