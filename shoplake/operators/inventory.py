@@ -280,6 +280,35 @@ def inventory_ledger(items: DataFrame, log: DataFrame) -> DataFrame:
                     F.coalesce("Rejected", F.lit(0)).cast("bigint").alias("Rejected"))
 
 
+def daily_stock_history(items: DataFrame, log: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Each item's stock on every UTC day from ``first`` to ``last``, from the ledger's ``log``.
+
+    Balances are those after the day's last movement, or of the day before if it
+    had none. Accepted receipts, shipments and corrections are summed per day.
+    """
+    eve = first - dt.timedelta(days=1)
+
+    def moved(kind: str) -> F.Column:
+        return F.sum(F.when(F.col("Accepted") & (F.col("Kind") == kind), F.col("Quantity"))).alias(kind)
+
+    # Everything before the first day counts as of its eve.
+    per_day = (log.where(F.to_date("At") <= F.lit(last))
+               .groupBy("ProductId", F.greatest(F.to_date("At"), F.lit(eve)).alias("Day"))
+               .agg(F.max_by(F.struct("OnHandAfter", "ReservedAfter"), F.struct("At", "MovementId")).alias("closing"),
+                    moved("Restock"), moved("Fulfil"), moved("Adjust")))
+    days = items.select("ProductId", "QuantityOnHand", "QuantityReserved",
+                        F.explode(F.sequence(F.lit(eve), F.lit(last))).alias("Day"))
+    latest = F.last("closing", ignorenulls=True).over(Window.partitionBy("ProductId").orderBy("Day"))
+    filled = days.join(per_day, ["ProductId", "Day"], "left").withColumn("closing", latest)
+    on_hand = F.coalesce("closing.OnHandAfter", "QuantityOnHand")
+    reserved = F.coalesce("closing.ReservedAfter", "QuantityReserved")
+    return filled.where(F.col("Day") >= F.lit(first)).select(
+        "ProductId", "Day", on_hand.cast("int").alias("OnHand"), reserved.cast("int").alias("Reserved"),
+        *[F.coalesce(kind, F.lit(0)).cast("bigint").alias(name)
+          for kind, name in (("Restock", "Received"), ("Fulfil", "Shipped"), ("Adjust", "Adjusted"))],
+        (on_hand <= reserved).alias("SoldOut"))
+
+
 def inventory_turnover(items: DataFrame, log: DataFrame, balances: DataFrame) -> DataFrame:
     fulfilled = (log.where(F.col("Accepted") & (F.col("Kind") == "Fulfil")).groupBy("ProductId")
                     .agg(F.sum("Quantity").cast("bigint").alias("UnitsFulfilled")))

@@ -225,6 +225,12 @@ def run_inventory_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.inventory_turnover(items, log, inventory.inventory_ledger(items, log))
 
 
+def run_daily_stock_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock of every item on each day of the first half of 2026."""
+    items, log = ledger(spark, tables_dir, run_folder(spark, "inventory_ledger"))
+    return inventory.daily_stock_history(items, log, dt.date(2026, 1, 1), dt.date(2026, 6, 30))
+
+
 def run_allocate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allocate stock to checkout requests; final availability per product is written beside."""
     result, available = inventory.allocate_orders(_t(spark, tables_dir, "checkout_requests"),

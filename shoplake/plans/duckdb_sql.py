@@ -1139,6 +1139,22 @@ LEFT JOIN (SELECT ProductId, sum(q) AS units FROM lg WHERE ok AND kind = 'Fulfil
   ON u.ProductId = i.ProductId
 """
 
+DAILY_STOCK_HISTORY_SQL = "WITH RECURSIVE " + LEDGER_CTE + """,
+moved AS (
+  SELECT l.*, m."At"::DATE AS day FROM lg l JOIN mv m ON m.ProductId = l.ProductId AND m.i = l.i),
+calendar AS (SELECT unnest(generate_series(DATE '2026-01-01', DATE '2026-06-30', INTERVAL 1 DAY))::DATE AS Day)
+SELECT i.ProductId, c.Day, coalesce(e.oh, i.QuantityOnHand)::INTEGER AS OnHand,
+       coalesce(e.rs, i.QuantityReserved)::INTEGER AS Reserved, coalesce(s.received, 0)::BIGINT AS Received,
+       coalesce(s.shipped, 0)::BIGINT AS Shipped, coalesce(s.adjusted, 0)::BIGINT AS Adjusted,
+       coalesce(e.oh, i.QuantityOnHand) - coalesce(e.rs, i.QuantityReserved) <= 0 AS SoldOut
+FROM inventory_items i CROSS JOIN calendar c
+LEFT JOIN LATERAL (SELECT max_by(m.oh, m.i) AS oh, max_by(m.rs, m.i) AS rs FROM moved m
+                   WHERE m.ProductId = i.ProductId AND m.day <= c.Day) e ON true
+LEFT JOIN (SELECT ProductId, day, sum(q) FILTER (kind = 'Restock') AS received,
+                  sum(q) FILTER (kind = 'Fulfil') AS shipped, sum(q) FILTER (kind = 'Adjust') AS adjusted
+           FROM moved WHERE ok GROUP BY 1, 2) s ON s.ProductId = i.ProductId AND s.day = c.Day
+"""
+
 BEHAVIOUR_FACTS_SQL = "WITH " + MESSAGES_CTE + """
 SELECT ProductId, coalesce(ProductName, 'Unknown') AS ProductName, coalesce(Category, 'Uncategorized') AS Category,
        CustomerId, ViewedAt,
