@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators import silver
+
 FACT_COLUMNS = ["FactType", "Id", "EventTimestamp", "OrderId", "CustomerId", "TotalAmount", "Status", "ItemCount",
                 "PaymentId", "Amount", "PaymentMethod", "ProductId", "ProductName", "Category", "Price",
                 "QuantityChange", "QuantityAfter", "EventType"]
@@ -76,3 +78,37 @@ def encode_envelopes(facts: DataFrame) -> DataFrame:
         part = rows.select("FactType", "Id", "SourceKey", "EventTimestamp", env.alias("Envelope"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# The silver table in which each fact's id must turn up.
+_ARRIVES_IN = {"OrderEvent": silver.ORDERS, "PaymentEvent": silver.PAYMENTS, "ProductEvent": silver.PRODUCTS}
+
+
+def lost_facts(facts: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The earliest fact of every order, payment and product of which ``bronze`` has none.
+
+    Stock facts have no id of their own and are left out. Returns FactType,
+    FactKey, EventTimestamp, Amount and ``Data``, the payload that silver reads.
+    """
+    out = None
+    for fact_type, spec in _ARRIVES_IN.items():
+        values = {"ProductName": F.col("ProductName"), "ProductEventType": F.col("EventType")}
+        payload = F.struct(*[values.get(column, F.col(column)).alias(field) for column, field in spec.fields])
+        order = F.struct(F.col("EventTimestamp").isNull().alias("timeless"), F.col("EventTimestamp").alias("at"),
+                         F.col("SourceKey").try_cast("long").alias("seq"), F.col("SourceKey").alias("key"))
+        first = (facts.where((F.col("FactType") == fact_type) & F.col(spec.key).isNotNull())
+                 .groupBy(F.lit(fact_type).alias("FactType"), F.col(spec.key).alias("FactKey"))
+                 .agg(F.min(F.struct(order.alias("order"), F.col(spec.measure).alias("Amount"),
+                                     F.to_json(payload).alias("Data"))).alias("first")))
+        arrived = silver.typed_rows(bronze, spec).select(F.col(spec.key).alias("FactKey"))
+        lost = first.join(arrived, "FactKey", "left_anti").select(
+            "FactType", "FactKey", F.col("first.order.at").alias("EventTimestamp"), "first.Amount", "first.Data")
+        out = lost if out is None else out.unionByName(lost)
+    return out
+
+
+def as_bronze(lost: DataFrame) -> DataFrame:
+    """Rows of the bronze table for ``lost`` facts, which arrive now and came through no partition."""
+    return lost.select(F.col("FactType").alias("EventType"), F.col("EventTimestamp").alias("Timestamp"), "Data",
+                       F.current_timestamp().alias("EventProcessedUtcTime"), F.lit(None).cast("long").alias("PartitionId"),
+                       F.current_timestamp().alias("EventEnqueuedUtcTime"))

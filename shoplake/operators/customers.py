@@ -168,3 +168,21 @@ def churn_scores(orders: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     left = 1 - F.exp(-F.try_divide("DaysSinceLastOrder", "TypicalGapDays"))
     return scored.select("CustomerId", "Orders", "LastOrderAt", "DaysSinceLastOrder", "TypicalGapDays",
                          F.when(F.col("closed"), 1.0).otherwise(F.coalesce(left, F.lit(1.0))).alias("ChurnScore"))
+
+
+def customer_export(customers: DataFrame, records: dict[str, tuple[DataFrame, str, str]], env: DataFrame) -> DataFrame:
+    """Everything stored about each customer, one row per record: CustomerId, Source, RecordId, At and Record.
+
+    ``records`` names the tables to search, each with its customer and record id
+    columns, and ``env`` holds the stream's envelopes. Record is the row as JSON,
+    or an envelope's payload as it came. Records of unknown customers are left out.
+    """
+    found = env.select(F.get_json_object("Data", "$.CustomerId").alias("CustomerId"), F.lit("event").alias("Source"),
+                       F.concat_ws("-", "PartitionId", "SequenceNumber").alias("RecordId"),
+                       F.col("EventTime").alias("At"), F.col("Data").alias("Record"))
+    for source, (table, customer, record) in records.items():
+        at = "At" if "At" in table.columns else "CreatedAt"
+        found = found.unionByName(table.select(
+            F.col(customer).alias("CustomerId"), F.lit(source).alias("Source"), F.col(record).cast("string").alias("RecordId"),
+            F.col(at).alias("At"), F.to_json(F.struct("*")).alias("Record")))
+    return found.join(customers.select(F.col("Id").alias("CustomerId")), "CustomerId", "left_semi")

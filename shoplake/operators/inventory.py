@@ -428,3 +428,32 @@ def allocate_orders(requests: DataFrame, items: DataFrame) -> tuple[DataFrame, D
                               .select("ProductId", (F.col("opening") - F.coalesce("_used", F.lit(0)))
                                       .alias("AvailableQuantity")))
     return result, final_available
+
+
+def place_orders(requests: DataFrame, priced: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Checkout requests as orders that hold catalog stock, one after another by RequestId.
+
+    ``priced`` is what ``price_orders`` makes of the ``requests``; those it refuses
+    are 'Rejected' and become no order. An order whose stock suffices is 'Pending'
+    and holds it; any other is 'Cancelled' and holds nothing. Returns (outcome per
+    request, orders with their lines at catalog names and prices, catalog stock left).
+    """
+    stock = catalog.select("ProductId", F.coalesce("StockQuantity", F.lit(0)).alias("QuantityOnHand"),
+                           F.lit(0).alias("QuantityReserved"))
+    wanted = requests.join(priced.where("Accepted").select("RequestId"), "RequestId", "left_semi")
+    reserved, left = allocate_orders(wanted, stock)
+    held = reserved.select("RequestId", F.col("Accepted").alias("_held"), "Reason", "FailedProductId")
+    outcome = priced.join(held, "RequestId", "left").select(
+        "RequestId",
+        F.when(~F.col("Accepted"), "Rejected").when(F.col("_held"), "Pending").otherwise("Cancelled").alias("Status"),
+        F.coalesce("Error", "Reason").alias("Reason"), "FailedProductId", "TotalAmount")
+    lines = (wanted.select("RequestId", F.posexplode("Items").alias("at", "line"))
+             .select("RequestId", "at", "line.ProductId", "line.Quantity")
+             .join(catalog.select("ProductId", "Name", "Price"), "ProductId")
+             .groupBy("RequestId").agg(F.sort_array(F.collect_list(F.struct(
+                 "at", "ProductId", F.col("Name").alias("ProductName"), F.col("Price").alias("UnitPrice"), "Quantity",
+                 (F.col("Price") * F.col("Quantity")).cast("decimal(28,2)").alias("TotalPrice")))).alias("Items"))
+             .withColumn("Items", F.transform("Items", lambda line: line.dropFields("at"))))
+    orders = (wanted.select("RequestId", "CustomerId", "CustomerEmail", "CustomerName", "Notes", "RequestedAt")
+              .join(lines, "RequestId").join(outcome, "RequestId"))
+    return outcome, orders, left.withColumnRenamed("AvailableQuantity", "StockQuantity")

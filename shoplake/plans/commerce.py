@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import (api, capture, carts, catalog, customers, inventory, listing, measures, monitoring,
+from shoplake.operators import (api, baskets, capture, carts, catalog, customers, inventory, listing, measures, monitoring,
                                 orders, payments, silver)
 from shoplake.session import apply_job_settings, run_folder
+from shoplake.sources import envelopes
 from shoplake.sources.sinks import replace_table, write_table
 from shoplake.sources.tables import read_layer, read_table
 
@@ -307,3 +308,56 @@ def run_order_line_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.churn_scores(_t(spark, tables_dir, "order_docs"), _t(spark, tables_dir, "customer_docs"), AS_OF)
+
+
+def run_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.bought_together(_t(spark, tables_dir, "order_docs"))
+
+
+def run_place_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn checkout requests into orders; the orders and the catalog stock left are written as tables."""
+    folder = run_folder(spark, "placed_orders")
+    requests = _t(spark, tables_dir, "checkout_requests")
+    write_table(catalog_snapshot(spark, tables_dir), f"{folder}/catalog")
+    products = read_layer(spark, f"{folder}/catalog")
+    write_table(orders.price_orders(requests, products), f"{folder}/priced")
+    outcome, placed, left = inventory.place_orders(requests, read_layer(spark, f"{folder}/priced"), products)
+    write_table(outcome, f"{folder}/outcome")
+    write_table(placed, f"{folder}/orders")
+    write_table(left, f"{folder}/stock")
+    return read_layer(spark, f"{folder}/outcome")
+
+
+def run_recover_lost_facts(spark: SparkSession, tables_dir: str, bronze: str | None = None) -> DataFrame:
+    """Append the facts that never arrived to the table at ``bronze``, by default a copy of the landed events.
+
+    The lost facts are written before they are appended. If a run stops between
+    the two, the next one finds them again; those that have arrived are not repeated.
+    """
+    folder = run_folder(spark, "recovered_facts")
+    bronze = bronze or write_table(_t(spark, tables_dir, "bronze_events"), f"{folder}/bronze")
+    facts = (capture.order_facts(_t(spark, tables_dir, "order_docs"))
+             .unionByName(capture.payment_facts(_t(spark, tables_dir, "payment_log")))
+             .unionByName(capture.product_facts(_t(spark, tables_dir, "product_log"))))
+    write_table(capture.lost_facts(facts, read_layer(spark, bronze)), f"{folder}/lost")
+    lost = read_layer(spark, f"{folder}/lost")
+    write_table(capture.as_bronze(lost), bronze, mode="append")
+    return lost.drop("Data")
+
+
+def run_export_customer_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything stored about each customer, written in order of customer.
+
+    A customer's records so lie in one stretch of the files, and reading those of one customer skips the rest.
+    """
+    people = _t(spark, tables_dir, "customer_docs")
+    found = customers.customer_export(people, {
+        "profile": (people, "Id", "Id"),
+        "order": (_t(spark, tables_dir, "order_docs"), "CustomerId", "Id"),
+        "payment": (_t(spark, tables_dir, "payment_log"), "UserId", "Seq"),
+        "cart": (_t(spark, tables_dir, "cart_log"), "CustomerId", "Seq"),
+    }, envelopes.envelopes(_t(spark, tables_dir, "hub_messages")))
+    order = ["CustomerId", "Source", "RecordId"]
+    path = run_folder(spark, "customer_export")
+    write_table(found.repartitionByRange(*order).sortWithinPartitions(*order), path)
+    return read_layer(spark, path)

@@ -1229,3 +1229,46 @@ UNION ALL
 SELECT MovementId, ProductId, Kind, Quantity, "At", false, 'unknown_product', NULL, NULL
 FROM stock_movements WHERE ProductId NOT IN (SELECT ProductId FROM inventory_items)
 """
+
+BOUGHT_TOGETHER_SQL = """
+WITH lines AS (
+  SELECT DISTINCT Id, l.ProductId AS p FROM (SELECT Id, unnest(Items) AS l FROM order_docs) WHERE l.ProductId IS NOT NULL),
+n AS (SELECT p, count(*) AS n FROM lines GROUP BY p)
+SELECT a.p AS ProductId,
+       row_number() OVER (PARTITION BY a.p ORDER BY count(*) DESC, b.p)::INTEGER AS "Rank",
+       b.p AS OtherProductId, count(*) AS OrdersTogether, count(*) / any_value(na.n)::DOUBLE AS Confidence,
+       count(*) / any_value(na.n)::DOUBLE / (any_value(nb.n)::DOUBLE / (SELECT count(DISTINCT Id) FROM lines)) AS Lift
+FROM lines a JOIN lines b ON a.Id = b.Id AND a.p <> b.p JOIN n na ON na.p = a.p JOIN n nb ON nb.p = b.p
+GROUP BY a.p, b.p
+"""
+
+VISIT_FACTS_SQL = _hub(f"""
+SELECT v.CustomerId, v.VisitStart, v.VisitEnd, v.Source, v.Views, v.Adds, count(s.CustomerId) AS Orders,
+       coalesce(sum(s.TotalAmount), 0)::DECIMAL(28,2) AS Revenue
+FROM visits v LEFT JOIN sales s ON s.CustomerId = v.CustomerId AND s.EventTime BETWEEN v.VisitStart AND v.VisitEnd
+GROUP BY ALL
+""", f"""
+seen AS (SELECT DISTINCT EventType, EventTime, Data, {_j('CustomerId')} AS CustomerId,
+                coalesce({_j('Source')}, 'Direct') AS Source
+         FROM env WHERE EventTime IS NOT NULL
+           AND EventType IN ('ProductView', 'AddToCart', 'RemoveFromCart', 'OrderCreated')),
+breaks AS (SELECT *, coalesce(EventTime - lag(EventTime) OVER w > INTERVAL 30 MINUTE, false)::INTEGER AS fresh
+           FROM seen WHERE CustomerId IS NOT NULL WINDOW w AS (PARTITION BY CustomerId ORDER BY EventTime)),
+numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY CustomerId ORDER BY EventTime) AS visit FROM breaks),
+visits AS (SELECT CustomerId, min(EventTime) AS VisitStart, max(EventTime) AS VisitEnd,
+                  (min((EventTime, Source)) FILTER (EventType = 'ProductView'))[2] AS Source,
+                  count(*) FILTER (EventType = 'ProductView') AS Views, count(*) FILTER (EventType = 'AddToCart') AS Adds
+           FROM numbered GROUP BY CustomerId, visit)""")
+
+RECOVER_LOST_FACTS_SQL = _with("""
+SELECT FactType, FactKey, arg_min(t, (t, Seq)) AS EventTimestamp, arg_min(Amount, (t, Seq)) AS Amount
+FROM (SELECT 'OrderEvent' AS FactType, Id AS FactKey, CreatedAt AS t, 0 AS Seq, TotalAmount AS Amount FROM order_docs
+      WHERE Id NOT IN (SELECT OrderId FROM silver_orders)
+      UNION ALL
+      SELECT 'PaymentEvent', PaymentId, "At", Seq, Amount FROM payment_log
+      WHERE Action = 'Complete' AND PaymentId NOT IN (SELECT PaymentId FROM silver_payments)
+      UNION ALL
+      SELECT 'ProductEvent', ProductId, "At", Seq, Price FROM product_log
+      WHERE Action = 'Created' AND ProductId NOT IN (SELECT ProductId FROM silver_products))
+GROUP BY FactType, FactKey
+""")

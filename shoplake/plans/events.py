@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import audience, behaviour, measures, sales
+from shoplake.operators import audience, behaviour, measures, sales, visits
 from shoplake.operators.api import order_lines
 from shoplake.session import apply_job_settings, run_folder
 from shoplake.sources import envelopes as env_mod
@@ -96,6 +96,11 @@ def run_revenue_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.revenue_attribution(silver_sales(spark, tables_dir), run_behaviour_facts(spark, tables_dir))
 
 
+def run_visit_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of all customers, ended by half an hour without an event."""
+    return visits.visit_facts(stream_envelopes(spark, tables_dir), silver_sales(spark, tables_dir))
+
+
 def run_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.active_customers(stream_envelopes(spark, tables_dir))
 
