@@ -27,72 +27,49 @@ from shoplake.llm.graph import connected_components, stored
 from shoplake.llm.text import mix, set_id, shingle_set, utf8
 from shoplake.session import ensure_checkpoint_dir
 
-# Counters of the token statistics; tokens that share one count as equally common.
-_COUNTER_BITS = 21
-_PARTS = 64
 # Members of a group, about; their tokens are held together in one row.
 _GROUP = 64
 
 
-def _counters(tokens: np.ndarray) -> np.ndarray:
-    return (mix(tokens) >> np.uint64(64 - _COUNTER_BITS)).astype(np.int64)
+def _part_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of parts of a sorted set; two similar sets have one of them in common.
 
-
-def _count(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """How many texts of the task hold a token of each counter, in parts."""
-    total, held, size = np.zeros(1 << _COUNTER_BITS, np.int64), [], 0
-    for batch in batches:
-        for text in utf8(batch.column(0)):
-            held.append(_counters(shingle_set(text, shingle)))
-            size += len(held[-1])
-            if size > 1 << 20:
-                total += np.bincount(np.concatenate(held), minlength=len(total))
-                held, size = [], 0
-    if held:
-        total += np.bincount(np.concatenate(held), minlength=len(total))
-    yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()),
-                                      pa.array([part.astype(np.uint32).tobytes() for part in np.split(total, _PARTS)], pa.binary())],
-                                     ["part", "counts"])
-
-
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(*(column.to_pylist() for column in batch.columns)):
-            totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.float64)
-    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()),
-                                      pa.array([counts.tobytes() for counts in totals.values()], pa.binary())],
-                                     ["part", "counts"])
-
-
-def token_levels(docs: DataFrame, shingle: int) -> np.ndarray:
-    """How common the tokens of each counter are over all texts, as powers of two.
-
-    The table has a fixed size of a few megabytes, whatever the number of texts.
+    Similar sets differ in a known number of tokens at most. Both are cut by value
+    into more parts than that, so some parts are equal. Sizes fall into bands, and
+    similar sets lie in one band or in two next to each other; a set is cut for its
+    own band and for the next. Parts of one token or none say little and are left
+    out, as long as there are fewer of them than equal parts.
     """
-    schema = "part int, counts binary"
-    parts = (docs.select("text").mapInArrow(partial(_count, shingle=shingle), schema)
-             .repartition(_PARTS, "part").mapInArrow(_add, schema).collect())
-    levels = np.zeros((_PARTS, (1 << _COUNTER_BITS) // _PARTS), np.uint8)
-    for row in parts:
-        levels[row.part] = np.log2(np.frombuffer(row.counts, np.float64) + 1)
-    return levels.ravel()
-
-
-def _first_tokens(batches: Iterator[pa.RecordBatch], shingle: int, percent: int,
-                  levels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Name and size of each text's set, and as many of its rarest tokens as a similar set cannot all lack."""
-    for batch in batches:
-        ids, sizes, firsts = [], [], []
-        for text in utf8(batch.column(1)):
-            tokens = shingle_set(text, shingle)
-            sizes.append(len(tokens))
-            ids.append(set_id(tokens) if len(tokens) else None)
-            order = np.argsort(levels[_counters(tokens)], kind="stable")
-            firsts.append(tokens[order[: len(tokens) * (100 - percent) // 100 + 1]].view(np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()),
-             pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "set_id", "n_shingles", "firsts"])
+    # A trifle more than the ratio of sizes, so that rounding never puts a band in between.
+    step = np.log(100 / percent) + 1e-9
+    own, keys = int(np.log(len(tokens)) / step), []
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens), dtype=np.uint64)])
+    for band in (own, own + 1):
+        differ = int(2 * np.exp((band + 1) * step) * (100 - percent) / (100 + percent) + 1e-6)
+        spare = differ // 50 + 1
+        parts = differ + 1 + spare
+        edges = np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+        bounds = np.append(np.searchsorted(tokens, edges), len(tokens))
+        names = mix(np.diff(sums[bounds]) + mix(np.arange(parts, dtype=np.uint64) + (np.uint64(band) << np.uint64(40))))
+        telling = np.diff(bounds) > 1
+        keys.append(names[telling] if parts - telling.sum() <= spare else names)
+    return np.concatenate(keys)
+
+
+def _profile(batches: Iterator[pa.RecordBatch], shingle: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Name, size and part keys of each text's set."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 500):
+            part = whole.slice(at, 500)
+            ids, sizes, keys = [], [], []
+            for text in utf8(part.column(1)):
+                tokens = shingle_set(text, shingle)
+                sizes.append(len(tokens))
+                ids.append(set_id(tokens) if len(tokens) else None)
+                keys.append(_part_keys(tokens, percent).view(np.int64) if len(tokens) else None)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()),
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "set_id", "n_shingles", "keys"])
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
@@ -191,17 +168,10 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(near_head.union(across))
 
 
-def _with_company(sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``sets`` (node, size, firsts) that share an early token with one of about their size."""
-    tokens = sets.select("node", "size", F.posexplode("firsts").alias("at", "token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("texts")).where("texts > 1")
-    # Similar sets lie in one band of sizes or in two next to each other.
-    band = F.floor(F.log("size") / float(np.log(100 / percent)))
-    tokens = (tokens.join(shared, "token", "left_semi")
-              .select("node", "size", "at", "token", F.explode(F.array(band, band + 1)).alias("band")).checkpoint())
-    met = tokens.groupBy("token", "band").agg(F.count("*").alias("texts"), F.min("size").alias("low")).where("texts > 1")
-    return (tokens.join(met, ["token", "band"])
-            .where(f"(size - at) * {100 + percent} >= (size + low) * {percent}").select("node").distinct())
+def _with_company(keys: DataFrame) -> DataFrame:
+    """The nodes of ``keys`` (node, key) that have a key in common with another node."""
+    shared = keys.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    return keys.join(shared, "key", "left_semi").select("node").distinct()
 
 
 def component_rows(profiles: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -227,12 +197,12 @@ def similar_documents(docs: DataFrame, threshold: float = 0.9, shingle: int = 3)
     ensure_checkpoint_dir(docs.sparkSession)
     percent = round(threshold * 100)
     docs = docs.select("doc_id", "text")
-    find = partial(_first_tokens, shingle=shingle, percent=percent, levels=token_levels(docs, shingle))
-    profiles = docs.mapInArrow(find, "doc_id long, set_id binary, n_shingles long, firsts array<long>").checkpoint()
-    classes = (profiles.where("set_id is not null").groupBy("set_id")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("firsts").alias("firsts"),
-                    F.first("n_shingles").alias("size"))
-               .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    wanted = _with_company(classes.select("node", "size", "firsts"), percent)
-    sets = full_sets(docs, classes.join(wanted, "node").select("node", "set_id", "doc_id"), shingle)
-    return component_rows(profiles, classes.drop("firsts", "size"), linked_sets(sets, percent))
+    find = partial(_profile, shingle=shingle, percent=percent)
+    profiles = docs.mapInArrow(find, "doc_id long, set_id binary, n_shingles long, keys array<long>")
+    profiles = stored(profiles.withColumn("node", F.monotonically_increasing_id()), "set-profiles")
+    # Equal sets are one node, named after one of their rows.
+    classes = stored(profiles.where("set_id is not null").groupBy("set_id")
+                     .agg(F.min("doc_id").alias("doc_id"), F.min("node").alias("node")), "set-classes")
+    keys = profiles.join(classes.select("node"), "node", "left_semi").select("node", F.explode("keys").alias("key"))
+    wanted = classes.join(_with_company(keys), "node").select("node", "set_id", "doc_id")
+    return component_rows(profiles, classes, linked_sets(full_sets(docs, wanted, shingle), percent))

@@ -54,6 +54,21 @@ def test_similar_documents_equal_all_pairs(spark):
     assert len(set(wanted.values())) > 15
 
 
+def test_similar_sets_share_a_part():
+    rng = np.random.default_rng(3)
+    for size in [*range(1, 60), 150, 900, 4000]:
+        for percent in (80, 90):
+            tokens = rng.integers(0, 1 << 64, 2 * size, dtype=np.uint64)
+            differ = 2 * size * (100 - percent) // (100 + percent)
+            for dropped in {0, differ // 2, differ}:
+                # One set lacks some tokens of the other and has others in their place, as many as allowed.
+                added = min(differ - dropped, size)
+                one, other = np.unique(tokens[:size]), np.unique(tokens[dropped : size + added])
+                shared = len(np.intersect1d(one, other))
+                if shared * 100 >= (len(one) + len(other) - shared) * percent:
+                    assert set(groupjoin._part_keys(one, percent)) & set(groupjoin._part_keys(other, percent))
+
+
 def test_similar_documents_without_ids_or_rows(spark):
     schema = "doc_id long, text string"
     assert groupjoin.similar_documents(spark.createDataFrame([], schema)).collect() == []
