@@ -5,7 +5,10 @@ group's tokens. What a set shares with that union bounds what it can share with
 any member, so only groups that reach the threshold are opened and compared
 member by member.
 
-Tokens are ordered from rare to common. Two similar sets share one of their
+Most sets have no partner. Only those that share a whole part with another set
+are looked at (see ``_part_keys``).
+
+Their tokens are ordered from rare to common. Two similar sets share one of their
 first few tokens in that order, which is how a set finds the groups to look at.
 A set first meets the most typical member of its own group; those that are
 similar to it are one component, and only sets of different components are
