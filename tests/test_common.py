@@ -56,6 +56,13 @@ def test_next_at_or_after_matches_scan(spark, partitions):
         assert nxt == (min(later) if later else None)
 
 
+def test_next_at_or_after_takes_one_step_per_row(spark):
+    # A frame that reaches to the end of a key is summed up anew for each of its rows.
+    df = spark.createDataFrame(_rows(50), "k string, t long, v long, w long")
+    plan = next_at_or_after(df, ["k"], ["t"], "w")._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedpreceding" in plan.lower() and "unboundedfollowing" not in plan.lower()
+
+
 @pytest.mark.parametrize("partitions", [None, 6])
 def test_prefix_counts_counts_strictly_earlier_values(spark, partitions):
     rows = _rows()
