@@ -43,7 +43,7 @@ def run_unwrap_bus_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = raw_messages(spark, tables_dir)
     rows = env_mod.unwrap_messages(raw)
     quarantine = (raw.select("PartitionId", "SequenceNumber", "EnqueuedTime", "Body",
-                             env_mod.unwrap_columns(F.col("Body"))["RejectReason"].alias("RejectReason"))
+                             env_mod.reject_reason(F.col("Body")).alias("RejectReason"))
                      .where(F.col("RejectReason").isNotNull()))
     write_table(quarantine, run_folder(spark, "quarantine"))
     return rows

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shoplake.sources.envelopes import unwrap_messages
+from shoplake.sources.envelopes import envelopes, sales, unwrap_messages
 from shoplake.streaming import jobs
 
 BODIES = {
@@ -28,6 +28,13 @@ def test_odd_bodies(spark):
     assert [(r.Wrapped, r.EventType, r.RejectReason) for r in got] == [*BODIES.values()]
 
 
+def test_json_is_parsed_once_for_all_fields(spark):
+    raw = spark.createDataFrame([], "PartitionId int, SequenceNumber long, Body binary")
+    plan = sales(envelopes(raw)).where("TotalAmount > 0")._jdf.queryExecution().optimizedPlan().toString()
+    # The wrapper, the envelope and the payload.
+    assert plan.count("from_json(") == 3
+
+
 def _messages(spark, folder: str, parts: int) -> str:
     """Forty messages of one type and day and one badly encoded one, as a table of ``parts`` files."""
     good = spark.range(40).select(
