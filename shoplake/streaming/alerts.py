@@ -50,17 +50,20 @@ def open_products(events: DataFrame) -> DataFrame:
     """Alerts (see ``cart_alerts_stream``) of sessions with their ``events``, an array of (ProductId, At, Step).
 
     Step is 0 for an addition, 1 for a removal and 2 for an order, the order in
-    which events of one instant count.
+    which events of one instant count. Each step is computed once per session:
+    written into the next one, it would run again for every event.
     """
     ordered = F.array_max(F.transform(F.filter("events", lambda e: e["Step"] == 2), lambda e: e["At"]))
     later = F.array_sort(F.filter("events", lambda e: e["ProductId"].isNotNull() & (e["Step"] < 2)
                                   & (F.col("ordered").isNull() | (e["At"] > F.col("ordered")))))
     last_of_product = F.filter("later", lambda e, i: (e["Step"] == 0) & ~F.coalesce(
         F.get("later", i + 1)["ProductId"] == e["ProductId"], F.lit(False)))
-    return (events.withColumn("ordered", ordered).withColumn("later", later)
-            .select("CustomerId", F.array_max(F.transform("events", lambda e: e["At"])).alias("LastActivity"),
-                    F.transform(last_of_product, lambda e: e["ProductId"]).alias("ProductIds"))
-            .where("size(ProductIds) > 0")
+    sessions = events
+    for name, step in (("ordered", ordered), ("later", later),
+                       ("ProductIds", F.transform(last_of_product, lambda e: e["ProductId"]))):
+        sessions = env_mod.computed_once(sessions, name, step)
+    return (sessions.where("size(ProductIds) > 0")
+            .select("CustomerId", F.array_max(F.transform("events", lambda e: e["At"])).alias("LastActivity"), "ProductIds")
             .select("CustomerId", "LastActivity", (F.col("LastActivity") + F.expr("interval 30 minutes")).alias("AlertAt"),
                     "ProductIds"))
 

@@ -82,6 +82,14 @@ def test_each_abandoned_cart_is_reported_once(spark, tmp_path):
     assert run() == sorted(sessions_by_hand(rows + later)) == run()
 
 
+def test_events_of_a_session_are_sorted_once(spark):
+    sessions = spark.range(1).selectExpr("'a' as CustomerId", """transform(sequence(1, 9), k -> named_struct(
+        'ProductId', string(k % 4), 'At', timestamp_seconds(k), 'Step', if(k % 4 = 1, 1, 0))) as events""")
+    found = alerts.open_products(sessions.repartition(1))
+    assert found.first().ProductIds == ["0", "2", "3"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("array_sort(") == 1
+
+
 def test_trending_lists_equal_a_batch_count(spark, sf001, tmp_path):
     source, paths = str(tmp_path / "in"), StreamPaths(str(tmp_path / "out"))
     for folder in ("in", "parts"):
