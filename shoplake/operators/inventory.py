@@ -8,8 +8,8 @@ to disk) and folded by a pandas iterator that keeps only the current product's
 balances. A busy product takes many partitions, which are folded at the same
 time from assumed balances and again where these prove wrong.
 
-All-or-nothing allocation couples products across requests; it is decided in
-rounds of set operations (see ``allocate_orders``).
+All-or-nothing allocation couples products across requests; blocks of requests are
+decided at the same time in the same manner (see ``allocate_orders``).
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from __future__ import annotations
 import datetime as dt
 import sys
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -29,7 +31,7 @@ from shoplake.operators.common import running_sum
 from shoplake.session import ensure_checkpoint_dir
 
 
-# The ledger fold and the allocation tail run as pandas functions inside
+# The ledger fold and the allocation of a block run as pandas functions inside
 # tasks. Shipping this module's functions by value lets executors run them
 # without the package installed on every node.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -321,24 +323,67 @@ def inventory_turnover(items: DataFrame, log: DataFrame, balances: DataFrame) ->
                     F.when(mean != 0, units / mean).cast("double").alias("Turnover"))
 
 
-def allocate_orders(requests: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+# Demand rows that one task decides in order, about.
+_BLOCK_ROWS = 50_000
+
+
+def _reserve(block: pd.DataFrame) -> pd.DataFrame:
+    """Decides a block's requests one after another; each takes all its stock or none."""
+    block = block.sort_values("RequestId")
+    left = dict(zip(block["ProductId"], block["opening"]))
+    accepted = []
+    for _, rows in groupby(zip(block["RequestId"], block["ProductId"], block["demand"]), itemgetter(0)):
+        wanted = [(product, units) for _, product, units in rows]
+        fits = all(units <= left[product] for product, units in wanted)
+        if fits:
+            for product, units in wanted:
+                left[product] -= units
+        accepted += [fits] * len(wanted)
+    return block[["block", "RequestId", "ProductId", "demand"]].assign(accepted=accepted)
+
+
+def _short_requests(demand: DataFrame, blocks: int | None) -> DataFrame:
+    """RequestIds of ``demand`` (RequestId, ProductId, demand, opening) that do not find all their stock.
+
+    Requests are cut into blocks by RequestId, which are decided at the same time
+    from the stock that each is assumed to find. What the blocks took is then
+    added up, and those that had assumed something else are decided again. The
+    first of them finds its true stock, so every round settles one more block at
+    least; where decisions stay the same, later blocks are settled with it.
+    """
+    blocks = blocks or demand.count() // _BLOCK_ROWS + 1
+    rows = demand.repartitionByRange(blocks, "RequestId").withColumn("block", F.spark_partition_id()).checkpoint()
+
+    def decided(some: DataFrame, stock: DataFrame) -> DataFrame:
+        return (some.drop("opening").join(stock.select("block", "ProductId", "opening"), ["block", "ProductId"])
+                .groupBy("block").applyInPandas(
+                    _reserve, "block int, RequestId long, ProductId string, demand long, accepted boolean"))
+
+    earlier = Window.partitionBy("ProductId").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # More than a block asks for makes no difference to it, nor does a stock below zero.
+    finds = F.greatest(F.lit(0), F.least("asked", F.col("total") - F.coalesce(F.sum("used").over(earlier), F.lit(0))))
+    stock = (rows.groupBy("block", "ProductId").agg(F.sum("demand").alias("asked"), F.max("opening").alias("total"))
+             .select("*", F.col("asked").alias("used"), F.lit(None).cast("long").alias("opening")))
+    while True:
+        stock = stock.withColumnRenamed("opening", "assumed").withColumn("opening", finds).checkpoint()
+        again = [row.block for row in stock.where("not assumed <=> opening").select("block").distinct().collect()]
+        if not again:
+            return decided(rows, stock).where("not accepted").select("RequestId").distinct()
+        taken = (decided(rows.where(F.col("block").isin(again)), stock).groupBy("block", "ProductId")
+                 .agg(F.sum(F.when(F.col("accepted"), F.col("demand")).otherwise(0)).alias("taken")))
+        stock = (stock.join(taken, ["block", "ProductId"], "left")
+                 .select("block", "ProductId", "asked", "total", F.coalesce("taken", "used").alias("used"), "opening"))
+
+
+def allocate_orders(requests: DataFrame, items: DataFrame, blocks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """All-or-nothing stock reservation for requests in RequestId order.
 
     Returns (per-request outcome, final available quantity per product).
 
     Requests couple products, so one running sum per product is not enough:
-    a rejected request consumes nothing. Decisions are made in rounds over
-    (request, product) demand rows. For an undecided request, the stock left
-    by earlier accepted requests is an upper bound on what it will find, and
-    that minus the demand of earlier undecided requests a lower bound: it is
-    accepted when every product fits under the lower bound and rejected when
-    some product fails under the upper bound. The earliest undecided request
-    is always settled, so the rounds end with the sequential answer; each
-    round is a skew-proof running sum and the decisions are checkpointed.
-    Requests before the earliest undecided one are final: their accepted
-    demand is folded into the opening stock and they leave the working set,
-    so later rounds only touch the still-contended tail. Products whose stock
-    covers all that is asked of them can reject nobody and take no part.
+    a rejected request consumes nothing. They are decided in ``blocks`` of
+    consecutive requests (see ``_short_requests``). Products whose stock covers
+    all that is asked of them can reject nobody and take no part.
     """
     spark = requests.sparkSession
     ensure_checkpoint_dir(spark)
@@ -362,49 +407,10 @@ def allocate_orders(requests: DataFrame, items: DataFrame) -> tuple[DataFrame, D
                    .agg(F.sum("Quantity").cast("long").alias("demand"), F.first("opening").alias("opening")))
     candidates = demand.select("RequestId").distinct().join(bad, "RequestId", "left_anti")
     demand = demand.join(candidates, "RequestId").checkpoint()
-    # ``work`` holds the contested demand of requests from the frontier (the
-    # earliest undecided request) on, with ``opening`` already lowered by the
-    # accepted demand before it; ``settled`` collects final decisions.
     contested = (demand.groupBy("ProductId").agg(F.sum("demand").alias("asked"), F.max("opening").alias("stock"))
                        .where("asked > stock").select("ProductId"))
-    work = demand.join(contested, "ProductId", "left_semi").checkpoint()
-    open_requests = work.select("RequestId").distinct().withColumn("open", F.lit(True))
-    undecided = (candidates.join(open_requests, "RequestId", "left")
-                           .select("RequestId", F.when(F.col("open").isNull(), F.lit(True)).alias("acc")).checkpoint())
-    settled = None
-    first_round = True
-    while True:
-        state = undecided.agg(F.count_if(F.col("acc").isNull()).alias("open"),
-                              F.min(F.when(F.col("acc").isNull(), F.col("RequestId"))).alias("frontier")).first()
-        if state["open"] == 0:
-            break
-        if not first_round:
-            frontier = state["frontier"]
-            done = undecided.where(F.col("RequestId") < frontier)
-            used = (work.join(done.where(F.col("acc")), "RequestId").groupBy("ProductId")
-                        .agg(F.sum("demand").alias("_used")))
-            work = (work.where(F.col("RequestId") >= frontier).join(used, "ProductId", "left")
-                        .withColumn("opening", F.col("opening") - F.coalesce("_used", F.lit(0))).drop("_used")
-                        .checkpoint())
-            settled = done if settled is None else settled.unionByName(done)
-            undecided = undecided.where(F.col("RequestId") >= frontier)
-        first_round = False
-        live = work.join(undecided.where(F.col("acc").isNull() | F.col("acc")), "RequestId")
-        live = (live.withColumn("acc_d", F.when(F.col("acc"), F.col("demand")).otherwise(F.lit(0)))
-                    .withColumn("und_d", F.when(F.col("acc").isNull(), F.col("demand")).otherwise(F.lit(0))))
-        sums = running_sum(live, ["ProductId"], ["RequestId"], ["acc_d", "und_d"])
-        upper = F.col("opening") - F.col("acc_d_before")
-        lower = upper - F.col("und_d_before")
-        verdict = (sums.where(F.col("acc").isNull()).groupBy("RequestId")
-                       .agg(F.bool_and(F.col("demand") <= lower).alias("fits"),
-                            F.bool_or(F.col("demand") > upper).alias("fails"))
-                       .select("RequestId", F.when(F.col("fits"), F.lit(True))
-                                             .when(F.col("fails"), F.lit(False)).alias("new")))
-        undecided = (undecided.join(verdict, "RequestId", "left")
-                              .select("RequestId", F.coalesce("acc", "new").alias("acc"))
-                              .checkpoint())
-    decided = undecided if settled is None else settled.unionByName(undecided)
-    accepted = decided.where(F.col("acc")).select("RequestId")
+    short = _short_requests(demand.join(contested, "ProductId", "left_semi"), blocks)
+    accepted = candidates.join(short, "RequestId", "left_anti").checkpoint()
     pairs = (lines.where(F.col("opening").isNotNull()).select("RequestId", "ProductId", "opening").distinct()
                   .join(demand.join(accepted, "RequestId").select("RequestId", "ProductId", "demand"),
                         ["RequestId", "ProductId"], "left")

@@ -100,6 +100,31 @@ def test_long_chain_of_contention_converges(spark):
     assert spark_result(spark, requests, items) == expected
 
 
+def test_a_long_chain_takes_few_jobs(spark):
+    # Each request shares a product with the next one, so every decision turns the following one round.
+    requests = spark.createDataFrame([(i, [(f"p{i}", 1), (f"p{i + 1}", 1)]) for i in range(200)], REQ)
+    items = spark.createDataFrame([(f"p{i}", 1, 0) for i in range(201)], ITEM)
+    spark.sparkContext.setJobGroup("chain", "allocation")
+    try:
+        got = spark_result(spark, requests, items)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {request for request, (accepted, *_) in got.items() if accepted} == set(range(0, 200, 2))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 100
+
+
+@pytest.mark.parametrize("blocks", [2, 9])
+def test_blocks_agree_with_one_after_another(spark, blocks):
+    rows = [(i, [("p", 1 + i * 7 % 5), (f"q{i % 3}", 1 + i % 2)]) for i in range(120)]
+    requests = spark.createDataFrame(rows, REQ)
+    items = spark.createDataFrame([("p", 90, 0), ("q0", 9, 0), ("q1", 30, 4), ("q2", 3, 5)], ITEM)
+    stock: dict = defaultdict(int)
+    expected = sequential(requests.toPandas(), items.toPandas(), stock)
+    result, available = allocate_orders(requests, items, blocks)
+    assert {r.RequestId: (r.Accepted, r.Reason, r.FailedProductId) for r in result.collect()} == expected
+    assert {r.ProductId: r.AvailableQuantity for r in available.collect()} == stock
+
+
 def test_final_availability_matches_sequential_model(spark, data_dir):
     path = os.path.join(data_dir, "sf0.01")
     requests = spark.read.parquet(f"{path}/checkout_requests.parquet")
