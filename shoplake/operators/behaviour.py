@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import mean_half_up, utc_day
 from shoplake.operators.common import next_at_or_after, running_sum
+from shoplake.session import ensure_checkpoint_dir
 from shoplake.sources import envelopes as env_mod
 
 GENERATED_SESSION_PREFIX = "generated-session-"
@@ -152,6 +153,9 @@ def recommend_products(views: DataFrame, adds: DataFrame, lines: DataFrame, n: i
                 .agg(F.max(F.struct("EventTime", "Category"))["Category"].alias("Category")))
     interest = (signals.where("CustomerId is not null and ProductId is not null").groupBy("CustomerId", "ProductId")
                 .agg(F.sum("weight").alias("weight"), F.max("ordered").alias("ordered")).join(category, "ProductId"))
+    # Favourites, popularity and past orders all start from here.
+    ensure_checkpoint_dir(interest.sparkSession)
+    interest = interest.checkpoint()
     favourite = (interest.groupBy("CustomerId", "Category")
                  .agg(F.sum("weight").alias("weight"), F.count_if("ordered").alias("had"))
                  .groupBy("CustomerId").agg(F.max(F.struct("weight", "Category", "had")).alias("best"))

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake import schemas
 from shoplake.operators import audience, behaviour, measures, sales, visits
 from shoplake.operators.api import order_lines
 from shoplake.session import apply_job_settings, run_folder
@@ -128,9 +129,13 @@ def run_sales_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five products for each customer, from views, cart adds and order lines."""
-    env = stream_envelopes(spark, tables_dir)
-    adds = env_mod.cart_events(env).where(F.col("EventType") == "AddToCart")
-    return behaviour.recommend_products(env_mod.product_views(env), adds,
+    # Cart adds have the fields of a view that count here, so one pass reads both from the messages.
+    found = env_mod.parse_payload(env_mod.of_type(stream_envelopes(spark, tables_dir), "ProductView", "AddToCart"),
+                                  schemas.PRODUCT_VIEW)
+    path = write_table(found.select("EventType", "CustomerId", "ProductId", "Category", "EventTime"),
+                       run_folder(spark, "product_interest"))
+    found = spark.read.parquet(path)
+    return behaviour.recommend_products(env_mod.of_type(found, "ProductView"), env_mod.of_type(found, "AddToCart"),
                                         order_lines(read_table(spark, tables_dir, "order_docs")))
 
 

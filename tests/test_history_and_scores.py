@@ -59,3 +59,19 @@ def test_recommendations_leave_out_what_was_ordered(spark):
     rows = behaviour.recommend_products(views, adds, lines, n=2).sort("CustomerId", "Rank").collect()
     assert [(r.CustomerId, r.Rank, r.ProductId) for r in rows] == [
         ("a", 1, "p2"), ("a", 2, "p0"), ("b", 1, "p1"), ("b", 2, "p2"), ("c", 1, "p1"), ("c", 2, "p2")]
+
+
+def test_recommendations_read_events_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    kind = "CustomerId string, ProductId string, Category string, EventTime timestamp"
+    lines = spark.createDataFrame([("a", "p1")], "CustomerId string, ProductId string").mapInArrow(
+        counted, "CustomerId string, ProductId string")
+    views = spark.createDataFrame([("a", f"p{k}", "lamps", dt.datetime(2026, 1, 1)) for k in range(4)], kind)
+    assert behaviour.recommend_products(views, views.limit(0), lines).count() == 3
+    assert reads.value == 1
