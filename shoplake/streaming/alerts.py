@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.behaviour import rank_views
 from shoplake.sources import envelopes as env_mod
 from shoplake.streaming.jobs import StreamPaths, envelope_stream
-from shoplake.streaming.sinks import batch_writer, read_batches, run_to_end, start_append, start_foreach
+from shoplake.streaming.sinks import batch_writer, read_batch, read_batches, run_to_end, start_append, start_foreach
 
 LATENESS = "4 days"
 # One microsecond more than the longest break, since a window's end is outside it.
@@ -90,20 +90,45 @@ def cart_alerts_stream(spark: SparkSession, source_dir: str, paths: StreamPaths,
     return read_batches(spark, paths.table("cart_alerts"), ALERT).select("CustomerId", "LastActivity", "AlertAt", "ProductIds")
 
 
+def trending_lists(known: DataFrame, earlier: DataFrame, most: int) -> DataFrame:
+    """The ``most`` viewed products of each hour that ends after all of ``earlier``, up to the last end in ``known``.
+
+    Both hold (WindowEnd, product, ViewCount) for steps of five minutes; ``earlier`` is the part of
+    ``known`` whose lists are written.
+    """
+    end = F.col("WindowStart")
+    written = earlier.agg(F.coalesce(F.max("WindowEnd"), F.timestamp_seconds(F.lit(0)))).scalar()
+    counts = (known.where("product is not null")
+              .select(F.explode(F.expr("sequence(WindowEnd, WindowEnd + interval 55 minutes, interval 5 minutes)"))
+                      .alias("WindowStart"), "product.*", "ViewCount")
+              .where((end > written) & (end <= known.agg(F.max("WindowEnd")).scalar()))
+              .groupBy("WindowStart", "ProductId", "ProductName").agg(F.sum("ViewCount").alias("ViewCount")))
+    return rank_views(counts, most).withColumnRenamed("WindowStart", "WindowEnd")
+
+
 def trending_products_stream(spark: SparkSession, source_dir: str, paths: StreamPaths, most: int = 10,
                              max_files: int | None = None, available_now: bool = True) -> DataFrame:
     """The products viewed most in the past hour, drawn up every five minutes: WindowEnd, Rank, product, ViewCount."""
     views = env_mod.product_views(envelope_stream(spark, source_dir, max_files)).select("EventTime", "ProductId", "ProductName",
                                                                                       F.lit(1).alias("view"))
-    counts = (_with_clock(views.where("EventTime is not null"), paths)
-              .groupBy(F.window("EventTime", "1 hour", "5 minutes").alias("hour"), "ProductId", "ProductName")
+    hours = _with_clock(views.where("EventTime is not null"), paths).select(
+        "*", F.window("EventTime", "1 hour", "5 minutes").alias("hour"))
+    # The state counts a view in the first of its twelve lists. Of the others it only
+    # keeps, in one row without a product, that they are due.
+    first = F.col("hour.end") <= F.col("EventTime") + F.expr("interval 5 minutes")
+    counts = (hours.groupBy("hour", F.when(first, F.struct("ProductId", "ProductName")).alias("product"))
               .agg(F.count("view").alias("ViewCount")).where("ViewCount > 0")
-              .select(F.col("hour.end").alias("WindowStart"), "ProductId", "ProductName", "ViewCount"))
-    write = batch_writer(paths.table("trending_products"))
+              .select(F.col("hour.end").alias("WindowEnd"), "product", "ViewCount"))
+    write, keep = batch_writer(paths.table("trending_products")), batch_writer(paths.table("trending_counts"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # All counts of a window come in the batch that closes it, so lists are complete.
-        write(rank_views(batch, most).withColumnRenamed("WindowStart", "WindowEnd"), batch_id)
+        earlier = read_batch(batch.sparkSession, paths.table("trending_counts"), batch_id - 1, batch.schema)
+        closed = batch.persist()
+        known = earlier.unionByName(closed)
+        write(trending_lists(known, earlier, most), batch_id)
+        keep(known.where(F.col("WindowEnd") > known.agg(F.max("WindowEnd") - F.expr("interval 1 hour")).scalar()), batch_id)
+        closed.unpersist()
 
     query = start_foreach(counts, paths.checkpoint("trending_products"), handle, available_now=available_now)
     if available_now:

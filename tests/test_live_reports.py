@@ -108,6 +108,23 @@ def test_trending_lists_equal_a_batch_count(spark, sf001, tmp_path):
     assert full.exceptAll(hourly).count() == hourly.exceptAll(full).count() == 0
 
 
+def test_a_view_is_kept_once_until_its_lists_are_due(spark, tmp_path, monkeypatch):
+    # Made-up messages: a hundred products, each viewed once within a minute.
+    data = "to_json(named_struct('ProductId', concat('p', id)))"
+    spark.range(100).selectExpr(
+        "id as SequenceNumber", "id as Offset", "timestamp_seconds(1767225600) as EnqueuedTime", "0 as PartitionId",
+        "'k' as PartitionKey", f"""encode(to_json(named_struct('EventType', 'ProductView', 'EventTime',
+            '2026-01-01T00:00:30Z', 'Data', {data})), 'UTF-8') as Body""").write.parquet(str(tmp_path / "hub_messages.parquet"))
+    queries, paths = [], StreamPaths(str(tmp_path / "out"))
+    monkeypatch.setattr(alerts, "run_to_end", lambda query: (queries.append(query), query.awaitTermination()))
+    alerts.trending_products_stream(spark, str(tmp_path), paths)
+    # A row per view and per later list; the clock's first tick has twelve more.
+    assert max(p.stateOperators[0].numRowsTotal for p in queries[0].recentProgress) == 100 + 11 + 12
+    alerts.close(spark, paths)
+    found = alerts.trending_products_stream(spark, str(tmp_path), paths)
+    assert found.count() == 120 and found.select("WindowEnd").distinct().count() == 12
+
+
 def test_totals_survive_a_replayed_batch(spark, tmp_path):
     path = str(tmp_path / "totals")
     first, second = (spark.createDataFrame(rows, "k string, n long") for rows in ([("a", 1), (None, 2)], [("a", 5), ("b", 7)]))
