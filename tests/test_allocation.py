@@ -125,6 +125,18 @@ def test_blocks_agree_with_one_after_another(spark, blocks):
     assert {r.ProductId: r.AvailableQuantity for r in available.collect()} == stock
 
 
+def test_stock_left_after_a_long_chain_takes_few_jobs(spark):
+    requests = spark.createDataFrame([(i, [(f"p{i}", 1), (f"p{i + 1}", 1)]) for i in range(101)], REQ)
+    items = spark.createDataFrame([(f"p{i}", 1, 0) for i in range(103)], ITEM)
+    spark.sparkContext.setJobGroup("stock", "allocation")
+    try:
+        left = {r.ProductId: r.AvailableQuantity for r in allocate_orders(requests, items)[1].collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {product for product, units in left.items() if units} == {"p102"}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("stock")) < 100
+
+
 def test_final_availability_matches_sequential_model(spark, data_dir):
     path = os.path.join(data_dir, "sf0.01")
     requests = spark.read.parquet(f"{path}/checkout_requests.parquet")
