@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.graph import connected_components, stored
@@ -32,6 +32,8 @@ from shoplake.session import ensure_checkpoint_dir
 
 # Members of a group, about; their tokens are held together in one row.
 _GROUP = 64
+# Bits that mark the wanted documents; with more documents than bits, more texts than needed travel.
+_MARKS = 1 << 25
 
 
 def _part_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
@@ -90,10 +92,25 @@ def _whole_sets(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.
                                              ["node", "shingles"])
 
 
+def likely_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``wanted``, and a few others.
+
+    A bitmap of hashed ids, whose size is fixed, goes to the texts, so that a join
+    afterwards need not move the texts of all documents.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(_MARKS))
+    marks = (wanted.groupBy(F.bitmap_bucket_number(mark).alias("_part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("_bits")))
+    at = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.join(F.broadcast(marks), F.bitmap_bucket_number(mark) == F.col("_part"))
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(docs.columns))
+
+
 def full_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     """Rows (node, shingles) for ``wanted`` (node, set_id, doc_id), stored."""
     wanted = stored(wanted, "wanted-sets")
-    sets = (docs.join(wanted, "doc_id").select("node", "set_id", "text")
+    sets = (likely_rows(docs, wanted).join(wanted, "doc_id").select("node", "set_id", "text")
             .mapInArrow(partial(_whole_sets, shingle=shingle), "node long, shingles array<long>"))
     sets = stored(sets, "full-sets")
     repeated = sets.groupBy("node").count().where("count > 1").limit(1).count()
@@ -171,10 +188,15 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(near_head.union(across))
 
 
-def _with_company(keys: DataFrame) -> DataFrame:
-    """The nodes of ``keys`` (node, key) that have a key in common with another node."""
-    shared = keys.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1")
-    return keys.join(shared, "key", "left_semi").select("node").distinct()
+def with_company(profiles: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``classes`` (node, set_id, doc_id) that have a key of ``profiles`` (set_id, keys) in common with another one."""
+    name = F.xxhash64("set_id").alias("name")
+    keys = profiles.where("set_id is not null").select(name, F.explode("keys").alias("key"))
+    # Copies hold the same name, so they are no company.
+    every = Window.partitionBy("key")
+    names = (keys.select("name", (F.min("name").over(every) < F.max("name").over(every)).alias("shared"))
+             .where("shared").select("name").distinct())
+    return classes.select("node", "set_id", "doc_id", name).join(names, "name", "left_semi").drop("name")
 
 
 def component_rows(profiles: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -206,6 +228,5 @@ def similar_documents(docs: DataFrame, threshold: float = 0.9, shingle: int = 3)
     # Equal sets are one node, named after one of their rows.
     classes = stored(profiles.where("set_id is not null").groupBy("set_id")
                      .agg(F.min("doc_id").alias("doc_id"), F.min("node").alias("node")), "set-classes")
-    keys = profiles.join(classes.select("node"), "node", "left_semi").select("node", F.explode("keys").alias("key"))
-    wanted = classes.join(_with_company(keys), "node").select("node", "set_id", "doc_id")
-    return component_rows(profiles, classes, linked_sets(full_sets(docs, wanted, shingle), percent))
+    sets = full_sets(docs, with_company(profiles, classes), shingle)
+    return component_rows(profiles, classes, linked_sets(sets, percent))

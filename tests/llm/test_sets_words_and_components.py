@@ -69,6 +69,19 @@ def test_similar_sets_share_a_part():
                     assert set(groupjoin._part_keys(one, percent)) & set(groupjoin._part_keys(other, percent))
 
 
+def test_few_texts_travel_to_a_short_list(spark):
+    docs = spark.range(-500, 4500).selectExpr("id doc_id", "'some text' text")
+    found = {r.doc_id for r in groupjoin.likely_rows(docs, docs.where("doc_id % 50 = 0").select("doc_id")).collect()}
+    assert found >= set(range(-500, 4500, 50)) and len(found) < 110
+
+
+def test_company_is_another_set_with_the_same_key(spark):
+    rows = [(1, b"a", [1, 2]), (2, b"a", [1, 2]), (3, b"b", [3, 4]), (4, b"c", [4]), (5, b"d", []), (6, None, None)]
+    profiles = spark.createDataFrame(rows, "doc_id long, set_id binary, keys array<long>")
+    classes = profiles.where("doc_id not in (2, 6)").selectExpr("doc_id as node", "set_id", "doc_id")
+    assert {r.node for r in groupjoin.with_company(profiles, classes).collect()} == {3, 4}
+
+
 def test_similar_documents_without_ids_or_rows(spark):
     schema = "doc_id long, text string"
     assert groupjoin.similar_documents(spark.createDataFrame([], schema)).collect() == []
