@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.groupjoin import component_rows, full_sets, linked_sets
+from shoplake.llm.groupjoin import component_rows, full_sets, linked_sets, with_company
 from shoplake.llm.text import mix, set_id, shingle_set, utf8
 from shoplake.session import ensure_checkpoint_dir
 
@@ -59,7 +59,7 @@ def _profile(batches: Iterator[pa.RecordBatch], shingle: int, bands: int, rows:
             keys.append(total.view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(ids, pa.binary()), pa.array(sizes, pa.int64()),
-             pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "set_id", "n_shingles", "buckets"])
+             pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "set_id", "n_shingles", "keys"])
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.85, shingle: int = 5, bands: int = 24,
@@ -77,14 +77,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.85, shingle: int = 5,
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     profiles = docs.mapInArrow(partial(_profile, shingle=shingle, bands=bands, rows=rows),
-                               "doc_id long, set_id binary, n_shingles long, buckets array<long>").checkpoint()
-    classes = (profiles.where("set_id is not null").groupBy("set_id")
-               .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
+                               "doc_id long, set_id binary, n_shingles long, keys array<long>").checkpoint()
+    classes = (profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
                .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    members = classes.select("node", F.explode("buckets").alias("bucket"))
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
-    wanted = members.join(crowded, "bucket", "left_semi").select("node").distinct()
-    sets = full_sets(docs, classes.join(wanted, "node").select("node", "set_id", "doc_id"), shingle)
-    links = linked_sets(sets, round(threshold * 100))
-    return (component_rows(profiles, classes.drop("buckets"), links)
+    links = linked_sets(full_sets(docs, with_company(profiles, classes), shingle), round(threshold * 100))
+    return (component_rows(profiles, classes, links)
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
