@@ -1,8 +1,7 @@
 """Passages that several documents share, edits included, by chaining word seeds.
 
-Seeds are runs of four words, two thirds of them, chosen by their hash alone, so
-that every document chooses the same ones: fifty words of which each fifth one was
-replaced still hold six or so. A seed links its document to three earlier
+Every run of four words is a seed: fifty words of which each fifth one was
+replaced still hold ten. A seed links its document to three earlier
 ones at most: the first that has it, the first that has the words around it as
 well, and the last before this one. A passage in many documents so costs a few
 links per document, not one per pair. Links between two documents are
@@ -22,11 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.graph import stored
+from shoplake.llm.groupjoin import likely_rows
 from shoplake.llm.text import ALPHANUMERIC, shingle_hashes, utf8, word_hashes
 
 _SEED_WORDS = 4
-# One run in so many is no seed.
-_SKIPPED = 3
 # Words around a seed, itself included, that a document with more than the same phrase shares.
 _AROUND = 24
 # Words without a link after which a chain is aligned in two parts.
@@ -41,7 +39,7 @@ _CHAINS = "array<struct<first_id: long, here: array<int>, there: array<int>>>"
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two thirds of the runs of four words, chosen by their hash; a spot is a place and 16 bits for the words around it."""
+    """All runs of four words and their places; the lower 16 bits of ``run`` stand for the words around it."""
     for whole in batches:
         for at in range(0, whole.num_rows, 500):
             batch = whole.slice(at, 500)
@@ -51,16 +49,15 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(words) < _SEED_WORDS:
                     continue
                 runs, around = shingle_hashes(words, _SEED_WORDS), shingle_hashes(words, _AROUND)
-                places = np.flatnonzero(runs % np.uint64(_SKIPPED) != 0)
+                places = np.arange(len(runs))
                 around = around[np.clip(places - (_AROUND - _SEED_WORDS) // 2, 0, len(around) - 1)]
-                # Short hashes and few columns travel cheaper; what the hashes mix up does not chain or align.
-                spots = places << 16 | (around >> np.uint64(48)).view(np.int64)
-                for column, values in zip(columns, (np.full(len(places), doc), (runs[places] >> np.uint64(16)).view(np.int64),
-                                                    spots)):
+                # Short hashes in one column travel cheaper; what they mix up does not chain or align.
+                marked = (runs >> np.uint64(16) << np.uint64(16) | around >> np.uint64(48)).view(np.int64)
+                for column, values in zip(columns, (np.full(len(places), doc), marked, places)):
                     column.append(values)
             if columns[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in columns],
-                                                 ["doc_id", "run", "spot"])
+                                                 ["doc_id", "run", "place"])
 
 
 def _group_starts(changes: np.ndarray) -> np.ndarray:
@@ -80,8 +77,8 @@ def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(rows[0]):
             continue
         known = len(held[0]) if held else 0
-        docs, runs, spots = rows = [np.concatenate(pair) for pair in zip(held, rows)] if held else rows
-        around, places = spots & 0xFFFF, spots >> 16
+        docs, marked, places = rows = [np.concatenate(pair) for pair in zip(held, rows)] if held else rows
+        around, runs = marked & 0xFFFF, marked >> 16
         first = _group_starts(np.append(True, runs[1:] != runs[:-1]))
         order = np.lexsort((around, runs))
         alike = np.empty(len(order), np.int64)
@@ -102,8 +99,9 @@ def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(docs: DataFrame) -> DataFrame:
     """Seeds, each linked to up to three earlier documents that have it; the upper half of ``spots`` is the own place."""
-    return (docs.mapInArrow(_seeds, "doc_id long, run long, spot long").repartition("run")
-            .sortWithinPartitions("run", "doc_id", "spot")
+    run = F.shiftright("run", 16)
+    return (docs.mapInArrow(_seeds, "doc_id long, run long, place long").repartition(run)
+            .sortWithinPartitions(run, "doc_id", "place")
             .mapInArrow(_partners, "doc_id long, first_id long, spots long"))
 
 
@@ -271,7 +269,7 @@ def shared_passages(docs: DataFrame, least: int = 50, share: float = 0.8) -> Dat
                     .select("doc_id", F.inline("chains")), "chains")
     wanted = stored(chains.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct(), "chained-texts")
     # Both joins read the texts under the same names, so that one exchange serves them.
-    docs = docs.join(wanted, "doc_id", "left_semi")
+    docs = likely_rows(docs, wanted)
     pairs = chains.join(docs, "doc_id").alias("pair").join(docs.alias("first"), F.expr("first_id = first.doc_id"))
     return (pairs.select("pair.doc_id", "first_id", "here", "there", "pair.text", F.col("first.text").alias("other"))
             .mapInArrow(partial(_align, least=least, share=share),

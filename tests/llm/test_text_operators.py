@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shoplake.llm import bpe, decontaminate, groupjoin, langid, licenses, minhash, packing, passages, quality
+from shoplake.llm.text import ALPHANUMERIC, shingle_hashes, word_hashes
 
 SCHEMA = "doc_id long, text string, source string, hits int"
 
@@ -302,6 +303,18 @@ def test_short_passages_with_many_edits(spark, every):
     assert {(r.doc_id, r.first_id) for r in found} == {(100 + k, k) for k in range(20)}
 
 
+@pytest.mark.parametrize("rest", [0, 1, 2])
+def test_edited_passage_is_found_whatever_its_runs_hash_to(spark, rest):
+    # Each fifth word differs, and the hashes of all runs that are left have the same remainder.
+    def run_hash(run):
+        return shingle_hashes(word_hashes(" ".join(run).encode(), ALPHANUMERIC)[0], 4)[0]
+
+    runs = [run for run in (words(k, 4) for k in range(100)) if run_hash(run) % np.uint64(3) == rest][:12]
+    first, second = (" ".join(word for k, run in enumerate(runs) for word in [*run, f"{name}{k}"]) for name in ("old", "new"))
+    found = passages.shared_passages(frame(spark, [(1, first), (2, second)])).collect()
+    assert [(r.doc_id, r.first_id, r.n_words) for r in found] == [(2, 1, 59)]
+
+
 def test_passage_whose_halves_stand_alone_in_earlier_documents(spark):
     passage = words(1, 60)
     texts = {1: words(2, 40) + passage[:30] + words(3, 40), 2: words(4, 40) + passage[30:] + words(5, 40),
