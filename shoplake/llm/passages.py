@@ -22,11 +22,17 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.graph import stored
 from shoplake.llm.groupjoin import likely_rows
-from shoplake.llm.text import ALPHANUMERIC, shingle_hashes, utf8, word_hashes
+from shoplake.llm.text import ALPHANUMERIC, mix, shingle_hashes, utf8, word_hashes
 
 _SEED_WORDS = 4
 # Words around a seed, itself included, that a document with more than the same phrase shares.
 _AROUND = 24
+# Seeds and links are dealt into 2^11 parts, each small enough for the memory of one task.
+_PART_BITS = 11
+# Seeds or links that are packed together.
+_PACK = 500_000
+# Words after which repeats of a run are numbered from the start again.
+_LAP = 64
 # Words without a link after which a chain is aligned in two parts.
 _LONGEST_GAP = 24
 # Chained words lost for each word that a gap skips on either side.
@@ -38,12 +44,85 @@ _STRETCH = 0.4
 _CHAINS = "array<struct<first_id: long, here: array<int>, there: array<int>>>"
 
 
+def _packed(part: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per value of ``part``, with the numbers that belong to it as bytes.
+
+    Rows are sorted by the first column, which is kept as differences. Bytes of the
+    same weight stand side by side, so that the zeros among them take no room in a shuffle.
+    """
+    order = np.lexsort((columns[0], part))
+    part, table = part[order], np.stack([column[order] for column in columns]).astype(np.int64)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    rows = []
+    for some in np.split(table, starts[1:], axis=1):
+        some = some.copy()
+        some[0, 1:] = np.diff(some[0])
+        rows.append(some.view(np.uint8).reshape(len(some), -1, 8).transpose(0, 2, 1).tobytes())
+    return pa.RecordBatch.from_arrays([pa.array(part[starts], pa.int32()), pa.array(rows, pa.binary())], ["part", "numbers"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """The ``width`` columns of each part; the rows of a part arrive one after the other."""
+    last, held = None, []
+    for batch in batches:
+        for part, numbers in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if part != last and held:
+                yield np.concatenate(held, axis=1)
+                held = []
+            planes = np.frombuffer(numbers.as_buffer(), np.uint8).reshape(width, 8, -1)
+            some = planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
+            some[0] = np.cumsum(some[0])
+            last = part
+            held.append(some)
+    if held:
+        yield np.concatenate(held, axis=1)
+
+
+def _in_packs(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """Packs of the (part, columns ...) that ``found`` yields bit by bit."""
+    held, size = [], 0
+    for some in found:
+        held.append(some)
+        size += len(some[0])
+        if size >= _PACK:
+            part, *columns = map(np.concatenate, zip(*held))
+            yield _packed(part, columns)
+            held, size = [], 0
+    if size:
+        part, *columns = map(np.concatenate, zip(*held))
+        yield _packed(part, columns)
+
+
+def _group_starts(changes: np.ndarray) -> np.ndarray:
+    """Position where each row's group starts, ``changes`` marking the rows that differ from the one before."""
+    return np.maximum.accumulate(np.where(changes, np.arange(len(changes)), 0))
+
+
+def _numbered(runs: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """``runs``, but those that soon come again among the same words are told apart by how often they came.
+
+    In "la la la ..." every run is the same; numbered, they can be chained. The
+    numbers start again after ``_LAP`` words, as the other text may hold fewer.
+    """
+    both = runs ^ mix(around)
+    order = np.argsort(both, kind="stable")
+    steps = np.diff(order)
+    again = (np.diff(both[order]) == 0) & (steps > 0) & (steps <= _LONGEST_GAP)
+    if not again.any():
+        return runs
+    at = np.arange(len(runs))
+    times = at - _group_starts(np.append(True, ~again))
+    times[1:] %= -(-_LAP // np.abs(steps))
+    numbered = runs.copy()
+    later = order[times > 0]
+    numbered[later] = mix(runs[later] + times[times > 0].astype(np.uint64))
+    return numbered
+
+
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All runs of four words and their places; the lower 16 bits of ``run`` stand for the words around it."""
-    for whole in batches:
-        for at in range(0, whole.num_rows, 500):
-            batch = whole.slice(at, 500)
-            columns: list[list[np.ndarray]] = [[], [], []]
+    """All runs of four words and their places, dealt by run; the lower 16 bits of a run stand for the words around it."""
+    def found() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
                 words = word_hashes(text or b"", ALPHANUMERIC)[0]
                 if len(words) < _SEED_WORDS:
@@ -51,62 +130,51 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 runs, around = shingle_hashes(words, _SEED_WORDS), shingle_hashes(words, _AROUND)
                 places = np.arange(len(runs))
                 around = around[np.clip(places - (_AROUND - _SEED_WORDS) // 2, 0, len(around) - 1)]
-                # Short hashes in one column travel cheaper; what they mix up does not chain or align.
-                marked = (runs >> np.uint64(16) << np.uint64(16) | around >> np.uint64(48)).view(np.int64)
-                for column, values in zip(columns, (np.full(len(places), doc), marked, places)):
-                    column.append(values)
-            if columns[0]:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in columns],
-                                                 ["doc_id", "run", "place"])
-
-
-def _group_starts(changes: np.ndarray) -> np.ndarray:
-    """Position where each row's group starts, ``changes`` marking the rows that differ from the one before."""
-    return np.maximum.accumulate(np.where(changes, np.arange(len(changes)), 0))
+                # Short hashes travel cheaper; what they mix up does not chain or align.
+                runs = _numbered(runs, around)
+                marked = (runs & np.uint64(0xFFFFFFFF)) << np.uint64(16) | around >> np.uint64(48)
+                part = (runs >> np.uint64(64 - _PART_BITS)).astype(np.int64)
+                yield part, np.full(len(places), doc), marked.view(np.int64), places
+    return _in_packs(found())
 
 
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of each seed to the first document with its run, the first with the same words around, and the last before.
-
-    Seeds arrive sorted by run, document and place. Of a run that goes on in the next
-    batch, only the seeds that later ones can link to are kept.
-    """
-    held: list[np.ndarray] = []
-    for batch in batches:
-        rows = [column.to_numpy() for column in batch.columns]
-        if not len(rows[0]):
-            continue
-        known = len(held[0]) if held else 0
-        docs, marked, places = rows = [np.concatenate(pair) for pair in zip(held, rows)] if held else rows
-        around, runs = marked & 0xFFFF, marked >> 16
-        first = _group_starts(np.append(True, runs[1:] != runs[:-1]))
-        order = np.lexsort((around, runs))
-        alike = np.empty(len(order), np.int64)
-        alike[order] = order[_group_starts(np.append(True, (np.diff(runs[order]) != 0) | (np.diff(around[order]) != 0)))]
-        at = np.arange(len(docs))
-        last = np.maximum(at - 1, first)
-        new = at >= known
-        pairs = [(at[some], to[some]) for some, to in (
-            (new & (docs[last] != docs), last),
-            (new & (docs[first] != docs) & (docs[first] != docs[last]), first),
-            (new & (docs[alike] != docs) & (docs[alike] != docs[last]) & (docs[alike] != docs[first]), alike))]
-        here, there = (np.concatenate(column) for column in zip(*pairs))
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in (
-            docs[here], docs[there], places[here] << 32 | places[there])], ["doc_id", "first_id", "spots"])
-        kept = np.unique(np.append(alike[first[-1] :], at[-1]))
-        held = [column[kept] for column in rows]
+    """Links of each seed to the first document with its run, the first with the same words around, and the last before."""
+    def found() -> Iterator[tuple[np.ndarray, ...]]:
+        for docs, marked, places in _unpacked(batches, 3):
+            order = np.lexsort((places, docs, marked >> 16))
+            docs, marked, places = docs[order], marked[order], places[order]
+            runs = np.append(True, np.diff(marked >> 16) != 0)
+            first = _group_starts(runs)
+            order = np.argsort(marked, kind="stable")
+            alike = np.empty(len(order), np.int64)
+            alike[order] = order[_group_starts(np.append(True, np.diff(marked[order]) != 0))]
+            last = np.maximum(_group_starts(runs | np.append(True, np.diff(docs) != 0)) - 1, first)
+            pairs = [(np.flatnonzero(some), to[some]) for some, to in (
+                (docs[last] != docs, last),
+                ((docs[first] != docs) & (docs[first] != docs[last]), first),
+                ((docs[alike] != docs) & (docs[alike] != docs[last]) & (docs[alike] != docs[first]), alike))]
+            here, there = (np.concatenate(column) for column in zip(*pairs))
+            part = (mix(docs[here].view(np.uint64)) >> np.uint64(64 - _PART_BITS)).astype(np.int64)
+            yield part, docs[here], docs[there], places[here], places[there]
+    return _in_packs(found())
 
 
 def _links(docs: DataFrame) -> DataFrame:
-    """Seeds, each linked to up to three earlier documents that have it; the upper half of ``spots`` is the own place."""
-    run = F.shiftright("run", 16)
-    return (docs.mapInArrow(_seeds, "doc_id long, run long, place long").repartition(run)
-            .sortWithinPartitions(run, "doc_id", "place")
-            .mapInArrow(_partners, "doc_id long, first_id long, spots long"))
+    """Seeds, each linked to up to three earlier documents that have it, dealt by document."""
+    for step in (_seeds, _partners):
+        docs = docs.mapInArrow(step, "part int, numbers binary").repartition("part").sortWithinPartitions("part")
+    return docs
 
 
 def chain(here: np.ndarray, there: np.ndarray) -> list[np.ndarray]:
-    """Collinear chains of the links (here, there), best first, as link numbers in order."""
+    """Collinear chains of the links (here, there), best first, as link numbers in order.
+
+    Links arrive sorted. If each goes on from the one before for less than a seed is worth, they are one chain.
+    """
+    ahead, along = np.diff(here), np.diff(there)
+    if (ahead > 0).all() and (along > 0).all() and (_GAP_COST * (ahead + along) < _SEED_WORDS).all():
+        return [np.arange(len(here))]
     order = np.lexsort((-there, here))
     column = np.searchsorted(np.unique(there), there) + 1
     size = int(column.max()) + 1
@@ -161,42 +229,24 @@ def _own(chains: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[tuple[int
 
 
 def _chain_links(batches: Iterator[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
-    """Chains of each document that stretch over ``shortest`` words or more.
-
-    A document's links arrive together, sorted by the other document.
-    """
-    held: list[np.ndarray] = []
+    """Chains of each document that stretch over ``shortest`` words or more."""
     places = pa.list_(pa.int32())
     kind = pa.list_(pa.struct([("first_id", pa.int64()), ("here", places), ("there", places)]))
-
-    def batch_of(rows: list[np.ndarray]) -> pa.RecordBatch:
-        docs, firsts, spots = rows
-        here, there = (spots >> 32).astype(np.int32), (spots & 0xFFFFFFFF).astype(np.int32)
+    for links in _unpacked(batches, 4):
+        docs, firsts, here, there = links[:, np.lexsort(links[::-1])]
         cuts = np.flatnonzero((np.diff(docs) != 0) | (np.diff(firsts) != 0)) + 1
+        starts, ends = np.append(0, cuts), np.append(cuts, len(docs))
+        long = (ends - starts > 1) & (here[ends - 1] - here[starts] + _SEED_WORDS >= shortest)
         found: dict[int, list] = {}
-        for start, end in zip([0, *cuts], [*cuts, len(docs)]):
-            if end - start < 2 or here[start:end].max() - here[start] + _SEED_WORDS < shortest:
-                continue
+        for start, end in zip(starts[long].tolist(), ends[long].tolist()):
             a, b = here[start:end], there[start:end]
-            for links in chain(a, b):
-                if a[links[-1]] - a[links[0]] + _SEED_WORDS >= shortest:
+            for some in chain(a, b):
+                if a[some[-1]] - a[some[0]] + _SEED_WORDS >= shortest:
                     found.setdefault(int(docs[start]), []).extend(
-                        (int(firsts[start]), one, two) for one, two in _parts(a[links], b[links]))
+                        (int(firsts[start]), one, two) for one, two in _parts(a[some], b[some]))
         chains = [[{"first_id": first, "here": a[_turns(a, b)], "there": b[_turns(a, b)]} for first, a, b in _own(some)]
                   for some in found.values()]
-        return pa.RecordBatch.from_arrays([pa.array([*found], pa.int64()), pa.array(chains, kind)], ["doc_id", "chains"])
-
-    for batch in batches:
-        rows = [column.to_numpy() for column in batch.columns]
-        if not len(rows[0]):
-            continue
-        if held:
-            rows = [np.concatenate(pair) for pair in zip(held, rows)]
-        whole = np.searchsorted(rows[0], rows[0][-1])
-        held = [column[whole:] for column in rows]
-        yield batch_of([column[:whole] for column in rows])
-    if held:
-        yield batch_of(held)
+        yield pa.RecordBatch.from_arrays([pa.array([*found], pa.int64()), pa.array(chains, kind)], ["doc_id", "chains"])
 
 
 def _reach(left: np.ndarray, right: np.ndarray) -> tuple[int, int]:
@@ -264,8 +314,8 @@ def shared_passages(docs: DataFrame, least: int = 50, share: float = 0.8) -> Dat
     repeat a doc_id are one document.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    chains = stored(_links(docs).repartition("doc_id").sortWithinPartitions("doc_id", "first_id", "spots")
-                    .mapInArrow(partial(_chain_links, shortest=int(least * _STRETCH)), f"doc_id long, chains {_CHAINS}")
+    find = partial(_chain_links, shortest=int(least * _STRETCH))
+    chains = stored(_links(docs).mapInArrow(find, f"doc_id long, chains {_CHAINS}")
                     .select("doc_id", F.inline("chains")), "chains")
     wanted = stored(chains.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct(), "chained-texts")
     # Both joins read the texts under the same names, so that one exchange serves them.

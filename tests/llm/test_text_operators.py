@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -332,6 +333,30 @@ def test_passage_whose_overlapping_parts_stand_in_earlier_documents(spark):
     assert [(r.doc_id, r.first_id, r.n_words) for r in found] == [(4, 3, 60)]
 
 
+@pytest.mark.parametrize("refrain", [["la"], ["is", "on"], words(9, 7)])
+def test_passage_that_repeats_a_few_words(spark, refrain):
+    texts = {1: words(2, 40) + (refrain * 90)[:90] + words(3, 40), 2: words(4, 40) + (refrain * 300)[:300] + words(5, 40)}
+    docs = frame(spark, [(k, " ".join(text)) for k, text in texts.items()])
+    cut = {r.doc_id: r.text for r in passages.cut_passages(docs, passages.shared_passages(docs)).collect()}
+    assert cut[1] == " ".join(texts[1])
+    # What is left of the refrain is shorter than a passage.
+    assert len(cut[2].split()) < 80 + 50
+
+
+def test_passage_of_two_refrains_whose_halves_are_longer_elsewhere(spark):
+    passage = ["the"] * 30 + ["be"] * 30
+    texts = {1: words(2, 40) + ["the"] * 45 + words(3, 40), 2: words(4, 40) + ["be"] * 45 + words(5, 40),
+             3: words(6, 40) + passage + words(7, 40), 4: words(8, 40) + passage + words(9, 40)}
+    found = passages.shared_passages(frame(spark, [(k, " ".join(text)) for k, text in texts.items()])).collect()
+    assert (4, 3) in {(r.doc_id, r.first_id) for r in found}
+
+
+def test_seeds_take_little_room_in_a_shuffle():
+    docs = pa.record_batch({"doc_id": [*range(300)], "text": [" ".join(words(k, 400)) for k in range(300)]})
+    packs = [pack for batch in passages._seeds(iter([docs])) for pack in batch.column(1).to_pylist()]
+    assert len(pa.compress(b"".join(packs), "lz4")) < 12 * 300 * 397
+
+
 def test_documents_with_shared_passages_equal_all_pairs(spark):
     draw = random.Random(9)
     pool = [words(1000 + k, draw.randint(30, 90)) for k in range(25)]
